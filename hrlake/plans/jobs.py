@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hrlake.config import DEFAULT, Params
 from hrlake.operators import approx, checks, gold, hierarchy, metrics, reconcile
-from hrlake.plans.refresh import bronze_load, full_refresh
-from hrlake.plans.report import Forecast, forecast_report
+from hrlake.plans.refresh import bronze_load as load_bronze_tables
+from hrlake.plans.refresh import full_refresh as refresh_all_layers
+from hrlake.plans.report import Forecast
+from hrlake.plans.report import forecast_report as publish_forecast
 from hrlake.plans.warehouse import DIMENSIONS, FACTS, SILVER_SOURCES, Warehouse
 from hrlake.session import ensure_checkpoint_dir
 from hrlake.sources.raw import RAW_TABLES
@@ -101,11 +103,11 @@ def quality_of_hire(spark, raw_dir):
 # Loads ----------------------------------------------------------------------------
 
 def bronze_load_job(spark, raw_dir):
-    return bronze_load(spark, raw_dir, run_folder(spark, "bronze_load"))
+    return load_bronze_tables(spark, raw_dir, run_folder(spark, "bronze_load"))
 
 
 def full_refresh_job(spark, raw_dir):
-    return full_refresh(spark, raw_dir, run_folder(spark, "full_refresh"))
+    return refresh_all_layers(spark, raw_dir, run_folder(spark, "full_refresh"))
 
 
 # Analyses -------------------------------------------------------------------------
@@ -253,7 +255,7 @@ def forecast_assumptions(spark, raw_dir):
 
 
 def forecast_report_job(spark, raw_dir):
-    return forecast_report(warehouse(spark, raw_dir), run_folder(spark, "forecast_report"))
+    return publish_forecast(warehouse(spark, raw_dir), run_folder(spark, "forecast_report"))
 
 
 # Checks ---------------------------------------------------------------------------

@@ -49,7 +49,11 @@ def statement(name: str) -> str:
     if not chain:
         return texts[name]
     ctes = ",\n".join(f"{d} AS (\n{texts[d]}\n)" for d in chain)
-    return f"WITH {ctes}\n{texts[name]}"
+    main = texts[name]
+    code = "\n".join(line for line in main.splitlines() if not line.lstrip().startswith("--"))
+    if code.lstrip().upper().startswith("WITH"):
+        main = f"SELECT * FROM (\n{main}\n)"
+    return f"WITH {ctes}\n{main}"
 
 
 def reference_sql(names: list[str] | None = None) -> dict[str, str]:
