@@ -156,14 +156,15 @@ def fact_applications(
         F.col("job_key").alias("job_id"), "job_title", "job_level", "department", "department_key",
         "recruiter_id", "hiring_manager_id",
     )
-    hires = lookup_join(
-        employees.where(F.col("ats_candidate_id").isNotNull()).select(
+    hires = (
+        employees.where(F.col("ats_candidate_id").isNotNull())
+        .select(
             F.col("ats_candidate_id").alias("candidate_id"), "employee_id",
             F.col("start_date").alias("hired_date"), F.col("pre_ats").alias("_emp_pre_ats"),
-        ),
-        quality_of_hire(reviews).select("employee_id", "avg_performance_rating"),
-        "employee_id",
-    ).drop("employee_id")
+        )
+        .join(quality_of_hire(reviews).select("employee_id", "avg_performance_rating"), "employee_id", "left")
+        .drop("employee_id")
+    )
     best = best_offer(offers).select(
         "application_id",
         F.col("offer_date").alias("_offer_date"),
@@ -173,8 +174,10 @@ def fact_applications(
         "application_id", "candidate_id", "job_id", "source", "application_date", "current_stage",
         "hired", "rejected", "withdrawn",
     )
-    a = lookup_join(a, job_cols, "job_id")
-    a = lookup_join(a, best, "application_id")
+    # job_id and application_id are never NULL on applications, so these are plain left joins;
+    # only hired rows (a few percent) take part in the employee join's shuffle.
+    a = a.join(job_cols, "job_id", "left")
+    a = a.join(best, "application_id", "left")
     a = lookup_join(a, hires, "candidate_id", only_when=F.col("hired"))
     hired_date = F.col("hired_date")
     return a.select(
@@ -203,27 +206,35 @@ def application_attributes(apps: DataFrame, jobs_dim: DataFrame) -> DataFrame:
         F.col("job_key").alias("job_id"), "department", "job_level", "recruiter_id", "department_key",
     )
     a = apps.select("application_id", "candidate_id", "job_id", "hired")
-    return lookup_join(a, job_cols, "job_id")
+    return a.join(job_cols, "job_id", "left")
 
 
-def fact_stage_events(events: DataFrame, apps: DataFrame, jobs_dim: DataFrame) -> DataFrame:
-    """Each transition with the days spent in the stage it entered.
+def stage_dwell(events: DataFrame) -> DataFrame:
+    """Silver stage events with the days spent in the stage each one entered.
 
     The dwell is the next event's date minus this one's, ordered by
-    (event_date nulls first, event_id) within the application.  The join and the
-    window share the application_id partitioning, so events shuffle once.
+    (event_date nulls first, event_id) within the application; NULL for the last
+    event and for flagged rows, which still serve as another row's next event.
     """
-    attrs = application_attributes(apps, jobs_dim).select(
-        "application_id", F.col("job_id").alias("job_key"), "department", "job_level", "recruiter_id",
-        "department_key", F.col("hired").alias("application_hired"),
-    )
     w = Window.partitionBy("application_id").orderBy(F.col("event_date").asc_nulls_first(), F.col("event_id"))
     flagged = (F.col("dq_date_sequence_flag") != "") | (F.col("dq_stage_skip_flag") != "")
     dwell = F.datediff(F.lead("event_date").over(w), F.col("event_date"))
-    with_dwell = events.withColumn(
-        "days_in_stage", F.when(~F.coalesce(flagged, F.lit(False)), dwell)
+    return events.withColumn("days_in_stage", F.when(~F.coalesce(flagged, F.lit(False)), dwell))
+
+
+def fact_stage_events(events: DataFrame, apps: DataFrame, jobs_dim: DataFrame) -> DataFrame:
+    """Each transition with its dwell days, job attributes and whether the application was hired.
+
+    The join and the dwell window share the application_id partitioning, so
+    events shuffle once.  Applications are unique by id, so the left join keeps
+    one fact row per event row; reports that need only the dwell read
+    ``stage_dwell`` and skip the join.
+    """
+    attrs = application_attributes(apps, jobs_dim).select(
+        "application_id", F.col("job_id").alias("job_key"), "department", "job_level", "recruiter_id",
+        "department_key", F.col("hired").alias("application_hired"),
     )
-    e = lookup_join(with_dwell, attrs, "application_id")
+    e = stage_dwell(events).join(attrs, "application_id", "left")
     return e.select(
         "event_id", "application_id", "from_stage", "to_stage", "event_date", "event_type",
         "rejection_reason", "dq_date_sequence_flag", "dq_stage_skip_flag",
@@ -238,7 +249,7 @@ def fact_offers(offers: DataFrame, apps: DataFrame, jobs_dim: DataFrame) -> Data
         "application_id", F.col("candidate_id").alias("candidate_key"), F.col("job_id").alias("job_key"),
         "department", "job_level", "recruiter_id", "department_key",
     )
-    o = lookup_join(offers, attrs, "application_id")
+    o = offers.join(attrs, "application_id", "left")
     return o.select(
         "offer_id", "application_id", "candidate_key", "job_key", "department", "job_level",
         "recruiter_id", "department_key",

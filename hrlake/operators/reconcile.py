@@ -115,62 +115,60 @@ def duplicate_candidate_pairs(candidates: DataFrame, min_score: float = 85.0) ->
     """Pairs of records with the same email and names at least ``min_score`` similar.
 
     similarity = 100 * (longer length - edit distance) / longer length.  Pairs are
-    generated without enumerating every pair of an email group: a name within
-    distance k of another shares at least (longer length - 1 - 2k) character
-    bigrams with it, so two similar names must share one of the rarest
-    (own bigrams - required overlap + 1) bigrams of each (prefix filtering).  The
-    filter is exact; only the generated candidates are verified with the edit
-    distance, so a placeholder address on many unrelated records stays cheap.
+    generated without enumerating every pair of an email group (prefix filtering):
+
+    * a qualifying pair is within k = floor(s / (1 - s) * l) edits of a record of
+      length l, where s = (100 - min_score) / 100, whatever the partner's length;
+    * each edit removes at most two of a name's distinct character bigrams, so the
+      partner shares at least (distinct bigrams - 2k) of them;
+    * so both names share one of the 2k + 1 globally rarest bigrams of each.
+
+    Records blocked on (email, bigram) meet only through rare bigrams; names too
+    short or too repetitive for the bound (required overlap below one) are compared
+    with every record of their email directly.  Candidates are then verified with
+    the edit distance, so the result equals the full pairwise comparison while a
+    placeholder address on many unrelated records stays cheap.
     """
-    if not 80 <= min_score <= 100:
-        # Below 80 a one-character name may match a longer one, which the bigram
-        # prefix cannot see; the exact pair generation here assumes 80 or more.
-        raise ValueError("min_score must be between 80 and 100")
+    if not 50 <= min_score <= 100:
+        raise ValueError("min_score must be between 50 and 100")
+    s = (100.0 - min_score) / 100.0
     rec = candidates.where(F.col("email").isNotNull()).select(
         "candidate_id", "email", person_name().alias("name")
     ).withColumn("len", F.char_length("name"))
-    # Largest edit distance allowed at length L is floor(L * (100 - min_score) / 100); the
-    # required bigram overlap for a record of length l is then at least
-    # ceil(l - 1 - 2 * l * (100 - min_score) / 100).
-    slack = (100.0 - min_score) / 100.0
-    need = F.greatest(F.ceil(F.col("len") - 1 - 2 * slack * F.col("len") - 1e-9), F.lit(0)).cast("int")
-    grams = F.expr(
-        "transform(sequence(1, greatest(len - 1, 0)), i -> substring(name, i, 2))"
-    )
-    numbered = F.expr(
-        "transform(_g, (g, i) -> concat(g, '#', size(filter(slice(_g, 1, i + 1), x -> x = g))))"
-    )
-    rec = rec.withColumn("_g", F.when(F.col("len") >= 2, grams).otherwise(F.array())).withColumn("_tok", numbered)
-    rec = rec.withColumn("_need", need)
-    toks = rec.select("candidate_id", "email", F.explode("_tok").alias("tok"), F.size("_tok").alias("_n"), "_need")
+    rec = rec.withColumn(
+        "_grams", F.array_distinct(F.expr("regexp_extract_all(name, '(?s)(?=(..))', 1)"))
+    ).withColumn("_k", F.floor(F.col("len") * (s / (1.0 - s)) + 1e-9).cast("int"))
+    rec = rec.withColumn("_need", F.size("_grams") - 2 * F.col("_k"))
+    filterable = rec.where(F.col("_need") >= 1)
+    toks = filterable.select("candidate_id", "email", "_k", F.explode("_grams").alias("tok"))
     freq = toks.groupBy("tok").agg(F.count(F.lit(1)).alias("_f"))
     ranked = toks.join(freq, "tok").withColumn(
         "_r", F.row_number().over(Window.partitionBy("candidate_id", "email").orderBy("_f", "tok"))
     )
-    # Records whose overlap bound is 0 (one-character names) cannot be pruned by bigrams;
-    # they can only match names of their own length, so they meet through a length token.
-    prefix = ranked.where(F.col("_r") <= F.col("_n") - F.col("_need") + 1).select("candidate_id", "email", "tok")
-    short = rec.where(F.col("_need") <= 0).select(
-        "candidate_id", "email", F.concat(F.lit("<len>"), F.col("len").cast("string")).alias("tok")
-    )
-    blocks = prefix.unionByName(short)
-    a, b = blocks.alias("a"), blocks.alias("b")
-    cand = (
-        a.join(b, (F.col("a.email") == F.col("b.email")) & (F.col("a.tok") == F.col("b.tok"))
-               & (F.col("a.candidate_id") < F.col("b.candidate_id")))
-        .select(F.col("a.candidate_id").alias("candidate_id"), F.col("b.candidate_id").alias("partner_id"),
-                F.col("a.email").alias("email"))
-        .distinct()
-    )
-    left = rec.select("candidate_id", "email", F.col("name").alias("_na"), F.col("len").alias("_la"))
-    right = rec.select(F.col("candidate_id").alias("partner_id"), "email", F.col("name").alias("_nb"),
-                       F.col("len").alias("_lb"))
-    pairs = cand.join(left, ["candidate_id", "email"]).join(right, ["partner_id", "email"])
+    prefix = ranked.where(F.col("_r") <= 2 * F.col("_k") + 1).select("candidate_id", "email", "tok")
+    a, b = prefix.alias("a"), prefix.alias("b")
+    by_token = a.join(
+        b,
+        (F.col("a.email") == F.col("b.email")) & (F.col("a.tok") == F.col("b.tok"))
+        & (F.col("a.candidate_id") < F.col("b.candidate_id")),
+    ).select(F.col("a.candidate_id").alias("candidate_id"), F.col("b.candidate_id").alias("partner_id"),
+             F.col("a.email").alias("email"))
+    loose = rec.where(F.col("_need") < 1).select(F.col("candidate_id").alias("_loose"), "email")
+    everyone = rec.select(F.col("candidate_id").alias("_other"), "email")
+    direct = loose.join(everyone, "email").where(F.col("_loose") != F.col("_other")).select(
+        F.least("_loose", "_other").alias("candidate_id"), F.greatest("_loose", "_other").alias("partner_id"), "email"
+    )
+    cand = by_token.unionByName(direct).distinct()
+    names = rec.select("candidate_id", "email", F.col("name").alias("_na"), F.col("len").alias("_la"))
+    partner = rec.select(F.col("candidate_id").alias("partner_id"), "email", F.col("name").alias("_nb"),
+                         F.col("len").alias("_lb"))
+    pairs = cand.join(names, ["candidate_id", "email"]).join(partner, ["partner_id", "email"])
     longer = F.greatest("_la", "_lb")
-    dist = F.levenshtein("_na", "_nb")
-    sim = F.when(longer == 0, F.lit(100.0)).otherwise((longer - dist).cast("double") * 100.0 / longer)
+    sim = F.when(longer == 0, F.lit(100.0)).otherwise(
+        (longer - F.levenshtein("_na", "_nb")).cast("double") * 100.0 / longer
+    )
     return (
-        pairs.where(F.abs(F.col("_la") - F.col("_lb")) <= F.floor(longer * slack + 1e-9))
+        pairs.where(F.abs(F.col("_la") - F.col("_lb")) <= F.floor(longer * s + 1e-9))
         .select("candidate_id", "partner_id", "email", sim.alias("similarity"))
         .where(F.col("similarity") >= min_score)
     )

@@ -133,7 +133,7 @@ def source_by_department(spark, raw_dir):
 
 
 def stage_velocity(spark, raw_dir):
-    return metrics.stage_velocity(warehouse(spark, raw_dir).fact_stage_events)
+    return metrics.stage_velocity(warehouse(spark, raw_dir).stage_dwell)
 
 
 def stage_bottleneck(spark, raw_dir):
@@ -193,11 +193,11 @@ def department_scorecard(spark, raw_dir):
 
 def approx_distinct_candidates(spark, raw_dir):
     wh = warehouse(spark, raw_dir)
-    return approx.approx_distinct_candidates(wh.silver_applications, wh.silver_candidates)
+    return approx.approx_distinct_candidates(wh.silver_applications, wh.candidate_contacts)
 
 
 def approx_stage_percentiles(spark, raw_dir):
-    return approx.approx_stage_percentiles(warehouse(spark, raw_dir).fact_stage_events)
+    return approx.approx_stage_percentiles(warehouse(spark, raw_dir).stage_dwell)
 
 
 # Forecast -------------------------------------------------------------------------
@@ -351,7 +351,7 @@ def refine_linkedin_source(spark, raw_dir):
 
 
 def duplicate_candidate_pairs(spark, raw_dir):
-    return reconcile.duplicate_candidate_pairs(warehouse(spark, raw_dir).silver_candidates)
+    return reconcile.duplicate_candidate_pairs(warehouse(spark, raw_dir).candidate_contacts)
 
 
 def sequence_violations(spark, raw_dir):
@@ -379,7 +379,7 @@ def review_salaries(spark, raw_dir):
 
 def link_employees(spark, raw_dir):
     wh = warehouse(spark, raw_dir)
-    return reconcile.link_employees(wh.silver_employees, wh.silver_candidates, wh.silver_applications,
+    return reconcile.link_employees(wh.silver_employees, wh.candidate_contacts, wh.silver_applications,
                                     wh.silver_offers)
 
 

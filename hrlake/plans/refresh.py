@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hrlake.config import DEFAULT, Params
 from hrlake.plans.warehouse import DIMENSIONS, FACTS, SILVER_SOURCES, Warehouse
-from hrlake.sources.raw import RAW_TABLES, path_exists, raw_path, read_raw
+from hrlake.sources.raw import RAW_TABLES, normalize_nulls, path_exists, raw_path, read_text_table
 from hrlake.sources.sinks import append_rows
 
 RUN_LOG_SCHEMA = (
@@ -50,7 +50,7 @@ def bronze_load(
             if on_missing == "fail":
                 raise FileNotFoundError(f"raw export {name} not found in {raw_dir}")
             continue
-        df = read_raw(spark, raw_dir, name, fmt)
+        df = normalize_nulls(read_text_table(spark, raw_path(raw_dir, name, fmt), fmt))
         n = _write_counted(df, os.path.join(out_root, "bronze", name))
         rows.append((name, n, len(df.columns)))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")

@@ -78,6 +78,15 @@ class Warehouse:
     def silver_candidates(self) -> DataFrame:
         return self._table("silver_candidates", lambda: silver.silver_candidates(self.bronze("ats_candidates")))
 
+    @cached_property
+    def candidate_contacts(self) -> DataFrame:
+        """candidate_id, names and normalized email: the silver values, without the duplicate flag's join."""
+        if "silver_candidates" in self._stored:
+            return self.silver_candidates.select("candidate_id", "first_name", "last_name", "email")
+        return self.bronze("ats_candidates").selectExpr(
+            "candidate_id", "first_name", "last_name", "lower(trim(email)) AS email"
+        )
+
     @cached_property
     def silver_applications(self) -> DataFrame:
         return self._table(
@@ -154,6 +163,13 @@ class Warehouse:
             ),
         )
 
+    @cached_property
+    def stage_dwell(self) -> DataFrame:
+        """Silver events with days in stage, without the job attributes of the fact."""
+        if "fact_stage_events" in self._stored:
+            return self.fact_stage_events
+        return gold.stage_dwell(self.silver_stage_events)
+
     @cached_property
     def fact_stage_events(self) -> DataFrame:
         return self._table(
