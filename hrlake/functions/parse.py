@@ -82,9 +82,11 @@ def mixed_date_sql(c: str) -> str:
 
 def is_ambiguous_slash_sql(c: str) -> str:
     """Slash date whose first two numbers are both 1-12 and differ."""
-    a = f"try_cast({_part(c, _SLASH, 1)} AS INT)"
-    b = f"try_cast({_part(c, _SLASH, 2)} AS INT)"
-    return f"coalesce({c} RLIKE '{_SLASH}' AND {a} BETWEEN 1 AND 12 AND {b} BETWEEN 1 AND 12 AND {a} <> {b}, FALSE)"
+    # The casts run only on text the pattern matched (one or two digits), never on failures.
+    a = f"CAST({_part(c, _SLASH, 1)} AS INT)"
+    b = f"CAST({_part(c, _SLASH, 2)} AS INT)"
+    return (f"coalesce(CASE WHEN {c} RLIKE '{_SLASH}' THEN {a} BETWEEN 1 AND 12 AND {b} BETWEEN 1 AND 12 "
+            f"AND {a} <> {b} ELSE FALSE END, FALSE)")
 
 
 def flag_sql(c: str) -> str:

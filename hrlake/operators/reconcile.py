@@ -36,33 +36,36 @@ def resolve_ambiguous_dates(raw_events: DataFrame, apps: DataFrame) -> DataFrame
     Bounds come from the same application's unambiguous event dates, ordered by
     event_id: the latest among earlier events (else the application date) and
     the earliest among later ones.  Exactly one fitting reading resolves it.
+    Both bounds are running aggregates over the same application partitioning
+    (the upper one in reverse order), so each costs one pass over a sorted
+    partition; the text is parsed once per row.
     """
-    ev = raw_events.select(
-        "event_id", "application_id", F.col("event_date").alias("raw_event_date")
-    ).where(F.col("application_id").isNotNull())
-    ambiguous = is_ambiguous_slash("raw_event_date")
-    ev = ev.withColumn("_amb", ambiguous).withColumn(
-        "_known", F.when(~F.col("_amb"), mixed_date("raw_event_date"))
-    )
-    w = Window.partitionBy("application_id").orderBy("event_id")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
-    bounded = ev.withColumn("_lo", F.max("_known").over(before)).withColumn("_hi", F.min("_known").over(after))
+    ev = raw_events.where(F.col("application_id").isNotNull()).select(
+        "event_id", "application_id", F.col("event_date").alias("raw_event_date"),
+        is_ambiguous_slash("event_date").alias("_amb"),
+        mixed_date("event_date").alias("_parsed"),
+        day_first("event_date").alias("_dm"),
+        month_first("event_date").alias("_md"),
+    ).withColumn("_known", F.when(~F.col("_amb"), F.col("_parsed")))
+    earlier = Window.partitionBy("application_id").orderBy("event_id").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("application_id").orderBy(F.col("event_id").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    bounded = ev.withColumn("_lo", F.max("_known").over(earlier)).withColumn("_hi", F.min("_known").over(later))
     amb = bounded.where("_amb")
     amb = lookup_join(amb, application_dates(apps), "application_id")
-    lo = F.coalesce(F.col("_lo"), F.col("application_date"))
-    hi = F.col("_hi")
+    amb = amb.withColumn("lower_bound", F.coalesce(F.col("_lo"), F.col("application_date")))
+    lo, hi = F.col("lower_bound"), F.col("_hi")
 
-    def fits(d: Column) -> Column:
-        return d.isNotNull() & (lo.isNull() | (d >= lo)) & (hi.isNull() | (d <= hi))
+    def fits(d: str) -> Column:
+        c = F.col(d)
+        return F.coalesce(c.isNotNull() & (lo.isNull() | (c >= lo)) & (hi.isNull() | (c <= hi)), F.lit(False))
 
-    dm = day_first("raw_event_date")
-    md = month_first("raw_event_date")
-    one = fits(dm) != fits(md)
+    amb = amb.withColumn("_fd", fits("_dm")).withColumn("_fm", fits("_md"))
+    one = F.col("_fd") != F.col("_fm")
     return amb.select(
-        "event_id", "application_id", "raw_event_date",
-        lo.alias("lower_bound"), hi.alias("upper_bound"),
-        F.when(one, F.when(fits(dm), dm).otherwise(md)).alias("event_date"),
+        "event_id", "application_id", "raw_event_date", "lower_bound", F.col("_hi").alias("upper_bound"),
+        F.when(one, F.when(F.col("_fd"), F.col("_dm")).otherwise(F.col("_md"))).alias("event_date"),
         F.when(one, F.lit("")).otherwise(F.lit("DATE_AMBIGUOUS")).alias("date_flag"),
     ).dropDuplicates(["event_id"])
 

@@ -3,7 +3,9 @@
 Each table is replaced in full.  Silver is built from the written bronze tables
 and gold from the written silver tables, so every layer on disk is consistent
 with the one below it, and each layer's plan starts from a short lineage.  Row
-counts are observed while the tables are written, not by extra scans.
+counts are observed while the tables are written, not by extra scans.  The
+tables of one layer do not depend on each other, so their writes are submitted
+as concurrent Spark jobs and share the cluster instead of queueing.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import datetime as dt
 import os
 import traceback
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +38,13 @@ def _write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> int:
     return int(obs.get["rows"])
 
 
+def _write_all(tables: dict[str, tuple[DataFrame, str]], parallel: int = 9) -> dict[str, int]:
+    """Write several independent tables as concurrent jobs; rows written per table."""
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        futures = {name: pool.submit(_write_counted, df, path) for name, (df, path) in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def bronze_load(
     spark: SparkSession, raw_dir: str, out_root: str, on_missing: str = "skip", fmt: str = "parquet"
 ) -> DataFrame:
@@ -44,15 +54,16 @@ def bronze_load(
     """
     if on_missing not in ("skip", "fail"):
         raise ValueError("on_missing must be 'skip' or 'fail'")
-    rows = []
+    tables: dict[str, tuple[DataFrame, str]] = {}
     for name in RAW_TABLES:
         if not path_exists(spark, raw_path(raw_dir, name, fmt)):
             if on_missing == "fail":
                 raise FileNotFoundError(f"raw export {name} not found in {raw_dir}")
             continue
         df = normalize_nulls(read_text_table(spark, raw_path(raw_dir, name, fmt), fmt))
-        n = _write_counted(df, os.path.join(out_root, "bronze", name))
-        rows.append((name, n, len(df.columns)))
+        tables[name] = (df, os.path.join(out_root, "bronze", name))
+    counts = _write_all(tables) if tables else {}
+    rows = [(name, counts[name], len(df.columns)) for name, (df, _path) in tables.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
 
 
@@ -60,17 +71,17 @@ def build_layers(spark: SparkSession, raw_dir: str, out_root: str, params: Param
     """Write silver, then dimensions, then facts; return rows written per table."""
     wh = Warehouse(spark, raw_dir, params, bronze_root=os.path.join(out_root, "bronze"))
     written: dict[str, int] = {}
-    for name in SILVER_SOURCES:
-        path = os.path.join(out_root, "silver", name)
-        written[name] = _write_counted(wh.table(name), path)
-        wh.use_stored(name, path)
-    for name in DIMENSIONS + FACTS:
-        path = os.path.join(out_root, "gold", name)
-        if name == "dim_date" and path_exists(spark, path):
-            written[name] = spark.read.parquet(path).count()
-        else:
-            written[name] = _write_counted(wh.table(name), path)
-        wh.use_stored(name, path)
+    for layer, names in (("silver", list(SILVER_SOURCES)), ("gold", DIMENSIONS), ("gold", FACTS)):
+        tables = {}
+        for name in names:
+            path = os.path.join(out_root, layer, name)
+            if name == "dim_date" and path_exists(spark, path):
+                written[name] = spark.read.parquet(path).count()
+            else:
+                tables[name] = (wh.table(name), path)
+        written.update(_write_all(tables))
+        for name in names:
+            wh.use_stored(name, os.path.join(out_root, layer, name))
     return written
 
 
