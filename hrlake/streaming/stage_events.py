@@ -28,6 +28,20 @@ from hrlake.sources.raw import RAW_TABLES, is_file, normalize_nulls
 EVENT_SCHEMA = StructType([StructField(c, StringType()) for c in RAW_TABLES["ats_stage_events"]])
 
 
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed) unless the session chose a provider.
+
+    The deduplication state holds every key ever seen, which outgrows executor
+    heap at volume.  A query keeps the provider it started with across restarts.
+    """
+    if not spark.conf.get(STATE_PROVIDER_CONF, None):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
 def read_event_stream(spark: SparkSession, source: str, fmt: str = "parquet", max_files: int | None = None) -> DataFrame:
     """Raw stage events arriving under ``source``: a folder of files, or one file
     (read through its folder with a file-name filter, as the file source needs a folder)."""
@@ -54,9 +68,10 @@ def ingest_stage_events(
     """Run the ingest until every file present has been processed.
 
     Deduplication keeps one state entry per event_id ever seen (no watermark,
-    since a repeat may arrive at any delay); at large volumes run it with the
-    RocksDB state store provider so that state lives on local disk, not heap.
+    since a repeat may arrive at any delay), in RocksDB unless the session set
+    another state store provider.
     """
+    use_disk_state(spark)
     events = clean_event_stream(read_event_stream(spark, source, fmt, max_files), params)
     query = (
         events.dropDuplicates(["event_id"])
@@ -103,6 +118,7 @@ def run_funnel_stream(
     never count twice; each micro-batch rewrites the eleven-row table from the
     running counts, which makes a replayed batch harmless.
     """
+    use_disk_state(spark)
     events = clean_event_stream(read_event_stream(spark, source, fmt, max_files), params)
     counts = (
         funnel_pairs(events)
