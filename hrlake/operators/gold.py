@@ -215,20 +215,40 @@ def stage_dwell(events: DataFrame) -> DataFrame:
     The dwell is the next event's date minus this one's, ordered by
     (event_date nulls first, event_id) within the application; NULL for the last
     event and for flagged rows, which still serve as another row's next event.
+
+    No step gathers a whole application in one task.  Within one (application,
+    date) group every event but the last is followed by an event of the same
+    day, so its dwell is 0; the last one's dwell is the gap to the application's
+    next distinct date.  The last event per group comes from a map-side
+    aggregate, and the next date from a window over distinct dates only, whose
+    size per application is bounded by the calendar, not by its event count.
+    Exact repeats are told apart by a row id, so one copy is last and the
+    others get 0, as they would in the sorted order.
     """
-    w = Window.partitionBy("application_id").orderBy(F.col("event_date").asc_nulls_first(), F.col("event_id"))
+    e = events.withColumn("_row", F.monotonically_increasing_id())
+    dated = e.where(F.col("application_id").isNotNull() & F.col("event_date").isNotNull())
+    days = dated.groupBy("application_id", "event_date").agg(
+        F.max(F.struct("event_id", "_row")).alias("_last")
+    )
+    nxt = Window.partitionBy("application_id").orderBy("event_date")
+    days = days.select(
+        "application_id", "event_date", F.col("_last._row").alias("_last_row"),
+        F.datediff(F.lead("event_date").over(nxt), F.col("event_date")).alias("_gap"),
+    )
     flagged = (F.col("dq_date_sequence_flag") != "") | (F.col("dq_stage_skip_flag") != "")
-    dwell = F.datediff(F.lead("event_date").over(w), F.col("event_date"))
-    return events.withColumn("days_in_stage", F.when(~F.coalesce(flagged, F.lit(False)), dwell))
+    dwell = F.when(F.col("_row") == F.col("_last_row"), F.col("_gap")).when(F.col("_last_row").isNotNull(), F.lit(0))
+    joined = e.join(days, ["application_id", "event_date"], "left")
+    return joined.select(
+        *events.columns, F.when(~F.coalesce(flagged, F.lit(False)), dwell).cast("int").alias("days_in_stage")
+    )
 
 
 def fact_stage_events(events: DataFrame, apps: DataFrame, jobs_dim: DataFrame) -> DataFrame:
     """Each transition with its dwell days, job attributes and whether the application was hired.
 
-    The join and the dwell window share the application_id partitioning, so
-    events shuffle once.  Applications are unique by id, so the left join keeps
-    one fact row per event row; reports that need only the dwell read
-    ``stage_dwell`` and skip the join.
+    Applications are unique by id, so the left join keeps one fact row per
+    event row; reports that need only the dwell read ``stage_dwell`` and skip
+    the join.
     """
     attrs = application_attributes(apps, jobs_dim).select(
         "application_id", F.col("job_id").alias("job_key"), "department", "job_level", "recruiter_id",
