@@ -3,7 +3,7 @@
 Each rule is written as Spark SQL expression text (``*_sql`` functions taking
 and returning SQL text), and exposed as a ``Column`` through ``F.expr``.  The
 expressions run in the JVM inside whole-stage codegen; composing them as text
-also keeps plan construction to one driver call per output column.
+also keeps plan construction to one call into the JVM per output column.
 """
 
 from __future__ import annotations

@@ -464,3 +464,75 @@ def department_scorecard(fa: DataFrame, fo: DataFrame, emp: DataFrame, params: P
         zero("terminated_employees").alias("terminated_employees"),
         pct(zero("terminated_employees"), F.when(zero("_staff") > 0, zero("_staff"))).alias("attrition_rate_pct"),
     ).orderBy("department")
+
+
+def pay_change_summary(pay: DataFrame, emp: DataFrame) -> DataFrame:
+    """Raises per change reason and canonical department of the employee.
+
+    changes counts pay-change rows; priced_changes those with both salaries;
+    avg_raise is the mean of new - old, avg_raise_pct the mean of
+    (new - old) / old x 100 over rows with a positive old salary.  Employees are
+    one row per id, so the lookup keeps one row per pay change.
+    """
+    staff = emp.select("employee_id", F.col("department_canonical").alias("department"))
+    p = pay.join(staff, "employee_id", "left")
+    old, new = F.col("old_salary").cast("double"), F.col("new_salary").cast("double")
+    priced = F.col("old_salary").isNotNull() & F.col("new_salary").isNotNull()
+    return (
+        p.groupBy(norm("change_reason").alias("change_reason"), "department")
+        .agg(
+            F.count(F.lit(1)).alias("changes"),
+            F.count_if(priced).alias("priced_changes"),
+            F.avg(F.when(priced, new - old)).alias("avg_raise"),
+            F.avg(F.when(priced & (old > 0), (new - old) / old * 100)).alias("avg_raise_pct"),
+        )
+        .orderBy(F.col("change_reason").asc_nulls_last(), F.col("department").asc_nulls_last())
+    )
+
+
+def interviewer_load(events: DataFrame) -> DataFrame:
+    """Stage events per interviewer and stage: events, distinct applications, first and last date.
+
+    A shared scheduling account may sit on a large share of all rows; the
+    distinct count first reduces to (interviewer, stage, application) pairs,
+    which spread over the shuffle.
+    """
+    return (
+        events.where(F.col("interviewer_id").isNotNull())
+        .groupBy("interviewer_id", F.col("to_stage").alias("stage"))
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count_distinct("application_id").alias("applications"),
+            F.min("event_date").alias("first_event_date"),
+            F.max("event_date").alias("last_event_date"),
+        )
+        .orderBy(F.col("events").desc(), "interviewer_id", "stage")
+    )
+
+
+def time_to_fill(jobs: DataFrame, fa: DataFrame) -> DataFrame:
+    """Days from requisition opening to its first confirmed hire, per department and level.
+
+    A confirmed hire is a hired fact row with a start date.  Requisitions are
+    reduced to their first hire before the lookup, so the join keeps one row per
+    filled requisition.  Days may be negative where the opening date was keyed
+    after the hire.
+    """
+    first = (
+        fa.where(F.col("hired") & F.col("hired_date").isNotNull() & F.col("job_key").isNotNull())
+        .groupBy(F.col("job_key").alias("job_id"))
+        .agg(F.min("hired_date").alias("_first_hire"))
+    )
+    filled = jobs.join(first, "job_id").where(F.col("requisition_open_date").isNotNull())
+    d = F.datediff("_first_hire", "requisition_open_date")
+    return (
+        filled.groupBy("department", "job_level")
+        .agg(
+            F.count(F.lit(1)).alias("filled_requisitions"),
+            F.avg(d).alias("avg_days_to_fill"),
+            F.percentile(d, 0.5).alias("median_days_to_fill"),
+            F.min(d).alias("min_days_to_fill"),
+            F.max(d).alias("max_days_to_fill"),
+        )
+        .orderBy(F.col("department").asc_nulls_last(), F.col("job_level").asc_nulls_last())
+    )

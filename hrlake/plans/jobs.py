@@ -424,3 +424,19 @@ def funnel_stream(spark, raw_dir):
     run_funnel_stream(spark, os.path.join(raw_dir, "ats_stage_events.parquet"), table,
                       os.path.join(out, "_checkpoint"))
     return spark.read.parquet(table)
+
+
+# Further reports --------------------------------------------------------------------
+
+def pay_change_summary(spark, raw_dir):
+    wh = warehouse(spark, raw_dir)
+    return metrics.pay_change_summary(wh.silver_pay_changes, wh.silver_employees)
+
+
+def interviewer_load(spark, raw_dir):
+    return metrics.interviewer_load(warehouse(spark, raw_dir).silver_stage_events)
+
+
+def time_to_fill(spark, raw_dir):
+    wh = warehouse(spark, raw_dir)
+    return metrics.time_to_fill(wh.silver_jobs, wh.fact_applications)
