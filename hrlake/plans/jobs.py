@@ -23,7 +23,7 @@ from hrlake.plans.warehouse import DIMENSIONS, FACTS, SILVER_SOURCES, Warehouse
 from hrlake.session import ensure_checkpoint_dir
 from hrlake.sources.raw import RAW_TABLES
 from hrlake.sources.sinks import run_folder, write_table
-from hrlake.streaming.stage_events import ingest_stage_events, run_funnel_stream
+from hrlake.streaming.stage_events import ingest_stage_events, read_funnel, run_funnel_stream
 
 
 def warehouse(spark: SparkSession, raw_dir: str, params: Params = DEFAULT) -> Warehouse:
@@ -423,7 +423,7 @@ def funnel_stream(spark, raw_dir):
     table = os.path.join(out, "stage_funnel")
     run_funnel_stream(spark, os.path.join(raw_dir, "ats_stage_events.parquet"), table,
                       os.path.join(out, "_checkpoint"))
-    return spark.read.parquet(table)
+    return read_funnel(spark, table)
 
 
 # Further reports --------------------------------------------------------------------

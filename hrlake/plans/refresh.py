@@ -1,6 +1,9 @@
 """Full refresh: raw exports to bronze, silver and gold tables, with a run log.
 
-Each table is replaced in full.  Silver is built from the written bronze tables
+Every run writes a complete new set of tables under ``<out_root>/runs/<run_id>``,
+which replaces the previous set as the current one; nothing is deleted, and the
+run log (appended at ``<out_root>/run_log``) names each run's folder.  The
+calendar is shared by all runs and written only when absent.  Silver is built from the written bronze tables
 and gold from the written silver tables, so every layer on disk is consistent
 with the one below it, and each layer's plan starts from a short lineage.  Row
 counts are observed while the tables are written, not by extra scans.  The
@@ -31,7 +34,7 @@ RUN_LOG_SCHEMA = (
 GOLD_COUNTED = ["fact_applications", "fact_stage_events", "fact_offers", "fact_headcount", "dim_job", "dim_candidate"]
 
 
-def _write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> int:
+def _write_counted(df: DataFrame, path: str, mode: str = "errorifexists") -> int:
     """Write a table and return the number of rows written, observed during the write."""
     obs = Observation(f"rows_{uuid.uuid4().hex}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
@@ -45,6 +48,11 @@ def _write_all(tables: dict[str, tuple[DataFrame, str]], parallel: int = 9) -> d
         return {name: f.result() for name, f in futures.items()}
 
 
+def run_folder(out_root: str, run_id: str) -> str:
+    """The folder holding the bronze, silver and gold tables of one refresh run."""
+    return os.path.join(out_root, "runs", run_id)
+
+
 def bronze_load(
     spark: SparkSession, raw_dir: str, out_root: str, on_missing: str = "skip", fmt: str = "parquet"
 ) -> DataFrame:
@@ -67,21 +75,28 @@ def bronze_load(
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
 
 
-def build_layers(spark: SparkSession, raw_dir: str, out_root: str, params: Params = DEFAULT) -> dict[str, int]:
-    """Write silver, then dimensions, then facts; return rows written per table."""
-    wh = Warehouse(spark, raw_dir, params, bronze_root=os.path.join(out_root, "bronze"))
+def build_layers(
+    spark: SparkSession, raw_dir: str, run_root: str, calendar_path: str | None = None, params: Params = DEFAULT
+) -> dict[str, int]:
+    """Write silver, then dimensions, then facts under run_root; return rows written per table.
+
+    The calendar goes to ``calendar_path`` (default: inside run_root) and is
+    written only when that folder does not exist yet.
+    """
+    wh = Warehouse(spark, raw_dir, params, bronze_root=os.path.join(run_root, "bronze"))
+    calendar_path = calendar_path or os.path.join(run_root, "gold", "dim_date")
     written: dict[str, int] = {}
     for layer, names in (("silver", list(SILVER_SOURCES)), ("gold", DIMENSIONS), ("gold", FACTS)):
         tables = {}
+        paths = {n: calendar_path if n == "dim_date" else os.path.join(run_root, layer, n) for n in names}
         for name in names:
-            path = os.path.join(out_root, layer, name)
-            if name == "dim_date" and path_exists(spark, path):
-                written[name] = spark.read.parquet(path).count()
+            if name == "dim_date" and path_exists(spark, calendar_path):
+                written[name] = spark.read.parquet(calendar_path).count()
             else:
-                tables[name] = (wh.table(name), path)
+                tables[name] = (wh.table(name), paths[name])
         written.update(_write_all(tables))
         for name in names:
-            wh.use_stored(name, os.path.join(out_root, layer, name))
+            wh.use_stored(name, paths[name])
     return written
 
 
@@ -89,14 +104,19 @@ def full_refresh(
     spark: SparkSession, raw_dir: str, out_root: str, triggered_by: str = "manual",
     params: Params = DEFAULT, fmt: str = "parquet",
 ) -> DataFrame:
-    """Rebuild every layer and append one row to the run log; a failure is logged, then raised."""
+    """Rebuild every layer into a new run folder and append one row to the run log.
+
+    A failure is logged, then raised.  The run's tables are under
+    ``run_folder(out_root, run_id)``; ``Warehouse.from_layers`` reads them.
+    """
     run_id = uuid.uuid4().hex
+    run_root = run_folder(out_root, run_id)
     started = dt.datetime.now().replace(microsecond=0)
     status, error, rows_silver, rows_gold = "success", None, None, None
     failure: BaseException | None = None
     try:
-        bronze_load(spark, raw_dir, out_root, on_missing="fail", fmt=fmt)
-        written = build_layers(spark, raw_dir, out_root, params)
+        bronze_load(spark, raw_dir, run_root, on_missing="fail", fmt=fmt)
+        written = build_layers(spark, raw_dir, run_root, os.path.join(out_root, "calendar", "dim_date"), params)
         rows_silver = sum(written[n] for n in SILVER_SOURCES)
         rows_gold = sum(written[n] for n in GOLD_COUNTED)
     except Exception as exc:

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hrlake.session import ensure_checkpoint_dir
 
 
-def write_table(df: DataFrame, root: str, layer: str, name: str, mode: str = "overwrite") -> str:
+def write_table(df: DataFrame, root: str, layer: str, name: str, mode: str = "errorifexists") -> str:
     """Write one table as Parquet under root/layer/name and return its path.
 
-    ``overwrite`` replaces the table in full; ``ignore`` leaves an existing
-    table untouched (used for the calendar, filled only when empty).
+    Tables go to new folders, so by default an existing path is an error rather
+    than something to delete; ``ignore`` leaves an existing table untouched.
     """
     path = os.path.join(root, layer, name)
     df.write.mode(mode).parquet(path)
@@ -26,11 +26,11 @@ def append_rows(df: DataFrame, path: str) -> None:
 
 
 def export_report(frames: dict[str, DataFrame], out_dir: str, fmt: str = "parquet") -> dict[str, str]:
-    """Publish result tables, one folder each; CSV gets a header row."""
+    """Publish result tables into new folders under out_dir, one each; CSV gets a header row."""
     paths = {}
     for name, df in frames.items():
         path = os.path.join(out_dir, name)
-        writer = df.coalesce(1).write.mode("overwrite")
+        writer = df.coalesce(1).write.mode("errorifexists")
         if fmt == "csv":
             writer.option("header", True).csv(path)
         else:

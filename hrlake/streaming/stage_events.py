@@ -115,8 +115,10 @@ def run_funnel_stream(
     """Maintain the funnel table at ``table_path`` until every file present is processed.
 
     State holds each (stage, application, kind) once, so repeats and late rows
-    never count twice; each micro-batch rewrites the eleven-row table from the
-    running counts, which makes a replayed batch harmless.
+    never count twice.  Each micro-batch writes the full eleven-row table from
+    the running counts as a new snapshot, ``batch_id=<n>`` under ``table_path``
+    (skipped if a replayed batch already wrote it); ``read_funnel`` returns the
+    latest snapshot.  Nothing is overwritten or deleted.
     """
     use_disk_state(spark)
     events = clean_event_stream(read_event_stream(spark, source, fmt, max_files), params)
@@ -128,7 +130,8 @@ def run_funnel_stream(
     )
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        funnel_table(batch.sparkSession, batch).coalesce(1).write.mode("overwrite").parquet(table_path)
+        snapshot = os.path.join(table_path, f"batch_id={_batch_id}")
+        funnel_table(batch.sparkSession, batch).coalesce(1).write.mode("ignore").parquet(snapshot)
 
     query = (
         counts.writeStream.outputMode("complete")
@@ -138,3 +141,10 @@ def run_funnel_stream(
         .start()
     )
     query.awaitTermination()
+
+
+def read_funnel(spark: SparkSession, table_path: str) -> DataFrame:
+    """The latest funnel snapshot written by ``run_funnel_stream``."""
+    snapshots = spark.read.parquet(table_path)
+    latest = snapshots.agg(F.max("batch_id").alias("batch_id"))
+    return snapshots.join(latest, "batch_id").drop("batch_id").orderBy("stage_rank")

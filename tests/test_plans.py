@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hrlake.operators import approx
 from hrlake.plans import jobs
-from hrlake.plans.refresh import full_refresh
+from hrlake.plans.refresh import full_refresh, run_folder
 from hrlake.plans.warehouse import Warehouse
 
 PLAN_CHECKED = ["fact_applications", "fact_stage_events", "funnel_by_department", "stage_velocity",
@@ -36,8 +36,11 @@ def test_refresh_is_repeatable_and_counts_rows(spark, data_dir):
     raw_dir = os.path.join(data_dir, "sf0.001")
     out = tempfile.mkdtemp(prefix="refresh-test-")
     first = full_refresh(spark, raw_dir, out).first()
-    snapshot = {n: sorted(map(tuple, spark.read.parquet(os.path.join(out, "gold", n)).collect()))
-                for n in ("fact_applications", "fact_headcount")}
+
+    def gold(run_id, n):
+        return sorted(map(tuple, spark.read.parquet(os.path.join(run_folder(out, run_id), "gold", n)).collect()))
+
+    snapshot = {n: gold(first.run_id, n) for n in ("fact_applications", "fact_headcount")}
     second = full_refresh(spark, raw_dir, out, triggered_by="test").first()
     assert first.status == second.status == "success" and second.triggered_by == "test"
     assert first.rows_silver == second.rows_silver == sum(
@@ -45,7 +48,8 @@ def test_refresh_is_repeatable_and_counts_rows(spark, data_dir):
         for t in ("ats_jobs", "ats_candidates", "ats_applications", "ats_stage_events", "ats_offers",
                   "hr_employees", "hr_reviews", "hr_pay_changes", "fin_headcount_plan"))
     for n, rows in snapshot.items():
-        assert sorted(map(tuple, spark.read.parquet(os.path.join(out, "gold", n)).collect())) == rows
+        assert gold(second.run_id, n) == rows
+    assert spark.read.parquet(os.path.join(out, "calendar", "dim_date")).count() == 1461
     assert spark.read.parquet(os.path.join(out, "run_log")).count() == 2
 
 

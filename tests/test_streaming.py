@@ -6,7 +6,7 @@ from conftest import raw
 from hrlake.operators.metrics import stage_funnel
 from hrlake.operators.silver import silver_stage_events
 from hrlake.sources.raw import RAW_TABLES, normalize_nulls
-from hrlake.streaming.stage_events import ingest_stage_events, run_funnel_stream
+from hrlake.streaming.stage_events import ingest_stage_events, read_funnel, run_funnel_stream
 
 COLS = RAW_TABLES["ats_stage_events"]
 
@@ -47,7 +47,7 @@ def test_funnel_stream_equals_batch_funnel(spark):
     run_funnel_stream(spark, src + "/*", table, cp)
     batch(spark, rows[2:] + rows[:1]).write.parquet(os.path.join(src, "part2"))
     run_funnel_stream(spark, src + "/*", table, cp)
-    live = {r.stage_rank: (r.applications_reached, r.dropped_out) for r in spark.read.parquet(table).collect()}
+    live = {r.stage_rank: (r.applications_reached, r.dropped_out) for r in read_funnel(spark, table).collect()}
     once = stage_funnel(silver_stage_events(normalize_nulls(batch(spark, rows))))
     assert live == {r.stage_rank: (r.applications_reached, r.dropped_out) for r in once.collect()}
     assert live[0] == (2, 0) and live[1] == (2, 2) and len(live) == 11
