@@ -451,65 +451,83 @@ ISSUES: list[tuple[str, str, str]] = [
 
 
 def quality_report(bronze: dict[str, DataFrame], silver: dict[str, DataFrame], params: Params = DEFAULT) -> DataFrame:
-    """Records affected by each documented data-quality issue, one row per issue code."""
+    """Records affected by each documented data-quality issue, one row per issue code.
+
+    Each source table is read once: one aggregate per table computes all of its
+    issue counts from the raw text and the cleaned values of the same scan, and
+    the one-row results are unpivoted and combined.  Only the sequence check,
+    which orders each application's events, reads the events a second time.
+    """
     from hrlake.operators.checks import union_all
+    from hrlake.operators.silver import stage_event_exprs
 
     stage_names = L.stage_names()
     channels = [s[0] for s in L.SOURCES]
-    slash = r"^\d{1,2}/\d{1,2}/\d{4}$"
-    ev, apps, offers = bronze["ats_stage_events"], bronze["ats_applications"], bronze["ats_offers"]
-    emp = silver["silver_employees"]
-
-    def count(df: DataFrame, code: str, table: str, cond: Column) -> DataFrame:
-        return df.agg(F.lit(code).alias("issue_code"), F.lit(table).alias("table_name"),
-                      F.count_if(F.coalesce(cond, F.lit(False))).alias("records_affected"))
-
-    def distinct_count(df: DataFrame, code: str, table: str, c: str) -> DataFrame:
-        return df.agg(F.lit(code).alias("issue_code"), F.lit(table).alias("table_name"),
-                      F.count_distinct(c).alias("records_affected"))
+    slash = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
     def is_slash(c: str) -> Column:
         return F.coalesce(F.col(c).rlike(slash), F.lit(False)).cast("int")
 
-    date_fields = [
-        apps.select((is_slash("application_date") + is_slash("current_stage_date")).alias("n")),
-        ev.select(is_slash("event_date").alias("n")),
-        offers.select((is_slash("offer_date") + is_slash("accepted_date")).alias("n")),
-    ]
-    plain_amount = F.col("offer_amount").rlike(r"^[0-9]+(\.[0-9]+)?$")
+    def counted(cond: Column) -> Column:
+        return F.count_if(F.coalesce(cond, F.lit(False)))
+
+    def stacked(df: DataFrame, table: str, measures: list[tuple[str, Column]]) -> DataFrame:
+        one = df.agg(*[m.cast("bigint").alias(f"_m{i}") for i, (_code, m) in enumerate(measures)])
+        pairs = F.array(*[F.struct(F.lit(code).alias("issue_code"), F.col(f"_m{i}").alias("n"))
+                          for i, (code, _m) in enumerate(measures)])
+        return one.select(F.inline(pairs)).withColumn("table_name", F.lit(table))
+
+    events = bronze["ats_stage_events"].selectExpr(
+        "from_stage AS _raw_from", "to_stage AS _raw_to", "event_date AS _raw_date", *stage_event_exprs(params)
+    )
+    apps, offers = bronze["ats_applications"], bronze["ats_offers"]
+    emp, raw_emp, plan = silver["silver_employees"], bronze["hr_employees"], silver["silver_headcount_plan"]
     violations = sequence_violations(silver["silver_stage_events"], silver["silver_applications"])
-    skips = application_skips(silver["silver_stage_events"])
-    raw_emp = bronze["hr_employees"]
-    plan = silver["silver_headcount_plan"]
+    plain_amount = F.col("offer_amount").rlike(r"^[0-9]+([.][0-9]+)?$")
     frames = [
-        count(ev, "DQ-ATS-01", "ats_stage_events",
-              ~F.col("from_stage").isin(stage_names) | ~F.col("to_stage").isin(stage_names)),
-        union_all(date_fields).agg(F.lit("DQ-ATS-02").alias("issue_code"), F.lit("ats_*").alias("table_name"),
-                                   F.sum("n").cast("bigint").alias("records_affected")),
-        count(offers, "DQ-ATS-03", "ats_offers", F.col("offer_amount").isNotNull() & ~plain_amount),
-        count(silver["silver_candidates"], "DQ-ATS-04", "ats_candidates", F.col("dq_duplicate_flag") != ""),
-        count(apps, "DQ-ATS-05", "ats_applications", ~F.coalesce(F.col("source").isin(channels), F.lit(False))),
-        distinct_count(violations, "DQ-ATS-06", "ats_stage_events", "application_id"),
-        count(silver["silver_jobs"], "DQ-ATS-07", "ats_jobs", F.col("dq_unclosed_flag") != ""),
-        count(silver["silver_stage_events"], "DQ-ATS-08", "ats_stage_events",
-              F.col("rejection_reason") == "REASON_NOT_RECORDED"),
-        count(skips, "DQ-ATS-09", "ats_stage_events", F.col("has_stage_skip")),
-        count(emp, "DQ-HRIS-01", "hr_employees", F.col("salary_dq_flag") == "PROBABLE_MONTHLY_CONVERTED"),
-        count(emp, "DQ-HRIS-02", "hr_employees", ~F.col("department").eqNullSafe(F.col("department_canonical"))),
-        count(emp, "DQ-HRIS-03", "hr_employees", F.col("ats_candidate_id").isNull() & ~F.col("pre_ats")),
-        count(emp, "DQ-HRIS-04", "hr_employees", F.col("pre_ats")),
-        count(raw_emp, "DQ-HRIS-05", "hr_employees",
-              (norm("status") == "terminated") & F.col("termination_reason").isNull()),
-        count(raw_emp, "DQ-HRIS-06", "hr_employees",
-              norm("location_city").isin(L.REMOTE_CITIES) | F.col("location_country").isNull()),
-        count(plan, "DQ-PLAN-01", "fin_headcount_plan", ~F.col("department").eqNullSafe(F.col("department_canonical"))),
-        count(complete_plan(plan), "DQ-PLAN-02", "fin_headcount_plan", F.col("is_added")),
-        count(plan, "DQ-PLAN-03", "fin_headcount_plan", F.col("headcount_emergency_approved") > 0),
+        stacked(events, "ats_stage_events", [
+            ("DQ-ATS-01", counted(~F.col("_raw_from").isin(stage_names) | ~F.col("_raw_to").isin(stage_names))),
+            ("DQ-ATS-02", F.sum(is_slash("_raw_date"))),
+            ("DQ-ATS-08", counted(F.col("rejection_reason") == "REASON_NOT_RECORDED")),
+            ("DQ-ATS-09", F.count_distinct(F.when(F.col("dq_stage_skip_flag") != "", F.col("application_id")))),
+        ]),
+        stacked(apps, "ats_applications", [
+            ("DQ-ATS-02", F.sum(is_slash("application_date") + is_slash("current_stage_date"))),
+            ("DQ-ATS-05", counted(~F.col("source").isin(channels) | F.col("source").isNull())),
+        ]),
+        stacked(offers, "ats_offers", [
+            ("DQ-ATS-02", F.sum(is_slash("offer_date") + is_slash("accepted_date"))),
+            ("DQ-ATS-03", counted(F.col("offer_amount").isNotNull() & ~plain_amount)),
+        ]),
+        stacked(silver["silver_candidates"], "ats_candidates", [
+            ("DQ-ATS-04", counted(F.col("dq_duplicate_flag") != "")),
+        ]),
+        stacked(violations, "ats_stage_events", [("DQ-ATS-06", F.count_distinct("application_id"))]),
+        stacked(silver["silver_jobs"], "ats_jobs", [("DQ-ATS-07", counted(F.col("dq_unclosed_flag") != ""))]),
+        stacked(emp, "hr_employees", [
+            ("DQ-HRIS-01", counted(F.col("salary_dq_flag") == "PROBABLE_MONTHLY_CONVERTED")),
+            ("DQ-HRIS-02", counted(~F.col("department").eqNullSafe(F.col("department_canonical")))),
+            ("DQ-HRIS-03", counted(F.col("ats_candidate_id").isNull() & ~F.col("pre_ats"))),
+            ("DQ-HRIS-04", counted(F.col("pre_ats"))),
+        ]),
+        stacked(raw_emp, "hr_employees", [
+            ("DQ-HRIS-05", counted((norm("status") == "terminated") & F.col("termination_reason").isNull())),
+            ("DQ-HRIS-06", counted(norm("location_city").isin(L.REMOTE_CITIES) | F.col("location_country").isNull())),
+        ]),
+        stacked(plan, "fin_headcount_plan", [
+            ("DQ-PLAN-01", counted(~F.col("department").eqNullSafe(F.col("department_canonical")))),
+            ("DQ-PLAN-03", counted(F.col("headcount_emergency_approved") > 0)),
+        ]),
+        stacked(complete_plan(plan), "fin_headcount_plan", [("DQ-PLAN-02", counted(F.col("is_added")))]),
     ]
+    totals = union_all(frames).groupBy("issue_code").agg(
+        F.when(F.count_distinct("table_name") > 1, F.lit("ats_*")).otherwise(F.first("table_name")).alias("table_name"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("records_affected"),
+    )
     issues = bronze["ats_jobs"].sparkSession.createDataFrame(
         [(i, code, system, text) for i, (code, system, text) in enumerate(ISSUES)],
         "_i int, issue_code string, source_system string, description string",
     )
-    return issues.join(union_all(frames), "issue_code").orderBy("_i").select(
+    return issues.join(totals, "issue_code").orderBy("_i").select(
         "issue_code", "source_system", "description", "table_name", "records_affected"
     )

@@ -82,3 +82,17 @@ def test_approximations_within_tolerance(spark, data_dir):
             target = -(-int(q * n * 1000) // 1000)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_quality_report_counts(spark, data_dir):
+    from hrlake.operators import reconcile
+
+    raw_dir = os.path.join(data_dir, "sf0.001")
+    report = {r.issue_code: r.records_affected for r in jobs.quality_report(spark, raw_dir).collect()}
+    assert len(report) == 18
+    wh = Warehouse(spark, raw_dir)
+    assert report["DQ-ATS-04"] == wh.silver_candidates.where("dq_duplicate_flag <> ''").count()
+    assert report["DQ-ATS-08"] == wh.silver_stage_events.where("rejection_reason = 'REASON_NOT_RECORDED'").count()
+    assert report["DQ-ATS-09"] == reconcile.application_skips(wh.silver_stage_events).where("has_stage_skip").count()
+    assert report["DQ-PLAN-02"] == reconcile.complete_plan(wh.silver_headcount_plan).where("is_added").count()
+    assert report["DQ-HRIS-04"] == wh.silver_employees.where("pre_ats").count()
