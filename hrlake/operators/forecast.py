@@ -165,12 +165,18 @@ def project_headcount(headcount: DataFrame, velocity: DataFrame, params: Params
 
 
 def department_forecast(
-    headcount: DataFrame, velocity: DataFrame, reqs: DataFrame, params: Params = DEFAULT
+    headcount: DataFrame, velocity: DataFrame, reqs: DataFrame, params: Params = DEFAULT, conform: bool = True
 ) -> DataFrame:
-    """Base-case year-end headcount per HR department; open heads shown, not added."""
+    """Base-case year-end headcount per HR department; open heads shown, not added.
+
+    Rates and open heads are keyed by canonical department, so each HR name is
+    first mapped to its canonical name.  ``conform=False`` looks the HR name up
+    as it is, which finds only the departments whose HR and canonical names agree.
+    """
+    canonical = hr_to_canonical("department") if conform else F.col("department")
     depts = headcount.where(~F.col("is_total")).select(
         F.col("department").alias("department_hris"),
-        hr_to_canonical("department").alias("department"),
+        canonical.alias("department"),
         "current_headcount",
     )
     rates = velocity.where(~F.col("is_company")).select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hrlake.config import DEFAULT, Params
@@ -251,3 +251,19 @@ def silver_headcount_plan(raw: DataFrame, adjustments: list[tuple[str, str, int]
         f"CAST(({approved}) + ({emergency}) AS INT) AS headcount_total_approved",
         f"CASE WHEN ({approved}) IS NULL THEN 'PLAN_NOT_SUBMITTED' ELSE '' END AS dq_plan_flag",
     )
+
+
+def flag_date_sequence(events: DataFrame, order_by: str = "event_date") -> DataFrame:
+    """Set dq_date_sequence_flag to 'DATE_SEQUENCE_ERROR' where an event is dated before the previous one.
+
+    "Previous" follows ``order_by`` (then event_id) within the application.  Ordered
+    by event_date, as the documented rule does, a date can never precede the one
+    before it, which is why the silver default is ''; ordered by event_id it
+    catches events keyed with an earlier date than their predecessor.  The lag
+    window runs per application; its groups are an application's events.
+    """
+    w = Window.partitionBy("application_id").orderBy(F.col(order_by).asc_nulls_first(), F.col("event_id"))
+    backwards = F.coalesce(F.col("event_date") < F.lag("event_date").over(w), F.lit(False))
+    return events.withColumn(
+        "dq_date_sequence_flag", F.when(backwards, F.lit("DATE_SEQUENCE_ERROR")).otherwise(F.lit(""))
+    )

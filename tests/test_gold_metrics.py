@@ -136,3 +136,35 @@ def test_velocity_divisors(spark):
     rows = {r.is_company: r for r in fc.hiring_velocity(hires, exits).collect()}
     assert rows[True].avg_monthly_hires == 6.0 and rows[False].avg_monthly_hires == 1.0
     assert rows[True].avg_monthly_attrition == 0.0
+
+
+def test_date_sequence_flag_depends_on_order(spark):
+    from hrlake.operators.silver import flag_date_sequence
+
+    ev = events(spark, [
+        ("E1", "A1", "Applied", "Resume Screen", D(2024, 6, 10), "advanced", None, None, None, "", ""),
+        ("E2", "A1", "Resume Screen", "Recruiter Screen", D(2024, 6, 5), "advanced", None, None, None, "", ""),
+    ])
+    by_date = {r.event_id: r.dq_date_sequence_flag for r in flag_date_sequence(ev).collect()}
+    by_id = {r.event_id: r.dq_date_sequence_flag for r in flag_date_sequence(ev, "event_id").collect()}
+    assert by_date == {"E1": "", "E2": ""}
+    assert by_id == {"E1": "", "E2": "DATE_SEQUENCE_ERROR"}
+
+
+def test_department_forecast_conform_switch(spark):
+    headcount = spark.createDataFrame(
+        [("Engineering", False, 10), ("Product", False, 5), (None, True, 15)],
+        "department string, is_total boolean, current_headcount bigint",
+    )
+    velocity = spark.createDataFrame(
+        [(None, True, 2.0, 1.0, 1.0), ("Technology", False, 1.0, 0.0, 1.0), ("Product", False, 0.5, 0.5, 0.0)],
+        "department string, is_company boolean, avg_monthly_hires double, avg_monthly_attrition double, "
+        "net_monthly_growth double",
+    )
+    reqs = spark.createDataFrame([("Technology", 3, 4)], "department string, open_reqs bigint, open_headcount bigint")
+    conformed = {r.department_hris: r for r in fc.department_forecast(headcount, velocity, reqs).collect()}
+    assert (conformed["Engineering"].department, conformed["Engineering"].projected_year_end) == ("Technology", 17)
+    assert conformed["Engineering"].open_requisitions == 4
+    raw = {r.department_hris: r for r in fc.department_forecast(headcount, velocity, reqs, conform=False).collect()}
+    assert (raw["Engineering"].projected_year_end, raw["Engineering"].open_requisitions) == (10, 0)
+    assert raw["Product"].projected_year_end == conformed["Product"].projected_year_end == 5
