@@ -174,11 +174,12 @@ def fact_applications(
         "application_id", "candidate_id", "job_id", "source", "application_date", "current_stage",
         "hired", "rejected", "withdrawn",
     )
-    # job_id and application_id are never NULL on applications, so these are plain left joins;
-    # only hired rows (a few percent) take part in the employee join's shuffle.
+    # Only hired rows (a few percent) take part in the employee join's shuffle; it runs first, so
+    # the split into hired and other rows reaches back to the scan and the later joins run once.
+    # job_id and application_id are never NULL on applications, so those are plain left joins.
+    a = lookup_join(a, hires, "candidate_id", only_when=F.col("hired"))
     a = a.join(job_cols, "job_id", "left")
     a = a.join(best, "application_id", "left")
-    a = lookup_join(a, hires, "candidate_id", only_when=F.col("hired"))
     hired_date = F.col("hired_date")
     return a.select(
         "application_id",
