@@ -23,7 +23,7 @@ from hrlake.functions.dates import (
     week_of_year,
 )
 from hrlake.functions.parse import lookup, norm
-from hrlake.operators.joins import lookup_join
+from hrlake.operators.joins import lookup_join, skew_split_join
 
 
 def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
@@ -144,7 +144,9 @@ def _source_columns(source: str) -> list[F.Column]:
 
 
 def fact_applications(
-    apps: DataFrame, jobs_dim: DataFrame, offers: DataFrame, employees: DataFrame, reviews: DataFrame
+    apps: DataFrame, jobs_dim: DataFrame, offers: DataFrame, employees: DataFrame, reviews: DataFrame,
+    hot_rows: int = 1_000_000,
+    skew_mode: str = "auto",
 ) -> DataFrame:
     """One row per application times the employees hired through it.
 
@@ -178,7 +180,8 @@ def fact_applications(
     # the split into hired and other rows reaches back to the scan and the later joins run once.
     # job_id and application_id are never NULL on applications, so those are plain left joins.
     a = lookup_join(a, hires, "candidate_id", only_when=F.col("hired"))
-    a = a.join(job_cols, "job_id", "left")
+    # One requisition may receive a large share of all applications: its rows are split off.
+    a = skew_split_join(a, job_cols, "job_id", "left", hot_rows=hot_rows, mode=skew_mode, null_bypass=False)
     a = a.join(best, "application_id", "left")
     hired_date = F.col("hired_date")
     return a.select(

@@ -29,7 +29,7 @@ from hrlake.functions.parse import (
     plain_decimal_sql,
     whole_count_sql,
 )
-from hrlake.operators.joins import lookup_join
+from hrlake.operators.joins import skew_split_join
 
 
 def canonical_source_sql(c: str) -> str:
@@ -90,12 +90,13 @@ def silver_jobs(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
     )
 
 
-def silver_candidates(raw: DataFrame) -> DataFrame:
+def silver_candidates(raw: DataFrame, hot_rows: int = 1_000_000, skew_mode: str = "auto") -> DataFrame:
     """Types candidates and flags every row whose normalized email another row shares.
 
     The flag is a per-email count joined back: emails are aggregated map-side
     first, so a placeholder address on millions of rows costs one counter per
-    task, and rows without an email never enter the join's shuffle.
+    task, rows without an email never enter the join's shuffle, and an address
+    on ``hot_rows`` or more records is joined by broadcast instead of in one reducer.
     """
     typed = raw.selectExpr(
         "candidate_id", "first_name", "last_name", f"{norm_sql('email')} AS email", "phone",
@@ -110,7 +111,7 @@ def silver_candidates(raw: DataFrame) -> DataFrame:
         .selectExpr("email", "TRUE AS _shared")
     )
     cols = typed.columns
-    return lookup_join(typed, shared, "email").selectExpr(
+    return skew_split_join(typed, shared, "email", "left", hot_rows=hot_rows, mode=skew_mode).selectExpr(
         *cols, "CASE WHEN _shared THEN 'PROBABLE_DUPLICATE' ELSE '' END AS dq_duplicate_flag"
     )
 

@@ -137,3 +137,20 @@ def test_ambiguous_dates_resolved_by_neighbours(spark):
     assert set(got) == {"E2", "E4"}
     assert (got["E2"].event_date, got["E2"].date_flag) == (D(2024, 4, 5), "")
     assert (got["E4"].event_date, got["E4"].date_flag) == (None, "DATE_AMBIGUOUS")
+
+
+def test_skew_split_join_equals_plain_join(spark):
+    from hrlake.operators.joins import skew_split_join
+
+    left = spark.createDataFrame(
+        [(i, "HOT" if i % 3 else f"K{i % 7}") for i in range(60)] + [(100, None), (101, "MISSING")],
+        "id int, k string",
+    )
+    right = spark.createDataFrame([("HOT", "h"), ("K0", "a"), ("K3", "b")], "k string, v string")
+    for how in ("left", "inner"):
+        split = skew_split_join(left, right, "k", how, hot_rows=10, mode="always")
+        plain = left.join(right, "k", how)
+        assert sorted(map(tuple, split.select("id", "k", "v").collect()), key=str) == sorted(
+            map(tuple, plain.select("id", "k", "v").collect()), key=str)
+    plan = skew_split_join(left, right, "k", "left", hot_rows=10, mode="always")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
