@@ -180,16 +180,29 @@ def duplicate_candidate_pairs(candidates: DataFrame, min_score: float = 85.0) ->
 # Sequence violations --------------------------------------------------------------
 
 def sequence_violations(events: DataFrame, apps: DataFrame) -> DataFrame:
-    """Events dated before their application, or before any earlier stage of it."""
+    """Events dated before their application, or before any earlier stage of it.
+
+    "Earlier" is the order (stage rank, event_id).  The latest earlier date is
+    split in two: over lower ranks it comes from one maximum per (application,
+    rank) and a running maximum over at most eleven ranks; over the same rank
+    it is a running maximum within (application, stage).  No step gathers all
+    events of an application in one task.
+    """
     rank = stage_rank("to_stage")
     ev = events.where(F.col("event_date").isNotNull() & rank.isNotNull() & F.col("application_id").isNotNull())
     ev = ev.select("event_id", "application_id", "to_stage", "event_date", rank.alias("_rank"))
-    w = Window.partitionBy("application_id").orderBy("_rank", "event_id").rowsBetween(Window.unboundedPreceding, -1)
-    ev = ev.withColumn("_prev_max", F.max("event_date").over(w))
-    ev = lookup_join(ev, application_dates(apps), "application_id")
+    per_rank = ev.groupBy("application_id", "_rank").agg(F.max("event_date").alias("_rank_max"))
+    lower = Window.partitionBy("application_id").orderBy("_rank").rowsBetween(Window.unboundedPreceding, -1)
+    per_rank = per_rank.select("application_id", "_rank", F.max("_rank_max").over(lower).alias("_lower_max"))
+    # The application date rides on the small per-rank table, so the events shuffle only once.
+    per_rank = per_rank.join(application_dates(apps), "application_id", "left")
+    same = Window.partitionBy("application_id", "_rank").orderBy("event_id").rowsBetween(Window.unboundedPreceding, -1)
+    ev = ev.withColumn("_same_max", F.max("event_date").over(same))
+    ev = ev.join(per_rank, ["application_id", "_rank"], "left")
+    prev_max = F.greatest(F.col("_lower_max"), F.col("_same_max"))
     violation = (
         F.when(F.col("event_date") < F.col("application_date"), F.lit("BEFORE_APPLICATION"))
-        .when(F.col("event_date") < F.col("_prev_max"), F.lit("BEFORE_EARLIER_STAGE"))
+        .when(F.col("event_date") < prev_max, F.lit("BEFORE_EARLIER_STAGE"))
     )
     return (
         ev.select("event_id", "application_id", "to_stage", "event_date", violation.alias("violation"))
