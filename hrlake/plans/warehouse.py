@@ -46,12 +46,22 @@ class Warehouse:
         self._stored: dict[str, str] = {}
 
     @classmethod
-    def from_layers(cls, spark: SparkSession, raw_dir: str, layer_root: str, params: Params = DEFAULT):
-        """A warehouse whose silver and gold tables are read from a finished refresh."""
+    def from_layers(
+        cls, spark: SparkSession, raw_dir: str, layer_root: str, params: Params = DEFAULT,
+        calendar_path: str | None = None,
+    ):
+        """A warehouse whose silver and gold tables are read from a finished refresh run folder.
+
+        The calendar is read from ``calendar_path`` when given; otherwise it is
+        generated, as it is a fixed table.
+        """
         wh = cls(spark, raw_dir, params)
         for layer, names in (("silver", list(SILVER_SOURCES)), ("gold", DIMENSIONS + FACTS)):
             for name in names:
-                wh._stored[name] = os.path.join(layer_root, layer, name)
+                if name != "dim_date":
+                    wh._stored[name] = os.path.join(layer_root, layer, name)
+        if calendar_path:
+            wh._stored["dim_date"] = calendar_path
         return wh
 
     def _table(self, name: str, build) -> DataFrame:

@@ -96,3 +96,20 @@ def test_quality_report_counts(spark, data_dir):
     assert report["DQ-ATS-09"] == reconcile.application_skips(wh.silver_stage_events).where("has_stage_skip").count()
     assert report["DQ-PLAN-02"] == reconcile.complete_plan(wh.silver_headcount_plan).where("is_added").count()
     assert report["DQ-HRIS-04"] == wh.silver_employees.where("pre_ats").count()
+
+
+def test_reports_from_written_layers_equal_reports_from_raw(spark, data_dir):
+    from hrlake.operators import metrics
+
+    raw_dir = os.path.join(data_dir, "sf0.001")
+    out = tempfile.mkdtemp(prefix="refresh-read-")
+    run = full_refresh(spark, raw_dir, out).first()
+    stored = Warehouse.from_layers(spark, raw_dir, run_folder(out, run.run_id),
+                                   calendar_path=os.path.join(out, "calendar", "dim_date"))
+    fresh = Warehouse(spark, raw_dir)
+    for report in (metrics.funnel_by_department, metrics.source_effectiveness):
+        assert sorted(map(tuple, report(stored.fact_applications).collect())) == sorted(
+            map(tuple, report(fresh.fact_applications).collect()))
+    assert sorted(map(tuple, metrics.stage_velocity(stored.stage_dwell).collect())) == sorted(
+        map(tuple, metrics.stage_velocity(fresh.stage_dwell).collect()))
+    assert stored.dim_date.count() == 1461
