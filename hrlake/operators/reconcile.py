@@ -440,7 +440,7 @@ def complete_plan(plan: DataFrame, departments: list[str] | None = None) -> Data
 
 # Quality report ------------------------------------------------------------------
 
-# Issue code, source system, and what the issue is.
+# The documented data-quality issues: code, source system and description.
 ISSUES: list[tuple[str, str, str]] = [
     ("DQ-ATS-01", "ATS", "Inconsistent stage naming"),
     ("DQ-ATS-02", "ATS", "Mixed date formats"),
@@ -458,8 +458,8 @@ ISSUES: list[tuple[str, str, str]] = [
     ("DQ-HRIS-05", "HRIS", "Missing termination reasons"),
     ("DQ-HRIS-06", "HRIS", "Inconsistent location data"),
     ("DQ-PLAN-01", "Finance", "Department naming mismatch"),
-    ("DQ-PLAN-02", "Finance", "Missing quarterly plan rows"),
-    ("DQ-PLAN-03", "Finance", "Emergency heads outside the plan"),
+    ("DQ-PLAN-02", "Finance", "Missing Q4 data"),
+    ("DQ-PLAN-03", "Finance", "Engineering discrepancy"),
 ]
 
 

@@ -1,3 +1,5 @@
+"""Facts, reports and forecast on small tables; every row is made up for the test."""
+
 import datetime as dt
 
 from pyspark.sql import functions as F

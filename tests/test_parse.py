@@ -1,3 +1,5 @@
+"""Parsing rules; the inputs are made-up examples of the awkward raw forms."""
+
 import datetime as dt
 import decimal
 

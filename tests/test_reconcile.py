@@ -1,3 +1,5 @@
+"""Reconciliation jobs on small tables; every row is made up for the test."""
+
 import datetime as dt
 import itertools
 

@@ -1,3 +1,5 @@
+"""Streaming ingest and live funnel; every event is made up for the test."""
+
 import os
 import tempfile
 
