@@ -30,31 +30,50 @@ def application_dates(apps: DataFrame) -> DataFrame:
 
 # Ambiguous dates ------------------------------------------------------------
 
-def resolve_ambiguous_dates(raw_events: DataFrame, apps: DataFrame) -> DataFrame:
+def resolve_ambiguous_dates(raw_events: DataFrame, apps: DataFrame, id_prefix: int = 10) -> DataFrame:
     """Pick the reading of an ambiguous slash date that fits the application's other dates.
 
     Bounds come from the same application's unambiguous event dates, ordered by
     event_id: the latest among earlier events (else the application date) and
     the earliest among later ones.  Exactly one fitting reading resolves it.
-    Both bounds are running aggregates over the same application partitioning
-    (the upper one in reverse order), so each costs one pass over a sorted
-    partition; the text is parsed once per row.
+
+    Ordering by event_id is ordering by (its first ``id_prefix`` characters,
+    event_id), so each bound combines a per-(application, prefix) aggregate,
+    run through a window over the application's prefixes, with running bounds
+    inside one prefix group.  The result does not depend on ``id_prefix``; it
+    only sets how finely a large application is split (with ids of a fixed
+    width, one group per thousand ids when it is three characters short).
     """
     ev = raw_events.where(F.col("application_id").isNotNull()).select(
         "event_id", "application_id", F.col("event_date").alias("raw_event_date"),
+        F.substring("event_id", 1, id_prefix).alias("_prefix"),
         is_ambiguous_slash("event_date").alias("_amb"),
         mixed_date("event_date").alias("_parsed"),
         day_first("event_date").alias("_dm"),
         month_first("event_date").alias("_md"),
     ).withColumn("_known", F.when(~F.col("_amb"), F.col("_parsed")))
-    earlier = Window.partitionBy("application_id").orderBy("event_id").rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy("application_id").orderBy(F.col("event_id").desc()).rowsBetween(
+    groups = ev.groupBy("application_id", "_prefix").agg(
+        F.max("_known").alias("_gmax"), F.min("_known").alias("_gmin")
+    )
+    up = Window.partitionBy("application_id").orderBy("_prefix").rowsBetween(Window.unboundedPreceding, -1)
+    down = Window.partitionBy("application_id").orderBy(F.col("_prefix").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    groups = groups.select(
+        "application_id", "_prefix", F.max("_gmax").over(up).alias("_lo_groups"),
+        F.min("_gmin").over(down).alias("_hi_groups"),
+    ).join(application_dates(apps), "application_id", "left")
+    earlier = Window.partitionBy("application_id", "_prefix").orderBy("event_id").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    later = Window.partitionBy("application_id", "_prefix").orderBy(F.col("event_id").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    bounded = ev.withColumn("_lo", F.max("_known").over(earlier)).withColumn("_hi", F.min("_known").over(later))
-    amb = bounded.where("_amb")
-    amb = lookup_join(amb, application_dates(apps), "application_id")
-    amb = amb.withColumn("lower_bound", F.coalesce(F.col("_lo"), F.col("application_date")))
+    bounded = ev.withColumn("_lo_in", F.max("_known").over(earlier)).withColumn("_hi_in", F.min("_known").over(later))
+    amb = bounded.where("_amb").join(groups, ["application_id", "_prefix"], "left")
+    amb = amb.withColumn(
+        "lower_bound", F.coalesce(F.greatest("_lo_groups", "_lo_in"), F.col("application_date"))
+    ).withColumn("_hi", F.least("_hi_groups", "_hi_in"))
     lo, hi = F.col("lower_bound"), F.col("_hi")
 
     def fits(d: str) -> Column:

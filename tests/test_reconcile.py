@@ -156,3 +156,14 @@ def test_skew_split_join_equals_plain_join(spark):
             map(tuple, plain.select("id", "k", "v").collect()), key=str)
     plan = skew_split_join(left, right, "k", "left", hot_rows=10, mode="always")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_ambiguous_dates_do_not_depend_on_grouping(spark, data_dir):
+    import os
+
+    from hrlake.plans.warehouse import Warehouse
+
+    wh = Warehouse(spark, os.path.join(data_dir, "sf0.001"))
+    runs = [sorted(map(tuple, reconcile.resolve_ambiguous_dates(
+        wh.bronze("ats_stage_events"), wh.silver_applications, id_prefix=k).collect())) for k in (1, 10, 64)]
+    assert runs[0] == runs[1] == runs[2] and runs[0]
