@@ -78,6 +78,8 @@ def read_text_table(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
         df = (
             spark.read.option("header", True)
             .option("inferSchema", False)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("escape", '"')
             .option("multiLine", True)
             .csv(path)
@@ -107,7 +109,11 @@ def read_raw(spark: SparkSession, raw_dir: str, name: str, fmt: str = "parquet")
         return normalize_nulls(read_text_table(spark, path, fmt))
     reader = spark.read.schema(text_schema(RAW_TABLES[name]))
     if fmt == "csv":
-        df = reader.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+        df = (
+            reader.option("header", True).option("escape", '"').option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
+        )
     else:
         df = reader.parquet(path)
     return normalize_nulls(df)

@@ -53,7 +53,11 @@ def read_event_stream(spark: SparkSession, source: str, fmt: str = "parquet", ma
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if fmt == "csv":
-        return reader.option("header", True).csv(source)
+        return (
+            reader.option("header", True).option("escape", '"').option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(source)
+        )
     return reader.parquet(source)
 
 

@@ -113,3 +113,20 @@ def test_reports_from_written_layers_equal_reports_from_raw(spark, data_dir):
     assert sorted(map(tuple, metrics.stage_velocity(stored.stage_dwell).collect())) == sorted(
         map(tuple, metrics.stage_velocity(fresh.stage_dwell).collect()))
     assert stored.dim_date.count() == 1461
+
+
+def test_csv_exports_give_the_same_silver_tables(spark, data_dir):
+    from hrlake.plans.warehouse import SILVER_SOURCES
+    from hrlake.sources.raw import RAW_TABLES
+
+    raw_dir = os.path.join(data_dir, "sf0.001")
+    csv_dir = tempfile.mkdtemp(prefix="csv-exports-")
+    for name in RAW_TABLES:
+        (spark.read.parquet(os.path.join(raw_dir, f"{name}.parquet")).coalesce(1).write
+         .option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(os.path.join(csv_dir, f"{name}.csv")))
+    from_csv = Warehouse(spark, csv_dir, fmt="csv")
+    from_parquet = Warehouse(spark, raw_dir)
+    for name in SILVER_SOURCES:
+        assert sorted(map(tuple, from_csv.table(name).collect()), key=str) == sorted(
+            map(tuple, from_parquet.table(name).collect()), key=str), name
