@@ -254,17 +254,35 @@ def silver_headcount_plan(raw: DataFrame, adjustments: list[tuple[str, str, int]
     )
 
 
-def flag_date_sequence(events: DataFrame, order_by: str = "event_date") -> DataFrame:
+def flag_date_sequence(events: DataFrame, order_by: str = "event_date", id_prefix: int = 10) -> DataFrame:
     """Set dq_date_sequence_flag to 'DATE_SEQUENCE_ERROR' where an event is dated before the previous one.
 
-    "Previous" follows ``order_by`` (then event_id) within the application.  Ordered
-    by event_date, as the documented rule does, a date can never precede the one
-    before it, which is why the silver default is ''; ordered by event_id it
-    catches events keyed with an earlier date than their predecessor.  The lag
-    window runs per application; its groups are an application's events.
+    "Previous" follows ``order_by`` (then event_id) within the application.
+    Ordered by event_date, as the documented rule does, a date can never precede
+    the one before it, so every flag is ''.  Ordered by event_id it catches
+    events keyed with an earlier date than their predecessor.  The predecessor
+    is found without a window over the whole application: it is the previous
+    row inside the same event-id prefix group, or else the last row of the
+    application's previous prefix group (one aggregate row per group).
     """
-    w = Window.partitionBy("application_id").orderBy(F.col(order_by).asc_nulls_first(), F.col("event_id"))
-    backwards = F.coalesce(F.col("event_date") < F.lag("event_date").over(w), F.lit(False))
-    return events.withColumn(
-        "dq_date_sequence_flag", F.when(backwards, F.lit("DATE_SEQUENCE_ERROR")).otherwise(F.lit(""))
+    if order_by == "event_date":
+        return events.withColumn("dq_date_sequence_flag", F.lit(""))
+    if order_by != "event_id":
+        raise ValueError("order_by must be 'event_date' or 'event_id'")
+    e = events.withColumn("_prefix", F.substring("event_id", 1, id_prefix))
+    groups = e.groupBy("application_id", "_prefix").agg(
+        F.max(F.struct("event_id", "event_date")).alias("_last")
     )
+    by_prefix = Window.partitionBy("application_id").orderBy("_prefix")
+    groups = groups.select(
+        "application_id", "_prefix", F.lag(F.col("_last.event_date")).over(by_prefix).alias("_prev_group_date")
+    )
+    inside = Window.partitionBy("application_id", "_prefix").orderBy("event_id")
+    e = e.withColumn("_prev", F.lag(F.struct("event_id", "event_date")).over(inside))
+    e = e.join(groups, ["application_id", "_prefix"], "left")
+    prev_date = F.when(F.col("_prev").isNotNull(), F.col("_prev.event_date")).otherwise(F.col("_prev_group_date"))
+    backwards = F.coalesce(F.col("event_date") < prev_date, F.lit(False))
+    return e.select(
+        *[F.col(c) for c in events.columns if c != "dq_date_sequence_flag"],
+        F.when(backwards, F.lit("DATE_SEQUENCE_ERROR")).otherwise(F.lit("")).alias("dq_date_sequence_flag"),
+    ).select(*events.columns)

@@ -170,3 +170,22 @@ def test_department_forecast_conform_switch(spark):
     raw = {r.department_hris: r for r in fc.department_forecast(headcount, velocity, reqs, conform=False).collect()}
     assert (raw["Engineering"].projected_year_end, raw["Engineering"].open_requisitions) == (10, 0)
     assert raw["Product"].projected_year_end == conformed["Product"].projected_year_end == 5
+
+
+def test_date_sequence_flag_equals_plain_lag(spark, data_dir):
+    import os
+
+    from pyspark.sql import Window
+
+    from hrlake.operators.silver import flag_date_sequence
+    from hrlake.plans.warehouse import Warehouse
+
+    ev = Warehouse(spark, os.path.join(data_dir, "sf0.01")).silver_stage_events
+    w = Window.partitionBy("application_id").orderBy("event_id")
+    plain = ev.withColumn("dq_date_sequence_flag", F.when(
+        F.coalesce(F.col("event_date") < F.lag("event_date").over(w), F.lit(False)), "DATE_SEQUENCE_ERROR"
+    ).otherwise(""))
+    for prefix in (1, 10, 13):
+        got = flag_date_sequence(ev, "event_id", id_prefix=prefix)
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    assert plain.where("dq_date_sequence_flag <> ''").count() > 0
