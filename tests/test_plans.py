@@ -130,3 +130,17 @@ def test_csv_exports_give_the_same_silver_tables(spark, data_dir):
     for name in SILVER_SOURCES:
         assert sorted(map(tuple, from_csv.table(name).collect()), key=str) == sorted(
             map(tuple, from_parquet.table(name).collect()), key=str), name
+
+
+def test_forecast_report_publishes_its_three_tables(spark, data_dir):
+    from hrlake.plans.report import forecast_report
+
+    raw_dir = os.path.join(data_dir, "sf0.01")
+    out = os.path.join(tempfile.mkdtemp(prefix="forecast-report-"), "published")
+    summary = forecast_report(Warehouse(spark, raw_dir), out)
+    assert sorted(map(tuple, summary.collect())) == sorted(map(tuple, jobs.target_gap(spark, raw_dir).collect()))
+    for name in ("scenario_matrix", "department_forecast", "forecast_assumptions"):
+        published = spark.read.parquet(os.path.join(out, name))
+        expected = getattr(jobs, name)(spark, raw_dir)
+        assert published.columns == expected.columns
+        assert sorted(map(tuple, published.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
