@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hrlake.functions import lookups as L
-from hrlake.functions.parse import norm
+from hrlake.config import DEFAULT, Params
+from hrlake.functions.parse import ident, norm
 from hrlake.operators.metrics import pct
+from hrlake.operators.silver import SILVER_PROJECTIONS
 
 # Silver table, its raw table, and the typed columns whose parsing is profiled.
 TYPED_COLUMNS: list[tuple[str, str, list[str]]] = [
@@ -71,28 +73,29 @@ def reconcile_counts(counts: dict[tuple[str, str], DataFrame], sources: dict[str
     ).orderBy(F.array_position(F.array(*[F.lit(x) for x in ("bronze", "silver", "gold")]), F.col("layer")), "table_name")
 
 
-def _stack(df: DataFrame, cols: list[str], name: str) -> DataFrame:
-    """One-row counts to one row per column: (column_name, <name>), keeping _rows if present."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias(name)) for c in cols])
-    return df.select(F.inline(pairs), *(["_rows"] if "_rows" in df.columns else []))
-
-
-def null_profile(bronze: dict[str, DataFrame], silver: dict[str, DataFrame]) -> DataFrame:
+def null_profile(bronze: dict[str, DataFrame], params: Params = DEFAULT) -> DataFrame:
     """Raw values present, parsed, failed and NULL for every typed silver column.
 
-    Silver keeps one row per raw row, so present and parsed counts are taken from
-    the two tables separately and compared as totals.
+    Each raw table is read once: one projection carries every profiled column
+    both as raw text and as its silver value (the silver projection keeps one
+    row per raw row), and one aggregate counts both.
     """
     frames = []
     for table, raw_name, cols in TYPED_COLUMNS:
-        raw = bronze[raw_name].agg(*[F.count(c).alias(c) for c in cols])
-        typed = silver[table].agg(
-            *[F.count(c).alias(c) for c in cols], F.count(F.lit(1)).alias("_rows")
+        both = bronze[raw_name].selectExpr(
+            *[f"{ident(c)} AS {ident('_raw_' + c)}" for c in cols], *SILVER_PROJECTIONS[table](params)
+        )
+        counts = both.agg(
+            *[F.count(f"_raw_{c}").alias(f"_raw_{c}") for c in cols],
+            *[F.count(c).alias(c) for c in cols],
+            F.count(F.lit(1)).alias("_rows"),
         )
-        r = _stack(raw, cols, "raw_present")
-        s = _stack(typed, cols, "parsed")
+        pairs = F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"_raw_{c}").alias("raw_present"), F.col(c).alias("parsed"))
+            for c in cols
+        ])
         frames.append(
-            r.join(s, "column_name").select(
+            counts.select(F.inline(pairs), "_rows").select(
                 F.lit(table).alias("table_name"), "column_name", "raw_present", "parsed",
                 (F.col("raw_present") - F.col("parsed")).alias("failed"),
                 (F.col("_rows") - F.col("parsed")).alias("null_count"),

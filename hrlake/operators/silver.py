@@ -73,10 +73,11 @@ def canonical_hr_department(c: str) -> Column:
     return F.expr(canonical_hr_department_sql(c))
 
 
-def silver_jobs(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
+def jobs_exprs(params: Params = DEFAULT) -> list[str]:
+    """The silver requisition columns as SQL over the bronze jobs table."""
     stale_before = (params.as_of - dt.timedelta(days=params.stale_days)).isoformat()
     opened = iso_date_sql("requisition_open_date")
-    return raw.selectExpr(
+    return [
         "job_id", "job_title", "department", "location", "employment_type",
         f"{opened} AS requisition_open_date",
         f"{iso_date_sql('requisition_close_date')} AS requisition_close_date",
@@ -87,7 +88,20 @@ def silver_jobs(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
         "job_level",
         f"CASE WHEN {norm_sql('status')} = 'open' AND {opened} < DATE'{stale_before}' "
         "THEN 'POSSIBLY_UNCLOSED' ELSE '' END AS dq_unclosed_flag",
-    )
+    ]
+
+
+def silver_jobs(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    return raw.selectExpr(*jobs_exprs(params))
+
+
+def candidates_exprs(params: Params = DEFAULT) -> list[str]:
+    """The typed candidate columns (everything but the duplicate flag) as SQL."""
+    return [
+        "candidate_id", "first_name", "last_name", f"{norm_sql('email')} AS email", "phone",
+        "location_city", "location_country", "current_company", "current_title", "linkedin_url",
+        f"{iso_date_sql('created_date')} AS created_date",
+    ]
 
 
 def silver_candidates(raw: DataFrame, hot_rows: int = 1_000_000, skew_mode: str = "auto") -> DataFrame:
@@ -98,11 +112,7 @@ def silver_candidates(raw: DataFrame, hot_rows: int = 1_000_000, skew_mode: str
     task, rows without an email never enter the join's shuffle, and an address
     on ``hot_rows`` or more records is joined by broadcast instead of in one reducer.
     """
-    typed = raw.selectExpr(
-        "candidate_id", "first_name", "last_name", f"{norm_sql('email')} AS email", "phone",
-        "location_city", "location_country", "current_company", "current_title", "linkedin_url",
-        f"{iso_date_sql('created_date')} AS created_date",
-    )
+    typed = raw.selectExpr(*candidates_exprs())
     shared = (
         typed.where("email IS NOT NULL")
         .groupBy("email")
@@ -116,8 +126,8 @@ def silver_candidates(raw: DataFrame, hot_rows: int = 1_000_000, skew_mode: str
     )
 
 
-def silver_applications(raw: DataFrame) -> DataFrame:
-    return raw.selectExpr(
+def applications_exprs(params: Params = DEFAULT) -> list[str]:
+    return [
         "application_id", "candidate_id", "job_id",
         f"{canonical_source_sql('source')} AS source",
         "source_subtype",
@@ -127,7 +137,11 @@ def silver_applications(raw: DataFrame) -> DataFrame:
         f"{flag_sql('hired')} AS hired",
         f"{flag_sql('rejected')} AS rejected",
         f"{flag_sql('withdrawn')} AS withdrawn",
-    )
+    ]
+
+
+def silver_applications(raw: DataFrame) -> DataFrame:
+    return raw.selectExpr(*applications_exprs())
 
 
 def stage_event_exprs(params: Params = DEFAULT) -> list[str]:
@@ -155,8 +169,8 @@ def silver_stage_events(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
     return raw.selectExpr(*stage_event_exprs(params))
 
 
-def silver_offers(raw: DataFrame) -> DataFrame:
-    return raw.selectExpr(
+def offers_exprs(params: Params = DEFAULT) -> list[str]:
+    return [
         "offer_id", "application_id",
         f"{mixed_date_sql('offer_date')} AS offer_date",
         f"{amount_sql('offer_amount')} AS offer_amount",
@@ -165,10 +179,18 @@ def silver_offers(raw: DataFrame) -> DataFrame:
         "offer_status", "decline_reason",
         f"{mixed_date_sql('accepted_date')} AS accepted_date",
         f"{amount_flag_sql('offer_amount')} AS dq_amount_flag",
-    )
+    ]
+
+
+def silver_offers(raw: DataFrame) -> DataFrame:
+    return raw.selectExpr(*offers_exprs())
 
 
 def silver_employees(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    return raw.selectExpr(*employees_exprs(params))
+
+
+def employees_exprs(params: Params = DEFAULT) -> list[str]:
     city = norm_sql("location_city")
     remote = f"coalesce({in_list_sql(city, L.REMOTE_CITIES)}, FALSE)"
     country = (
@@ -188,7 +210,7 @@ def silver_employees(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
     terminated = f"coalesce({norm_sql('status')} = 'terminated', FALSE)"
     start = iso_date_sql("start_date")
     pre_ats = f"coalesce(({start}) < DATE'{params.go_live.isoformat()}' AND ats_candidate_id IS NULL, FALSE)"
-    return raw.selectExpr(
+    return [
         "employee_id", "first_name", "last_name", f"{norm_sql('email')} AS email",
         "department", f"{canonical_hr_department_sql('department')} AS department_canonical",
         "sub_department", "job_title", "job_level", "employment_type",
@@ -208,26 +230,34 @@ def silver_employees(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
         "AS termination_reason",
         "ats_candidate_id",
         f"{pre_ats} AS pre_ats",
-    )
+    ]
 
 
-def silver_reviews(raw: DataFrame) -> DataFrame:
-    return raw.selectExpr(
+def reviews_exprs(params: Params = DEFAULT) -> list[str]:
+    return [
         "review_id", "employee_id", "review_period",
         f"{digits_int_sql('rating')} AS rating",
         "reviewer_id",
         f"{iso_date_sql('submitted_date')} AS submitted_date",
-    )
+    ]
 
 
-def silver_pay_changes(raw: DataFrame) -> DataFrame:
-    return raw.selectExpr(
+def silver_reviews(raw: DataFrame) -> DataFrame:
+    return raw.selectExpr(*reviews_exprs())
+
+
+def pay_changes_exprs(params: Params = DEFAULT) -> list[str]:
+    return [
         "change_id", "employee_id",
         f"{iso_date_sql('change_date')} AS change_date",
         f"{plain_decimal_sql('old_salary')} AS old_salary",
         f"{plain_decimal_sql('new_salary')} AS new_salary",
         "change_reason",
-    )
+    ]
+
+
+def silver_pay_changes(raw: DataFrame) -> DataFrame:
+    return raw.selectExpr(*pay_changes_exprs())
 
 
 def plan_emergency_sql(department: str, quarter: str, adjustments=None) -> str:
@@ -240,9 +270,13 @@ def plan_emergency_sql(department: str, quarter: str, adjustments=None) -> str:
 
 
 def silver_headcount_plan(raw: DataFrame, adjustments: list[tuple[str, str, int]] | None = None) -> DataFrame:
+    return raw.selectExpr(*headcount_plan_exprs(adjustments=adjustments))
+
+
+def headcount_plan_exprs(params: Params = DEFAULT, adjustments: list[tuple[str, str, int]] | None = None) -> list[str]:
     approved = whole_count_sql("headcount_approved")
     emergency = plan_emergency_sql("department", "quarter", adjustments)
-    return raw.selectExpr(
+    return [
         "plan_id", "department", "quarter",
         f"{approved} AS headcount_approved",
         f"{whole_count_sql('headcount_actual')} AS headcount_actual",
@@ -251,7 +285,21 @@ def silver_headcount_plan(raw: DataFrame, adjustments: list[tuple[str, str, int]
         f"CAST({emergency} AS INT) AS headcount_emergency_approved",
         f"CAST(({approved}) + ({emergency}) AS INT) AS headcount_total_approved",
         f"CASE WHEN ({approved}) IS NULL THEN 'PLAN_NOT_SUBMITTED' ELSE '' END AS dq_plan_flag",
-    )
+    ]
+
+
+# Each silver table's row-local projection over its bronze table, as SQL expressions.
+SILVER_PROJECTIONS = {
+    "silver_jobs": jobs_exprs,
+    "silver_candidates": candidates_exprs,
+    "silver_applications": applications_exprs,
+    "silver_stage_events": stage_event_exprs,
+    "silver_offers": offers_exprs,
+    "silver_employees": employees_exprs,
+    "silver_reviews": reviews_exprs,
+    "silver_pay_changes": pay_changes_exprs,
+    "silver_headcount_plan": headcount_plan_exprs,
+}
 
 
 def flag_date_sequence(events: DataFrame, order_by: str = "event_date", id_prefix: int = 10) -> DataFrame:

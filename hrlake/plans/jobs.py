@@ -289,7 +289,7 @@ def reconcile_counts(spark, raw_dir):
 
 def null_profile(spark, raw_dir):
     wh = warehouse(spark, raw_dir)
-    return checks.null_profile(_bronze(wh), _silver(wh))
+    return checks.null_profile(_bronze(wh), wh.params)
 
 
 def value_distribution(spark, raw_dir):
