@@ -15,7 +15,7 @@ from hrlake.functions import lookups as L
 from hrlake.config import DEFAULT, Params
 from hrlake.functions.parse import ident, norm
 from hrlake.operators.metrics import pct
-from hrlake.operators.silver import SILVER_PROJECTIONS
+from hrlake.operators.silver import SILVER_PROJECTIONS, applications_exprs
 
 # Silver table, its raw table, and the typed columns whose parsing is profiled.
 TYPED_COLUMNS: list[tuple[str, str, list[str]]] = [
@@ -267,58 +267,50 @@ KPI_TARGETS = {
 }
 
 
-def kpi_check(
-    bronze: dict[str, DataFrame], apps: DataFrame, events: DataFrame, offers: DataFrame,
-    employees: DataFrame, targets: dict[str, float] | None = None,
-) -> DataFrame:
-    """Volumes and rates beside their targets, as (kpi, actual_value, target_value)."""
+def kpi_check(bronze: dict[str, DataFrame], targets: dict[str, float] | None = None) -> DataFrame:
+    """Volumes and rates beside their targets, as (kpi, actual_value, target_value).
+
+    Each raw table is read once: one aggregate per table computes its row count
+    and its rates, from the raw text and, for applications, the cleaned channel
+    and hired flag of the same scan.
+    """
     targets = {**KPI_TARGETS, **(targets or {})}
-    frames = [
-        df.agg(F.lit(f"{name}_rows").alias("kpi"), F.count(F.lit(1)).cast("double").alias("actual_value"))
-        for name, df in bronze.items()
-    ]
+    channels = [s[0] for s in L.SOURCES]
+    rows = F.count(F.lit(1))
+
+    def kpis(df: DataFrame, measures: list[tuple[str, Column]]) -> DataFrame:
+        one = df.agg(*[m.cast("double").alias(f"_k{i}") for i, (_name, m) in enumerate(measures)])
+        pairs = F.array(*[F.struct(F.lit(name).alias("kpi"), F.col(f"_k{i}").alias("actual_value"))
+                          for i, (name, _m) in enumerate(measures)])
+        return one.select(F.inline(pairs))
+
+    apps = bronze["ats_applications"].selectExpr("source AS _raw_source", *applications_exprs())
     referral = F.col("source") == "Employee Referral"
-    frames.append(apps.agg(F.lit("total_hires").alias("kpi"), F.count_if("hired").cast("double").alias("actual_value")))
-    frames.append(
-        employees.agg(F.lit("active_employees").alias("kpi"), F.count_if(norm("status") == "active").cast("double").alias("actual_value"))
-    )
-    frames.append(apps.agg(F.lit("referral_application_pct").alias("kpi"), pct(F.count_if(referral), F.count(F.lit(1))).alias("actual_value")))
-    frames.append(
-        apps.agg(
-            F.lit("referral_hire_pct").alias("kpi"),
-            pct(F.count_if(referral & F.col("hired")), F.count_if("hired")).alias("actual_value"),
-        )
-    )
-    frames.append(
-        offers.agg(
-            F.lit("offer_acceptance_pct").alias("kpi"),
-            pct(F.count_if(norm("offer_status") == "accepted"), F.count(F.lit(1))).alias("actual_value"),
-        )
-    )
-    frames.append(
-        employees.agg(
-            F.lit("ats_link_pct").alias("kpi"),
-            pct(F.count("ats_candidate_id"), F.count(F.lit(1))).alias("actual_value"),
-        )
-    )
+    hired = F.col("hired")
     rejected = norm("event_type") == "rejected"
     reason = F.col("rejection_reason")
-    frames.append(
-        bronze["ats_stage_events"].agg(
-            F.lit("missing_rejection_reason_pct").alias("kpi"),
-            pct(F.count_if(rejected & (reason.isNull() | (F.trim(reason) == ""))), F.count_if(rejected)).alias(
-                "actual_value"
-            ),
-        )
-    )
-    channels = [s[0] for s in L.SOURCES]
-    frames.append(
-        bronze["ats_applications"].agg(
-            F.lit("non_canonical_source_pct").alias("kpi"),
-            pct(F.count_if(~F.coalesce(F.col("source").isin(channels), F.lit(False))), F.count(F.lit(1))).alias(
-                "actual_value"
-            ),
-        )
-    )
+    frames = []
+    for name, df in bronze.items():
+        measures = [(f"{name}_rows", rows)]
+        if name == "ats_applications":
+            df = apps
+            measures += [
+                ("total_hires", F.count_if(hired)),
+                ("referral_application_pct", pct(F.count_if(referral), rows)),
+                ("referral_hire_pct", pct(F.count_if(referral & hired), F.count_if(hired))),
+                ("non_canonical_source_pct",
+                 pct(F.count_if(~F.coalesce(F.col("_raw_source").isin(channels), F.lit(False))), rows)),
+            ]
+        elif name == "ats_stage_events":
+            measures.append(("missing_rejection_reason_pct", pct(
+                F.count_if(rejected & (reason.isNull() | (F.trim(reason) == ""))), F.count_if(rejected))))
+        elif name == "ats_offers":
+            measures.append(("offer_acceptance_pct", pct(F.count_if(norm("offer_status") == "accepted"), rows)))
+        elif name == "hr_employees":
+            measures += [
+                ("active_employees", F.count_if(norm("status") == "active")),
+                ("ats_link_pct", pct(F.count("ats_candidate_id"), rows)),
+            ]
+        frames.append(kpis(df, measures))
     t = F.create_map(*[x for k, v in targets.items() for x in (F.lit(k), F.lit(v))])
     return union_all(frames).select("kpi", "actual_value", F.try_element_at(t, F.col("kpi")).alias("target_value"))

@@ -329,9 +329,7 @@ def plan_exceptions(spark, raw_dir):
 
 
 def kpi_check(spark, raw_dir):
-    wh = warehouse(spark, raw_dir)
-    return checks.kpi_check(_bronze(wh), wh.silver_applications, wh.silver_stage_events, wh.silver_offers,
-                            wh.silver_employees)
+    return checks.kpi_check(_bronze(warehouse(spark, raw_dir)))
 
 
 # Reconciliation -------------------------------------------------------------------
