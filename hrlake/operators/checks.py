@@ -123,18 +123,31 @@ def value_distribution(silver: dict[str, DataFrame], columns: list[tuple[str, li
     return union_all(frames)
 
 
+def _per_column(one_row: DataFrame, table: str, cols: list[str], fields: list[str]) -> DataFrame:
+    """Unpivot a one-row aggregate with columns '<field>__<col>' into one row per column."""
+    pairs = F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
+                 *[F.col(f"{f}__{c}").alias(f) for f in fields])
+        for c in cols
+    ])
+    return one_row.select(F.inline(pairs))
+
+
 def key_cardinality(candidates: DataFrame, events: DataFrame) -> DataFrame:
-    def card(df: DataFrame, table: str, c: str) -> DataFrame:
-        return df.agg(
-            F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-            F.count(F.lit(1)).alias("total_rows"), F.count(c).alias("non_null"),
-            F.count_distinct(c).alias("distinct_values"),
-        )
+    """Rows, non-NULL and distinct values per checked column; one aggregate per table."""
+
+    def card(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
+        one = df.agg(*[
+            x for c in cols for x in (
+                F.count(F.lit(1)).alias(f"total_rows__{c}"), F.count(c).alias(f"non_null__{c}"),
+                F.count_distinct(c).alias(f"distinct_values__{c}"),
+            )
+        ])
+        return _per_column(one, table, cols, ["total_rows", "non_null", "distinct_values"])
 
     return union_all([
-        card(candidates, "silver_candidates", "email"),
-        card(events, "silver_stage_events", "from_stage"),
-        card(events, "silver_stage_events", "to_stage"),
+        card(candidates, "silver_candidates", ["email"]),
+        card(events, "silver_stage_events", ["from_stage", "to_stage"]),
     ])
 
 
@@ -144,22 +157,25 @@ def _canonical_text(c: Column, names: list[str]) -> Column:
 
 
 def domain_conformance(raw_apps: DataFrame, raw_events: DataFrame) -> DataFrame:
+    """Raw values already canonical, per checked column; one aggregate per raw table."""
     channels = [s[0] for s in L.SOURCES] + [L.OTHER_SOURCE]
     stages = L.stage_names()
 
-    def conf(df: DataFrame, table: str, c: str, names: list[str]) -> DataFrame:
-        ok = F.count_if(F.coalesce(_canonical_text(F.col(c), names), F.lit(False)))
-        return df.agg(
-            F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-            F.count(F.lit(1)).alias("total_rows"), ok.alias("already_canonical"),
-            F.count_if(F.col(c).isNull()).alias("null_count"),
-            pct(ok, F.count(F.lit(1))).alias("pct_canonical"),
-        )
+    def conf(df: DataFrame, table: str, cols: list[str], names: list[str]) -> DataFrame:
+        measures = []
+        for c in cols:
+            ok = F.count_if(F.coalesce(_canonical_text(F.col(c), names), F.lit(False)))
+            measures += [
+                F.count(F.lit(1)).alias(f"total_rows__{c}"), ok.alias(f"already_canonical__{c}"),
+                F.count_if(F.col(c).isNull()).alias(f"null_count__{c}"),
+                pct(ok, F.count(F.lit(1))).alias(f"pct_canonical__{c}"),
+            ]
+        return _per_column(df.agg(*measures), table, cols,
+                           ["total_rows", "already_canonical", "null_count", "pct_canonical"])
 
     return union_all([
-        conf(raw_apps, "ats_applications", "source", channels),
-        conf(raw_events, "ats_stage_events", "from_stage", stages),
-        conf(raw_events, "ats_stage_events", "to_stage", stages),
+        conf(raw_apps, "ats_applications", ["source"], channels),
+        conf(raw_events, "ats_stage_events", ["from_stage", "to_stage"], stages),
     ])
 
 
