@@ -216,46 +216,50 @@ def numeric_profile(reviews: DataFrame, employees: DataFrame, pay: DataFrame) ->
 
 
 def outcome_totals(fa: DataFrame) -> DataFrame:
-    hired = F.col("hired")
+    """Outcome totals overall and per channel, from one pass over the fact.
 
-    def measures() -> list[Column]:
-        return [
-            F.count(F.lit(1)).alias("total_applications"),
-            F.count_if(hired).alias("total_hired"),
-            F.count_if(F.col("rejected")).alias("total_rejected"),
-            F.count_if(F.col("withdrawn")).alias("total_withdrawn"),
-            F.try_divide(F.sum(F.when(hired, F.col("days_to_hire"))), F.count(F.when(hired, F.col("days_to_hire"))))
-            .cast("int").alias("avg_days_to_hire"),
-            F.try_divide(F.sum(F.when(hired, F.col("days_to_offer"))), F.count(F.when(hired, F.col("days_to_offer"))))
-            .cast("int").alias("avg_days_to_offer"),
-            F.avg(F.when(hired, F.col("avg_performance_rating"))).alias("avg_quality_of_hire"),
-            pct(F.count_if(hired), F.count(F.lit(1))).alias("conversion_rate_pct"),
-        ]
-
-    total = fa.agg(*measures()).select(
-        F.lit(True).alias("is_total"), F.lit(None).cast("string").alias("source_name"),
-        F.lit(None).cast("string").alias("source_category"), "*",
+    Every row is counted under two keys (the overall total and its channel), so
+    one aggregate yields both scopes.
+    """
+    hired = F.col("hired")
+    keys = F.array(
+        F.struct(F.lit(True).alias("is_total"), F.lit(None).cast("string").alias("source_name"),
+                 F.lit(None).cast("string").alias("source_category")),
+        F.struct(F.lit(False).alias("is_total"), F.col("source_name"), F.col("source_category")),
     )
-    per_source = fa.groupBy("source_name", "source_category").agg(*measures()).select(
-        F.lit(False).alias("is_total"), "*"
+    rows = fa.select(F.explode(keys).alias("_k"), "hired", "rejected", "withdrawn", "days_to_hire",
+                     "days_to_offer", "avg_performance_rating")
+    return rows.groupBy(
+        F.col("_k.is_total").alias("is_total"), F.col("_k.source_name").alias("source_name"),
+        F.col("_k.source_category").alias("source_category"),
+    ).agg(
+        F.count(F.lit(1)).alias("total_applications"),
+        F.count_if(hired).alias("total_hired"),
+        F.count_if(F.col("rejected")).alias("total_rejected"),
+        F.count_if(F.col("withdrawn")).alias("total_withdrawn"),
+        F.try_divide(F.sum(F.when(hired, F.col("days_to_hire"))), F.count(F.when(hired, F.col("days_to_hire"))))
+        .cast("int").alias("avg_days_to_hire"),
+        F.try_divide(F.sum(F.when(hired, F.col("days_to_offer"))), F.count(F.when(hired, F.col("days_to_offer"))))
+        .cast("int").alias("avg_days_to_offer"),
+        F.avg(F.when(hired, F.col("avg_performance_rating"))).alias("avg_quality_of_hire"),
+        pct(F.count_if(hired), F.count(F.lit(1))).alias("conversion_rate_pct"),
     )
-    return total.unionByName(per_source)
 
 
 def dwell_profile(fe: DataFrame, stage: str = "Technical Assessment") -> DataFrame:
+    """Uncapped dwell per stage and, for one stage, per department, from one pass over the fact."""
     d = F.col("days_in_stage")
-    ok = fe.where(d.isNotNull() & (d >= 0))
-
-    def agg() -> list[Column]:
-        return [F.count(F.lit(1)).alias("total_events"), F.avg(d).alias("avg_days"), F.max(d).cast("int").alias("max_days")]
-
-    by_stage = ok.groupBy(F.col("to_stage").alias("group_value")).agg(*agg()).select(
-        F.lit("stage").alias("scope"), "*"
+    keys = F.array(
+        F.struct(F.lit("stage").alias("scope"), F.col("to_stage").alias("group_value")),
+        F.struct(F.lit("assessment_department").alias("scope"), F.col("department").alias("group_value")),
+    )
+    only_stage = F.slice(keys, 1, 1)
+    rows = fe.where(d.isNotNull() & (d >= 0)).select(
+        F.explode(F.when(F.col("to_stage") == stage, keys).otherwise(only_stage)).alias("_k"), "days_in_stage"
     )
-    by_dept = ok.where(F.col("to_stage") == stage).groupBy(F.col("department").alias("group_value")).agg(*agg()).select(
-        F.lit("assessment_department").alias("scope"), "*"
+    return rows.groupBy(F.col("_k.scope").alias("scope"), F.col("_k.group_value").alias("group_value")).agg(
+        F.count(F.lit(1)).alias("total_events"), F.avg(d).alias("avg_days"), F.max(d).cast("int").alias("max_days")
     )
-    return by_stage.unionByName(by_dept)
 
 
 def plan_exceptions(fh: DataFrame) -> DataFrame:
