@@ -197,21 +197,37 @@ def grain_violations(fa: DataFrame, fo: DataFrame, fe: DataFrame) -> DataFrame:
 
 
 def numeric_profile(reviews: DataFrame, employees: DataFrame, pay: DataFrame) -> DataFrame:
-    def prof(df: DataFrame, table: str, measure: str, c: Column) -> DataFrame:
-        v = c.cast("double")
-        return df.agg(
-            F.lit(table).alias("table_name"), F.lit(measure).alias("measure"),
-            F.count(v).alias("non_null"), F.count_if(v.isNull()).alias("null_count"),
-            F.min(v).alias("min_value"), F.max(v).alias("max_value"), F.avg(v).alias("mean_value"),
-        )
+    """Presence, min, max and mean of ratings, salaries and raises; one aggregate per table."""
+    fields = ["non_null", "null_count", "min_value", "max_value", "mean_value"]
+
+    def prof(df: DataFrame, table: str, measures: list[tuple[str, Column, Column | None]]) -> DataFrame:
+        aggs = []
+        for name, c, only in measures:
+            scope = F.lit(True) if only is None else only
+            v = F.when(scope, c.cast("double"))
+            aggs += [
+                F.count(v).alias(f"non_null__{name}"),
+                F.count_if(scope & v.isNull()).alias(f"null_count__{name}"),
+                F.min(v).alias(f"min_value__{name}"), F.max(v).alias(f"max_value__{name}"),
+                F.avg(v).alias(f"mean_value__{name}"),
+            ]
+        one = df.agg(*aggs)
+        pairs = F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("measure"),
+                     *[F.col(f"{f}__{name}").alias(f) for f in fields])
+            for name, _c, _only in measures
+        ])
+        return one.select(F.inline(pairs))
 
-    raise_ = pay.where(F.col("old_salary").isNotNull() & F.col("new_salary").isNotNull())
+    both = F.col("old_salary").isNotNull() & F.col("new_salary").isNotNull()
     return union_all([
-        prof(reviews, "silver_reviews", "rating", F.col("rating")),
-        prof(employees, "silver_employees", "salary_amount", F.col("salary_amount")),
-        prof(pay, "silver_pay_changes", "old_salary", F.col("old_salary")),
-        prof(pay, "silver_pay_changes", "new_salary", F.col("new_salary")),
-        prof(raise_, "silver_pay_changes", "raise", F.col("new_salary") - F.col("old_salary")),
+        prof(reviews, "silver_reviews", [("rating", F.col("rating"), None)]),
+        prof(employees, "silver_employees", [("salary_amount", F.col("salary_amount"), None)]),
+        prof(pay, "silver_pay_changes", [
+            ("old_salary", F.col("old_salary"), None),
+            ("new_salary", F.col("new_salary"), None),
+            ("raise", F.col("new_salary") - F.col("old_salary"), both),
+        ]),
     ])
 
 
