@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from hrlake.config import DEFAULT, Params
-from hrlake.operators import approx, checks, gold, hierarchy, metrics, reconcile
+from hrlake.operators import approx, checks, hierarchy, metrics, reconcile
 from hrlake.plans.refresh import bronze_load as load_bronze_tables
 from hrlake.plans.refresh import full_refresh as refresh_all_layers
 from hrlake.plans.report import Forecast

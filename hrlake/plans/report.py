@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hrlake.config import DEFAULT, Params
+from hrlake.config import Params
 from hrlake.operators import forecast as fc
 from hrlake.plans.warehouse import Warehouse
 from hrlake.sources.sinks import export_report

@@ -1,6 +1,5 @@
 """Silver cleaning rules on small tables; every row is made up for the test."""
 
-import datetime as dt
 import decimal
 
 from conftest import raw
