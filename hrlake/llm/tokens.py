@@ -9,24 +9,25 @@ from __future__ import annotations
 
 import base64
 import struct
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 import sentencepiece
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 #: Split pattern of the vocabularies that come as rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Byte b is written as the letter U+0100 + b, so that no piece has white space or control characters.
 LETTERS = {b: 0x100 + b for b in range(256)}
 #: Parts whose ids a Python worker remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
+#: Documents encoded at a time.
+ROWS = 256
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -94,17 +95,24 @@ def codec(tokens: tuple[bytes, ...], pattern: str) -> Codec:
     return Codec(list(tokens), pattern)
 
 
-def encoded(docs: DataFrame, path: str, of: Callable[[Codec, str], tuple], kind: str) -> Column:
-    """Struct column of what ``of`` makes of each text with the vocabulary, which the driver reads and sends out."""
+def encoded(docs: DataFrame, path: str, of: Callable[[Codec, str], tuple], columns: str) -> DataFrame:
+    """(doc_id, *columns) with what ``of`` makes of each text and the vocabulary, which the driver reads and sends out.
+
+    Rows are handled ``ROWS`` at a time, so a task holds the ids of few documents.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(tuple(read_ranks(path)))
-    names = [field.split()[0] for field in kind.split(", ")]
 
-    @F.pandas_udf(kind)
-    def apply(texts: pd.Series) -> pd.DataFrame:
-        own = codec(sent.value, PATTERN)
-        return pd.DataFrame([of(own, t or "") for t in texts], columns=names)
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, schema = codec(sent.value, PATTERN), None
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                made = [pa.array(values) for values in zip(*[of(own, t or "") for t in part["text"].to_pylist()], strict=True)]
+                schema = schema or pa.schema([("doc_id", part["doc_id"].type), *zip(names, [m.type for m in made], strict=True)])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], *[m.cast(f.type) for m, f in zip(made, list(schema)[1:], strict=True)]], schema=schema)
 
-    return apply("text")
+    names = [column.split()[0] for column in columns.split(", ")]
+    return docs.select("doc_id", "text").mapInArrow(apply, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {columns}")
 
 
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
@@ -117,7 +125,7 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
         ids = own.encode(text)
         return np.array(ids, np.int32), own.decode(ids) == text.encode("utf-8", "replace")
 
-    return docs.select("doc_id", encoded(docs, path, of, "ids array<int>, same boolean").alias("e")).select("doc_id", "e.ids", "e.same")
+    return encoded(docs, path, of, "ids array<int>, same boolean")
 
 
 def token_report(docs: DataFrame, path: str) -> DataFrame:
@@ -127,5 +135,4 @@ def token_report(docs: DataFrame, path: str) -> DataFrame:
         ids = own.encode(text)
         return len(ids), sha256(",".join(map(own.decimal.__getitem__, ids)).encode()).hexdigest(), sha256(own.decode(ids)).hexdigest()
 
-    report = encoded(docs, path, of, "n_tokens long, ids_sha256 string, decoded_sha256 string")
-    return docs.select("doc_id", report.alias("e")).select("doc_id", "e.*")
+    return encoded(docs, path, of, "n_tokens long, ids_sha256 string, decoded_sha256 string")
