@@ -23,7 +23,7 @@ from hrlake.functions.dates import (
     week_of_year,
 )
 from hrlake.functions.parse import lookup, norm
-from hrlake.operators.joins import lookup_join, skew_split_join
+from hrlake.operators.joins import lookup_join
 
 
 def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
@@ -145,8 +145,6 @@ def _source_columns(source: str) -> list[F.Column]:
 
 def fact_applications(
     apps: DataFrame, jobs_dim: DataFrame, offers: DataFrame, employees: DataFrame, reviews: DataFrame,
-    hot_rows: int = 1_000_000,
-    skew_mode: str = "auto",
 ) -> DataFrame:
     """One row per application times the employees hired through it.
 
@@ -180,8 +178,7 @@ def fact_applications(
     # the split into hired and other rows reaches back to the scan and the later joins run once.
     # job_id and application_id are never NULL on applications, so those are plain left joins.
     a = lookup_join(a, hires, "candidate_id", only_when=F.col("hired"))
-    # One requisition may receive a large share of all applications: its rows are split off.
-    a = skew_split_join(a, job_cols, "job_id", "left", hot_rows=hot_rows, mode=skew_mode, null_bypass=False)
+    a = a.join(job_cols, "job_id", "left")
     a = a.join(best, "application_id", "left")
     hired_date = F.col("hired_date")
     return a.select(
@@ -216,35 +213,15 @@ def application_attributes(apps: DataFrame, jobs_dim: DataFrame) -> DataFrame:
 def stage_dwell(events: DataFrame) -> DataFrame:
     """Silver stage events with the days spent in the stage each one entered.
 
-    The dwell is the next event's date minus this one's, ordered by
-    (event_date nulls first, event_id) within the application; NULL for the last
-    event and for flagged rows, which still serve as another row's next event.
-
-    No step gathers a whole application in one task.  Within one (application,
-    date) group every event but the last is followed by an event of the same
-    day, so its dwell is 0; the last one's dwell is the gap to the application's
-    next distinct date.  The last event per group comes from a map-side
-    aggregate, and the next date from a window over distinct dates only, whose
-    size per application is bounded by the calendar, not by its event count.
-    Exact repeats are told apart by a row id, so one copy is last and the
-    others get 0, as they would in the sorted order.
+    The dwell is the next event's date minus this one's, ordered by (event_date
+    nulls first, event_id) within the application; NULL for the last event and
+    for flagged rows, which still serve as another row's next event.  Events
+    without an application have no next one.
     """
-    e = events.withColumn("_row", F.monotonically_increasing_id())
-    dated = e.where(F.col("application_id").isNotNull() & F.col("event_date").isNotNull())
-    days = dated.groupBy("application_id", "event_date").agg(
-        F.max(F.struct("event_id", "_row")).alias("_last")
-    )
-    nxt = Window.partitionBy("application_id").orderBy("event_date")
-    days = days.select(
-        "application_id", "event_date", F.col("_last._row").alias("_last_row"),
-        F.datediff(F.lead("event_date").over(nxt), F.col("event_date")).alias("_gap"),
-    )
-    flagged = (F.col("dq_date_sequence_flag") != "") | (F.col("dq_stage_skip_flag") != "")
-    dwell = F.when(F.col("_row") == F.col("_last_row"), F.col("_gap")).when(F.col("_last_row").isNotNull(), F.lit(0))
-    joined = e.join(days, ["application_id", "event_date"], "left")
-    return joined.select(
-        *events.columns, F.when(~F.coalesce(flagged, F.lit(False)), dwell).cast("int").alias("days_in_stage")
-    )
+    order = Window.partitionBy("application_id").orderBy(F.col("event_date").asc_nulls_first(), "event_id")
+    flagged = F.coalesce((F.col("dq_date_sequence_flag") != "") | (F.col("dq_stage_skip_flag") != ""), F.lit(False))
+    dwell = F.datediff(F.lead("event_date").over(order), "event_date")
+    return events.withColumn("days_in_stage", F.when(F.col("application_id").isNotNull() & ~flagged, dwell))
 
 
 def fact_stage_events(events: DataFrame, apps: DataFrame, jobs_dim: DataFrame) -> DataFrame:

@@ -56,67 +56,3 @@ def lookup_join(
         *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in extra],
     )
     return joined.unionByName(nulls)
-
-
-def adaptive_skew_handling(spark) -> bool:
-    """Whether the session splits skewed join partitions at run time."""
-    def on(key: str, default: str) -> bool:
-        return str(spark.conf.get(key, default)).lower() == "true"
-
-    return on("spark.sql.adaptive.enabled", "true") and on("spark.sql.adaptive.skewJoin.enabled", "true")
-
-
-def hot_keys(df: DataFrame, keys: list[str], hot_rows: int, max_hot: int = 1000) -> DataFrame:
-    """Keys carrying at least ``hot_rows`` rows of ``df``, at most ``max_hot`` of them.
-
-    Counting is aggregated map-side, so even a key with a third of all rows costs
-    one partial count per task; the limit gives the result a proven size bound,
-    which makes it safe to broadcast.
-    """
-    counts = df.where(~_any_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    # Which keys are kept when more than max_hot qualify does not change any join result.
-    return counts.where(F.col("_rows") >= hot_rows).limit(max_hot).select(*keys)
-
-
-def skew_split_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: list[str] | str,
-    how: str = "left",
-    hot_rows: int = 1_000_000,
-    max_hot: int = 1000,
-    mode: str = "auto",
-    null_bypass: bool = True,
-) -> DataFrame:
-    """Left or inner lookup join in which keys holding very many left rows are split off.
-
-    ``mode`` 'always' splits hot keys explicitly as below; 'never' is a plain
-    lookup join; 'auto' (default) splits explicitly only when the session has
-    adaptive skew-join handling switched off, since that handling already splits
-    an oversized partition of the left side at run time without the extra
-    key-count job.
-
-    ``right`` must have at most one row per key (a lookup).  Left rows of a hot
-    key (``hot_rows`` or more rows, at most ``max_hot`` keys) are joined to a
-    broadcast copy of the matching lookup rows, which is no larger than
-    ``max_hot`` rows, so a key holding a third of all rows spreads over every
-    task that read it instead of landing in one reducer.  All other rows take a
-    normal shuffle join, where NULL keys bypass the shuffle unless
-    ``null_bypass`` is off (for keys that are never NULL).  No action runs while
-    planning.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    if mode not in ("auto", "always", "never"):
-        raise ValueError("mode must be 'auto', 'always' or 'never'")
-    def cold_join(df: DataFrame) -> DataFrame:
-        return lookup_join(df, right, keys, how) if null_bypass else df.join(right, keys, how)
-
-    if mode == "never" or (mode == "auto" and adaptive_skew_handling(left.sparkSession)):
-        return cold_join(left)
-    hot = F.broadcast(hot_keys(left, keys, hot_rows, max_hot).withColumn("_hot", F.lit(True)))
-    tagged = left.join(hot, keys, "left")
-    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-    hot_right = F.broadcast(right.join(hot.drop("_hot"), keys, "left_semi"))
-    hot_part = tagged.where(is_hot).drop("_hot").join(hot_right, keys, how)
-    cold_part = cold_join(tagged.where(~is_hot).drop("_hot"))
-    return hot_part.unionByName(cold_part)

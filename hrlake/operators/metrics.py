@@ -197,11 +197,10 @@ def recruiter_scorecard(fa: DataFrame, params: Params = DEFAULT, min_n: int = 5)
         )
         .where(F.col("total_hires") >= min_n)
     )
-    return kept.select(
+    total = F.broadcast(kept.agg(F.sum("total_hires").alias("_total")))
+    return kept.join(total).select(
         *[c for c in kept.columns if c != "_mean"],
-        F.round(pct(F.col("total_hires"), F.sum("total_hires").over(Window.partitionBy())), 1).alias(
-            "pct_of_total_hires"
-        ),
+        F.round(pct(F.col("total_hires"), F.col("_total")), 1).alias("pct_of_total_hires"),
         "_mean",
     ).orderBy("_mean", "recruiter_id").drop("_mean")
 
@@ -219,7 +218,7 @@ def offer_outcomes(fo: DataFrame, by: list[str] | None = None) -> DataFrame:
         .groupBy(*by)
         .agg(
             F.count(F.lit(1)).alias("total_offers"),
-            _whole(F.avg(amt)).alias("avg_offer_amount"),
+            _whole(F.avg(amt.cast("double"))).alias("avg_offer_amount"),
             _whole(F.min(amt)).alias("min_offer"),
             _whole(F.max(amt)).alias("max_offer"),
         )
@@ -239,7 +238,7 @@ def offer_outcomes_by_currency(fo: DataFrame) -> DataFrame:
 
 def offer_acceptance(fo: DataFrame, min_n: int = 3) -> DataFrame:
     status = norm("offer_status")
-    amt = F.col("offer_amount")
+    amt = F.col("offer_amount").cast("double")
     acc = F.avg(F.when(F.col("is_accepted"), amt))
     dec = F.avg(F.when(status == "declined", amt))
     return (

@@ -30,50 +30,28 @@ def application_dates(apps: DataFrame) -> DataFrame:
 
 # Ambiguous dates ------------------------------------------------------------
 
-def resolve_ambiguous_dates(raw_events: DataFrame, apps: DataFrame, id_prefix: int = 10) -> DataFrame:
+def resolve_ambiguous_dates(raw_events: DataFrame, apps: DataFrame) -> DataFrame:
     """Pick the reading of an ambiguous slash date that fits the application's other dates.
 
     Bounds come from the same application's unambiguous event dates, ordered by
     event_id: the latest among earlier events (else the application date) and
     the earliest among later ones.  Exactly one fitting reading resolves it.
-
-    Ordering by event_id is ordering by (its first ``id_prefix`` characters,
-    event_id), so each bound combines a per-(application, prefix) aggregate,
-    run through a window over the application's prefixes, with running bounds
-    inside one prefix group.  The result does not depend on ``id_prefix``; it
-    only sets how finely a large application is split (with ids of a fixed
-    width, one group per thousand ids when it is three characters short).
+    An event without an application has no bounds.
     """
-    ev = raw_events.where(F.col("application_id").isNotNull()).select(
+    ev = raw_events.select(
         "event_id", "application_id", F.col("event_date").alias("raw_event_date"),
-        F.substring("event_id", 1, id_prefix).alias("_prefix"),
         is_ambiguous_slash("event_date").alias("_amb"),
         mixed_date("event_date").alias("_parsed"),
         day_first("event_date").alias("_dm"),
         month_first("event_date").alias("_md"),
-    ).withColumn("_known", F.when(~F.col("_amb"), F.col("_parsed")))
-    groups = ev.groupBy("application_id", "_prefix").agg(
-        F.max("_known").alias("_gmax"), F.min("_known").alias("_gmin")
-    )
-    up = Window.partitionBy("application_id").orderBy("_prefix").rowsBetween(Window.unboundedPreceding, -1)
-    down = Window.partitionBy("application_id").orderBy(F.col("_prefix").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    groups = groups.select(
-        "application_id", "_prefix", F.max("_gmax").over(up).alias("_lo_groups"),
-        F.min("_gmin").over(down).alias("_hi_groups"),
-    ).join(application_dates(apps), "application_id", "left")
-    earlier = Window.partitionBy("application_id", "_prefix").orderBy("event_id").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    later = Window.partitionBy("application_id", "_prefix").orderBy(F.col("event_id").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    bounded = ev.withColumn("_lo_in", F.max("_known").over(earlier)).withColumn("_hi_in", F.min("_known").over(later))
-    amb = bounded.where("_amb").join(groups, ["application_id", "_prefix"], "left")
-    amb = amb.withColumn(
-        "lower_bound", F.coalesce(F.greatest("_lo_groups", "_lo_in"), F.col("application_date"))
-    ).withColumn("_hi", F.least("_hi_groups", "_hi_in"))
+    )
+    known = F.when(~F.col("_amb"), F.col("_parsed"))
+    order = Window.partitionBy("application_id", F.when(F.col("application_id").isNull(), F.col("event_id"))).orderBy("event_id")
+    bounded = ev.withColumn("_lo", F.max(known).over(order.rowsBetween(Window.unboundedPreceding, -1))).withColumn(
+        "_hi", F.min(known).over(order.rowsBetween(1, Window.unboundedFollowing))
+    )
+    amb = bounded.where("_amb").join(application_dates(apps), "application_id", "left")
+    amb = amb.withColumn("lower_bound", F.coalesce("_lo", "application_date"))
     lo, hi = F.col("lower_bound"), F.col("_hi")
 
     def fits(d: str) -> Column:
@@ -201,27 +179,15 @@ def duplicate_candidate_pairs(candidates: DataFrame, min_score: float = 85.0) ->
 def sequence_violations(events: DataFrame, apps: DataFrame) -> DataFrame:
     """Events dated before their application, or before any earlier stage of it.
 
-    "Earlier" is the order (stage rank, event_id).  The latest earlier date is
-    split in two: over lower ranks it comes from one maximum per (application,
-    rank) and a running maximum over at most eleven ranks; over the same rank
-    it is a running maximum within (application, stage).  No step gathers all
-    events of an application in one task.
+    "Earlier" is the order (stage rank, event_id) within the application.
     """
     rank = stage_rank("to_stage")
     ev = events.where(F.col("event_date").isNotNull() & rank.isNotNull() & F.col("application_id").isNotNull())
-    ev = ev.select("event_id", "application_id", "to_stage", "event_date", rank.alias("_rank"))
-    per_rank = ev.groupBy("application_id", "_rank").agg(F.max("event_date").alias("_rank_max"))
-    lower = Window.partitionBy("application_id").orderBy("_rank").rowsBetween(Window.unboundedPreceding, -1)
-    per_rank = per_rank.select("application_id", "_rank", F.max("_rank_max").over(lower).alias("_lower_max"))
-    # The application date rides on the small per-rank table, so the events shuffle only once.
-    per_rank = per_rank.join(application_dates(apps), "application_id", "left")
-    same = Window.partitionBy("application_id", "_rank").orderBy("event_id").rowsBetween(Window.unboundedPreceding, -1)
-    ev = ev.withColumn("_same_max", F.max("event_date").over(same))
-    ev = ev.join(per_rank, ["application_id", "_rank"], "left")
-    prev_max = F.greatest(F.col("_lower_max"), F.col("_same_max"))
+    earlier = Window.partitionBy("application_id").orderBy(rank, "event_id").rowsBetween(Window.unboundedPreceding, -1)
+    ev = ev.withColumn("_latest", F.max("event_date").over(earlier)).join(application_dates(apps), "application_id", "left")
     violation = (
         F.when(F.col("event_date") < F.col("application_date"), F.lit("BEFORE_APPLICATION"))
-        .when(F.col("event_date") < prev_max, F.lit("BEFORE_EARLIER_STAGE"))
+        .when(F.col("event_date") < F.col("_latest"), F.lit("BEFORE_EARLIER_STAGE"))
     )
     return (
         ev.select("event_id", "application_id", "to_stage", "event_date", violation.alias("violation"))
@@ -285,7 +251,8 @@ def review_salaries(emp: DataFrame, floor: int = 15000) -> DataFrame:
 
     The recorded annual amount is taken before the silver conversion (a
     converted row is divided back by twelve); rows recorded as monthly are not
-    reviewed.  The band table is a fixed literal, joined by broadcast.
+    reviewed.  A salary is compared only with bands in its own currency; without
+    one it needs a review.  The band table is a fixed literal, joined by broadcast.
     """
     recorded = F.when(F.col("salary_dq_flag") == "PROBABLE_MONTHLY_CONVERTED", F.col("salary_amount") / 12).otherwise(
         F.col("salary_amount")
@@ -294,7 +261,8 @@ def review_salaries(emp: DataFrame, floor: int = 15000) -> DataFrame:
         "employee_id", "location_country", F.lower(F.trim("job_level")).alias("job_level"),
         recorded.cast("decimal(12,2)").alias("recorded_annual_amount"), "salary_currency",
     )
-    j = low.join(F.broadcast(pay_bands(emp.sparkSession)), ["location_country", "job_level"], "left")
+    bands = F.broadcast(pay_bands(emp.sparkSession).withColumnRenamed("band_currency", "salary_currency"))
+    j = low.join(bands, ["location_country", "job_level", "salary_currency"], "left")
     x12 = F.col("recorded_annual_amount") * 12
     fits = F.coalesce(x12.between(F.col("band_low"), F.col("band_high")), F.lit(False))
     return j.select(

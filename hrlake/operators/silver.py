@@ -29,7 +29,7 @@ from hrlake.functions.parse import (
     plain_decimal_sql,
     whole_count_sql,
 )
-from hrlake.operators.joins import skew_split_join
+from hrlake.operators.joins import lookup_join
 
 
 def canonical_source_sql(c: str) -> str:
@@ -104,13 +104,12 @@ def candidates_exprs(params: Params = DEFAULT) -> list[str]:
     ]
 
 
-def silver_candidates(raw: DataFrame, hot_rows: int = 1_000_000, skew_mode: str = "auto") -> DataFrame:
+def silver_candidates(raw: DataFrame) -> DataFrame:
     """Types candidates and flags every row whose normalized email another row shares.
 
     The flag is a per-email count joined back: emails are aggregated map-side
     first, so a placeholder address on millions of rows costs one counter per
-    task, rows without an email never enter the join's shuffle, and an address
-    on ``hot_rows`` or more records is joined by broadcast instead of in one reducer.
+    task, and rows without an email never enter the join's shuffle.
     """
     typed = raw.selectExpr(*candidates_exprs())
     shared = (
@@ -121,7 +120,7 @@ def silver_candidates(raw: DataFrame, hot_rows: int = 1_000_000, skew_mode: str
         .selectExpr("email", "TRUE AS _shared")
     )
     cols = typed.columns
-    return skew_split_join(typed, shared, "email", "left", hot_rows=hot_rows, mode=skew_mode).selectExpr(
+    return lookup_join(typed, shared, "email").selectExpr(
         *cols, "CASE WHEN _shared THEN 'PROBABLE_DUPLICATE' ELSE '' END AS dq_duplicate_flag"
     )
 
@@ -302,35 +301,18 @@ SILVER_PROJECTIONS = {
 }
 
 
-def flag_date_sequence(events: DataFrame, order_by: str = "event_date", id_prefix: int = 10) -> DataFrame:
+def flag_date_sequence(events: DataFrame, order_by: str = "event_date") -> DataFrame:
     """Set dq_date_sequence_flag to 'DATE_SEQUENCE_ERROR' where an event is dated before the previous one.
 
     "Previous" follows ``order_by`` (then event_id) within the application.
     Ordered by event_date, as the documented rule does, a date can never precede
     the one before it, so every flag is ''.  Ordered by event_id it catches
-    events keyed with an earlier date than their predecessor.  The predecessor
-    is found without a window over the whole application: it is the previous
-    row inside the same event-id prefix group, or else the last row of the
-    application's previous prefix group (one aggregate row per group).
+    events keyed with an earlier date than their predecessor.
     """
     if order_by == "event_date":
         return events.withColumn("dq_date_sequence_flag", F.lit(""))
     if order_by != "event_id":
         raise ValueError("order_by must be 'event_date' or 'event_id'")
-    e = events.withColumn("_prefix", F.substring("event_id", 1, id_prefix))
-    groups = e.groupBy("application_id", "_prefix").agg(
-        F.max(F.struct("event_id", "event_date")).alias("_last")
-    )
-    by_prefix = Window.partitionBy("application_id").orderBy("_prefix")
-    groups = groups.select(
-        "application_id", "_prefix", F.lag(F.col("_last.event_date")).over(by_prefix).alias("_prev_group_date")
-    )
-    inside = Window.partitionBy("application_id", "_prefix").orderBy("event_id")
-    e = e.withColumn("_prev", F.lag(F.struct("event_id", "event_date")).over(inside))
-    e = e.join(groups, ["application_id", "_prefix"], "left")
-    prev_date = F.when(F.col("_prev").isNotNull(), F.col("_prev.event_date")).otherwise(F.col("_prev_group_date"))
-    backwards = F.coalesce(F.col("event_date") < prev_date, F.lit(False))
-    return e.select(
-        *[F.col(c) for c in events.columns if c != "dq_date_sequence_flag"],
-        F.when(backwards, F.lit("DATE_SEQUENCE_ERROR")).otherwise(F.lit("")).alias("dq_date_sequence_flag"),
-    ).select(*events.columns)
+    before = F.lag("event_date").over(Window.partitionBy("application_id").orderBy("event_id"))
+    backwards = F.col("application_id").isNotNull() & (F.col("event_date") < before)
+    return events.withColumn("dq_date_sequence_flag", F.when(backwards, "DATE_SEQUENCE_ERROR").otherwise(""))

@@ -70,3 +70,4 @@ SELECT l.employee_id, l.location_country, l.job_level, l.recorded_annual_amount,
   CASE WHEN coalesce(l.recorded_annual_amount * 12 BETWEEN b.band_low AND b.band_high, false)
        THEN 'PROBABLE_MONTHLY_ENTRY' ELSE 'SALARY_REVIEW_NEEDED' END AS review_flag
 FROM low l LEFT JOIN bands b ON b.location_country = l.location_country AND b.job_level = l.job_level
+  AND l.salary_currency = CASE WHEN b.location_country = 'United Kingdom' THEN 'GBP' ELSE 'EUR' END

@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
 from hrlake.functions.parse import ident, null_tokens_sql
 
@@ -94,26 +93,17 @@ def normalize_nulls(df: DataFrame, tokens: list[str] | None = None) -> DataFrame
     return df.selectExpr(*[f"{null_tokens_sql(ident(c), tokens)} AS {ident(c)}" for c in df.columns])
 
 
-def text_schema(columns: list[str]) -> StructType:
-    return StructType([StructField(c, StringType()) for c in columns])
-
-
 def read_raw(spark: SparkSession, raw_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """The bronze form of a known raw table: its columns as text (absent ones NULL), null tokens normalized.
+    """The bronze form of a known raw table: its columns by name as text, null tokens normalized.
 
-    The declared all-text schema spares a footer read per table; ``read_text_table``
-    keeps every column of an export, extra ones included, for the bronze load.
+    Columns may stand in any order and others are left out; a missing one is an error.
+    ``read_text_table`` keeps every column of an export for the bronze load.
     """
     path = raw_path(raw_dir, name, fmt)
-    if name not in RAW_TABLES:
-        return normalize_nulls(read_text_table(spark, path, fmt))
-    reader = spark.read.schema(text_schema(RAW_TABLES[name]))
-    if fmt == "csv":
-        df = (
-            reader.option("header", True).option("escape", '"').option("multiLine", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
-        )
-    else:
-        df = reader.parquet(path)
+    df, known = read_text_table(spark, path, fmt), RAW_TABLES.get(name)
+    if known:
+        missing = [c for c in known if c not in df.columns]
+        if missing:
+            raise ValueError(f"{path} has no column {', '.join(missing)}")
+        df = df.select(*known)
     return normalize_nulls(df)

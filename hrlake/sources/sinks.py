@@ -30,7 +30,7 @@ def export_report(frames: dict[str, DataFrame], out_dir: str, fmt: str = "parque
     paths = {}
     for name, df in frames.items():
         path = os.path.join(out_dir, name)
-        writer = df.coalesce(1).write.mode("errorifexists")
+        writer = df.write.mode("errorifexists")
         if fmt == "csv":
             writer.option("header", True).csv(path)
         else:

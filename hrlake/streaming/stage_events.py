@@ -54,7 +54,8 @@ def read_event_stream(spark: SparkSession, source: str, fmt: str = "parquet", ma
         reader = reader.option("maxFilesPerTrigger", max_files)
     if fmt == "csv":
         return (
-            reader.option("header", True).option("escape", '"').option("multiLine", True)
+            # Files whose header differs from the schema fail instead of being read by position.
+            reader.option("header", True).option("enforceSchema", False).option("escape", '"').option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(source)
         )

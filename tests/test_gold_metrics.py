@@ -185,7 +185,29 @@ def test_date_sequence_flag_equals_plain_lag(spark, data_dir):
     plain = ev.withColumn("dq_date_sequence_flag", F.when(
         F.coalesce(F.col("event_date") < F.lag("event_date").over(w), F.lit(False)), "DATE_SEQUENCE_ERROR"
     ).otherwise(""))
-    for prefix in (1, 10, 13):
-        got = flag_date_sequence(ev, "event_id", id_prefix=prefix)
-        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    got = flag_date_sequence(ev, "event_id")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
     assert plain.where("dq_date_sequence_flag <> ''").count() > 0
+
+
+def test_days_in_stage_do_not_depend_on_where_events_come_from(spark, data_dir):
+    import os
+
+    from hrlake.operators.gold import stage_dwell
+    from hrlake.plans.warehouse import Warehouse
+
+    wh = Warehouse(spark, os.path.join(data_dir, "sf0.01"))
+    events = wh.silver_stage_events
+    joined = events.join(wh.silver_applications.select("application_id"), "application_id").select(*events.columns)
+    total = lambda df: stage_dwell(df).agg(F.sum("days_in_stage"), F.count("days_in_stage")).first()
+    assert tuple(total(events)) == tuple(total(joined.repartition(5)))
+
+
+def test_days_in_stage_by_hand(spark):
+    from hrlake.operators.gold import stage_dwell
+
+    rows = [("E1", "A", "2024-01-01", ""), ("E2", "A", "2024-01-05", ""), ("E3", "A", "2024-01-05", "X"), ("E4", "A", "2024-01-09", ""), ("E5", None, "2024-01-01", ""), ("E6", None, "2024-01-02", "")]
+    events = spark.createDataFrame(rows, "event_id string, application_id string, d string, dq_stage_skip_flag string")
+    events = events.withColumn("event_date", F.to_date("d")).withColumn("dq_date_sequence_flag", F.lit(""))
+    got = {r.event_id: r.days_in_stage for r in stage_dwell(events).collect()}
+    assert got == {"E1": 4, "E2": 0, "E3": None, "E4": None, "E5": None, "E6": None}

@@ -141,29 +141,22 @@ def test_ambiguous_dates_resolved_by_neighbours(spark):
     assert (got["E4"].event_date, got["E4"].date_flag) == (None, "DATE_AMBIGUOUS")
 
 
-def test_skew_split_join_equals_plain_join(spark):
-    from hrlake.operators.joins import skew_split_join
-
-    left = spark.createDataFrame(
-        [(i, "HOT" if i % 3 else f"K{i % 7}") for i in range(60)] + [(100, None), (101, "MISSING")],
-        "id int, k string",
-    )
-    right = spark.createDataFrame([("HOT", "h"), ("K0", "a"), ("K3", "b")], "k string, v string")
-    for how in ("left", "inner"):
-        split = skew_split_join(left, right, "k", how, hot_rows=10, mode="always")
-        plain = left.join(right, "k", how)
-        assert sorted(map(tuple, split.select("id", "k", "v").collect()), key=str) == sorted(
-            map(tuple, plain.select("id", "k", "v").collect()), key=str)
-    plan = skew_split_join(left, right, "k", "left", hot_rows=10, mode="always")._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
+def test_salaries_meet_only_bands_in_their_currency(spark):
+    rows = [(c, "Poland", "ic1", c, 2500.0, "") for c in ("PLN", "EUR", "GBP")]
+    columns = "employee_id string, location_country string, job_level string, salary_currency string, salary_amount double, salary_dq_flag string"
+    got = {r.employee_id: (r.review_flag, r.band_low) for r in reconcile.review_salaries(spark.createDataFrame(rows, columns)).collect()}
+    assert got == {"EUR": ("PROBABLE_MONTHLY_ENTRY", 25000), "PLN": ("SALARY_REVIEW_NEEDED", None), "GBP": ("SALARY_REVIEW_NEEDED", None)}
 
 
-def test_ambiguous_dates_do_not_depend_on_grouping(spark, data_dir):
-    import os
+def test_csv_columns_are_read_by_name(spark, tmp_path):
+    import pytest
 
-    from hrlake.plans.warehouse import Warehouse
+    from hrlake.sources.raw import RAW_TABLES, read_raw
 
-    wh = Warehouse(spark, os.path.join(data_dir, "sf0.001"))
-    runs = [sorted(map(tuple, reconcile.resolve_ambiguous_dates(
-        wh.bronze("ats_stage_events"), wh.silver_applications, id_prefix=k).collect())) for k in (1, 10, 64)]
-    assert runs[0] == runs[1] == runs[2] and runs[0]
+    columns = RAW_TABLES["hr_reviews"]
+    rows = spark.createDataFrame([tuple(f"{c} value" for c in columns)], ", ".join(f"{c} string" for c in columns))
+    rows.select(F.lit("more").alias("extra"), *reversed(columns)).write.option("header", True).csv(str(tmp_path / "a/hr_reviews.csv"))
+    assert read_raw(spark, str(tmp_path / "a"), "hr_reviews", "csv").collect() == rows.collect()
+    rows.drop(columns[1]).write.option("header", True).csv(str(tmp_path / "b/hr_reviews.csv"))
+    with pytest.raises(ValueError, match=columns[1]):
+        read_raw(spark, str(tmp_path / "b"), "hr_reviews", "csv")
