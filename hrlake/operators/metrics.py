@@ -236,6 +236,49 @@ def offer_outcomes_by_currency(fo: DataFrame) -> DataFrame:
     return offer_outcomes(fo, ["offer_status", "offer_currency"])
 
 
+def offer_decline_by_currency(offers: DataFrame) -> DataFrame:
+    """Declined offers per currency and reason, with mean amounts beside those accepted in the same currency.
+
+    Reasons not recorded form a row of their own, without a share.
+    """
+    status, amount = norm("offer_status"), F.col("offer_amount").cast("double")
+    accepted = offers.where(status == "accepted").groupBy(F.col("offer_currency").alias("_currency")).agg(
+        F.avg(amount).alias("avg_accepted_amount")
+    )
+    declined = offers.where(status == "declined").groupBy("offer_currency", "decline_reason").agg(
+        F.count(F.lit(1)).alias("declined_offers"), F.avg(amount).alias("avg_declined_amount")
+    )
+    has_reason = F.col("decline_reason").isNotNull()
+    recorded = F.sum(F.when(has_reason, F.col("declined_offers"))).over(Window.partitionBy("offer_currency"))
+    shares = declined.withColumn("pct_of_recorded", F.when(has_reason, F.col("declined_offers") / recorded * 100))
+    return shares.join(accepted, F.col("offer_currency").eqNullSafe(F.col("_currency")), "left").select(
+        "offer_currency", "decline_reason", "declined_offers", "pct_of_recorded", "avg_declined_amount", "avg_accepted_amount",
+        (F.col("avg_accepted_amount") - F.col("avg_declined_amount")).alias("accepted_vs_declined_gap"),
+    )
+
+
+def pay_equity(employees: DataFrame) -> DataFrame:
+    """Median annual pay of each gender within a job level and currency, beside the median of all in it.
+
+    Covers active full-time staff with a known salary; an unknown level, currency or gender is a group of its own.
+    """
+    staff = employees.where(
+        (norm("status") == "active") & (norm("employment_type") == "full_time") & F.col("salary_amount").isNotNull()
+    ).select("job_level", "salary_currency", "gender", F.col("salary_amount").cast("double").alias("salary"))
+    level = staff.groupBy(F.col("job_level").alias("_level"), F.col("salary_currency").alias("_currency")).agg(
+        F.median("salary").alias("level_median")
+    )
+    groups = staff.groupBy("job_level", "salary_currency", "gender").agg(
+        F.count(F.lit(1)).alias("employees"), F.median("salary").alias("median_salary")
+    )
+    same = F.col("job_level").eqNullSafe(F.col("_level")) & F.col("salary_currency").eqNullSafe(F.col("_currency"))
+    share = F.when(F.col("level_median") != 0, F.col("median_salary") / F.col("level_median") * 100)
+    return groups.join(level, same).select(
+        "job_level", "salary_currency", "gender", "employees", "median_salary", "level_median",
+        share.alias("pct_of_level_median"),
+    )
+
+
 def offer_acceptance(fo: DataFrame, min_n: int = 3) -> DataFrame:
     status = norm("offer_status")
     amt = F.col("offer_amount").cast("double")

@@ -156,6 +156,14 @@ def offer_outcomes_by_currency(spark, raw_dir):
     return metrics.offer_outcomes_by_currency(warehouse(spark, raw_dir).fact_offers)
 
 
+def offer_decline_by_currency(spark, raw_dir):
+    return metrics.offer_decline_by_currency(warehouse(spark, raw_dir).silver_offers)
+
+
+def pay_equity(spark, raw_dir):
+    return metrics.pay_equity(warehouse(spark, raw_dir).silver_employees)
+
+
 def offer_acceptance(spark, raw_dir):
     return metrics.offer_acceptance(warehouse(spark, raw_dir).fact_offers)
 

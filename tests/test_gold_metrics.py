@@ -211,3 +211,20 @@ def test_days_in_stage_by_hand(spark):
     events = events.withColumn("event_date", F.to_date("d")).withColumn("dq_date_sequence_flag", F.lit(""))
     got = {r.event_id: r.days_in_stage for r in stage_dwell(events).collect()}
     assert got == {"E1": 4, "E2": 0, "E3": None, "E4": None, "E5": None, "E6": None}
+
+
+def test_declines_by_currency_by_hand(spark):
+    rows = [("EUR", "pay", 100, "declined"), ("EUR", "pay", 200, " Declined"), ("EUR", "role", None, "declined"), ("EUR", None, 50, "declined"),
+            ("EUR", None, 400, "Accepted"), (None, None, 10, "declined"), (None, None, 30, "accepted"), ("GBP", None, 70, "accepted")]
+    offers = spark.createDataFrame(rows, "offer_currency string, decline_reason string, offer_amount int, offer_status string")
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in metrics.offer_decline_by_currency(offers).collect()}
+    assert got.pop(("EUR", "pay"))[1:] == (2 / 3 * 100, 150.0, 400.0, 250.0)
+    assert got.pop(("EUR", "role"))[2:] == (None, 400.0, None)
+    assert got == {("EUR", None): (1, None, 50.0, 400.0, 350.0), (None, None): (1, None, 10.0, 30.0, 20.0)}
+
+
+def test_pay_equity_by_hand(spark):
+    rows = [("ic1", "EUR", g, a, s, "full_time") for g, a, s in [("f", 40000, "active"), ("f", 50000, "Active "), ("m", 60000, "active"), ("m", 9, "terminated"), ("m", None, "active")]]
+    staff = spark.createDataFrame([*rows, (None, None, None, 0, "active", "Full_Time")], "job_level string, salary_currency string, gender string, salary_amount int, status string, employment_type string")
+    got = {r.gender: tuple(r)[3:] for r in metrics.pay_equity(staff).collect()}
+    assert got == {"f": (2, 45000.0, 50000.0, 90.0), "m": (1, 60000.0, 50000.0, 120.0), None: (1, 0.0, 0.0, None)}
