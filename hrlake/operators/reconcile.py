@@ -15,6 +15,7 @@ from hrlake.config import DEFAULT, Params
 from hrlake.functions import lookups as L
 from hrlake.functions.dates import quarter_end, quarter_labels
 from hrlake.functions.parse import day_first, is_ambiguous_slash, lookup, mixed_date, month_first, norm
+from hrlake.operators.components import components
 from hrlake.operators.joins import lookup_join
 from hrlake.operators.silver import canonical_source, stage_rank
 
@@ -111,67 +112,94 @@ def person_name(first: str = "first_name", last: str = "last_name") -> Column:
     return F.expr(f"concat(lower(trim(coalesce({first}, ''))), ' ', lower(trim(coalesce({last}, ''))))")
 
 
-def duplicate_candidate_pairs(candidates: DataFrame, min_score: float = 85.0) -> DataFrame:
-    """Pairs of records with the same email and names at least ``min_score`` similar.
+def similar_names(names: DataFrame, min_score: float = 85.0) -> DataFrame:
+    """Pairs of different names under one email that are at least ``min_score`` similar.
+
+    ``names`` has each (email, name) once; the result has (email, name, other_name, similarity), each pair once, where
+    similarity = 100 * (longer length - edit distance) / longer length.
+
+    Not every pair of an address is compared.  Let k be the most edits that the longer name allows.  Cut into k + 1
+    pieces, it has a piece that no edit touches, and the other name holds that piece shifted by at most k places.  So
+    names meet only where they share an email, a length, a piece number and its text, and no pair is lost.
+    """
+    if not 0 < min_score <= 100:
+        raise ValueError("min_score must be above 0 and at most 100")
+    share = (100.0 - min_score) / 100.0
+    most = f"CAST(floor(length * {share!r} + 1e-9) AS INT)"
+    pieces = (f"explode(transform(sequence(0, {most}), i -> struct(i AS piece, CAST(floor(i * length / ({most} + 1)) AS INT) AS at, "
+              f"CAST(floor((i + 1) * length / ({most} + 1)) AS INT) AS upto))) AS p")
+    own = names.selectExpr("email", "name", "char_length(name) AS length")
+    longer = own.selectExpr("email", "name", "length", pieces).selectExpr(
+        "email", "name", "length", "p.piece", "substring(name, p.at + 1, p.upto - p.at) AS part"
+    )
+    # The other name, read as the shorter one of every length that it may be compared with.
+    lengths = f"explode(sequence(own, greatest(own, CAST(ceil(own / {min_score / 100.0!r}) AS INT)))) AS length"
+    shifts = (f"explode(array_distinct(transform(filter(sequence(-{most}, {most}), s -> p.at + s >= 0 AND p.upto + s <= own), "
+              "s -> substring(name, p.at + s + 1, p.upto - p.at)))) AS part")
+    shorter = (
+        own.selectExpr("email", "name AS name", "length AS own").selectExpr("email", "name", "own", lengths)
+        .where(f"length - own <= {most}").selectExpr("email", "name", "own", "length", pieces)
+        .selectExpr("email", "name AS other", "own", "length", "p.piece", shifts)
+    )
+    met = longer.join(shorter, ["email", "length", "piece", "part"]).where("own < length OR name < other")
+    near = met.select("email", "name", "other", "length").distinct().withColumn(
+        "similarity", (F.col("length") - F.levenshtein("name", "other")).cast("double") * 100.0 / F.col("length")
+    )
+    return near.where(F.col("similarity") >= min_score).select("email", "name", F.col("other").alias("other_name"), "similarity")
+
 
-    similarity = 100 * (longer length - edit distance) / longer length.  Pairs are
-    generated without enumerating every pair of an email group (prefix filtering):
+def named_candidates(candidates: DataFrame) -> DataFrame:
+    """(candidate_id, email, name) of the records with an email."""
+    return candidates.where(F.col("email").isNotNull()).select("candidate_id", "email", person_name().alias("name"))
 
-    * a qualifying pair is within k = floor(s / (1 - s) * l) edits of a record of
-      length l, where s = (100 - min_score) / 100, whatever the partner's length;
-    * each edit removes at most two of a name's distinct character bigrams, so the
-      partner shares at least (distinct bigrams - 2k) of them;
-    * so both names share one of the 2k + 1 globally rarest bigrams of each.
 
-    Records blocked on (email, bigram) meet only through rare bigrams; names too
-    short or too repetitive for the bound (required overlap below one) are compared
-    with every record of their email directly.  Candidates are then verified with
-    the edit distance, so the result equals the full pairwise comparison while a
-    placeholder address on many unrelated records stays cheap.
+def duplicate_candidate_pairs(candidates: DataFrame, min_score: float = 85.0) -> DataFrame:
+    """Pairs of records with the same email and names at least ``min_score`` similar.
+
+    Names are compared once however many records bear them; records are paired only in the result.
     """
-    if not 50 <= min_score <= 100:
-        raise ValueError("min_score must be between 50 and 100")
-    s = (100.0 - min_score) / 100.0
-    rec = candidates.where(F.col("email").isNotNull()).select(
-        "candidate_id", "email", person_name().alias("name")
-    ).withColumn("len", F.char_length("name"))
-    rec = rec.withColumn(
-        "_grams", F.array_distinct(F.expr("regexp_extract_all(name, '(?s)(?=(..))', 1)"))
-    ).withColumn("_k", F.floor(F.col("len") * (s / (1.0 - s)) + 1e-9).cast("int"))
-    rec = rec.withColumn("_need", F.size("_grams") - 2 * F.col("_k"))
-    filterable = rec.where(F.col("_need") >= 1)
-    toks = filterable.select("candidate_id", "email", "_k", F.explode("_grams").alias("tok"))
-    freq = toks.groupBy("tok").agg(F.count(F.lit(1)).alias("_f"))
-    ranked = toks.join(freq, "tok").withColumn(
-        "_r", F.row_number().over(Window.partitionBy("candidate_id", "email").orderBy("_f", "tok"))
-    )
-    prefix = ranked.where(F.col("_r") <= 2 * F.col("_k") + 1).select("candidate_id", "email", "tok")
-    a, b = prefix.alias("a"), prefix.alias("b")
-    by_token = a.join(
-        b,
-        (F.col("a.email") == F.col("b.email")) & (F.col("a.tok") == F.col("b.tok"))
-        & (F.col("a.candidate_id") < F.col("b.candidate_id")),
-    ).select(F.col("a.candidate_id").alias("candidate_id"), F.col("b.candidate_id").alias("partner_id"),
-             F.col("a.email").alias("email"))
-    loose = rec.where(F.col("_need") < 1).select(F.col("candidate_id").alias("_loose"), "email")
-    everyone = rec.select(F.col("candidate_id").alias("_other"), "email")
-    direct = loose.join(everyone, "email").where(F.col("_loose") != F.col("_other")).select(
-        F.least("_loose", "_other").alias("candidate_id"), F.greatest("_loose", "_other").alias("partner_id"), "email"
-    )
-    cand = by_token.unionByName(direct).distinct()
-    names = rec.select("candidate_id", "email", F.col("name").alias("_na"), F.col("len").alias("_la"))
-    partner = rec.select(F.col("candidate_id").alias("partner_id"), "email", F.col("name").alias("_nb"),
-                         F.col("len").alias("_lb"))
-    pairs = cand.join(names, ["candidate_id", "email"]).join(partner, ["partner_id", "email"])
-    longer = F.greatest("_la", "_lb")
-    sim = F.when(longer == 0, F.lit(100.0)).otherwise(
-        (longer - F.levenshtein("_na", "_nb")).cast("double") * 100.0 / longer
+    rec = named_candidates(candidates)
+    alike = similar_names(rec.select("email", "name").distinct(), min_score)
+    other = rec.select("email", F.col("candidate_id").alias("_other"), F.col("name").alias("other_name"))
+    same = rec.join(other.withColumnRenamed("other_name", "name"), ["email", "name"]).where("candidate_id < _other").select(
+        "candidate_id", F.col("_other").alias("partner_id"), "email", F.lit(100.0).alias("similarity")
     )
-    return (
-        pairs.where(F.abs(F.col("_la") - F.col("_lb")) <= F.floor(longer * s + 1e-9))
-        .select("candidate_id", "partner_id", "email", sim.alias("similarity"))
-        .where(F.col("similarity") >= min_score)
+    near = alike.join(rec, ["email", "name"]).join(other, ["email", "other_name"]).select(
+        F.least("candidate_id", "_other").alias("candidate_id"), F.greatest("candidate_id", "_other").alias("partner_id"),
+        "email", "similarity",
     )
+    return same.unionByName(near)
+
+
+def candidate_groups(candidates: DataFrame, min_score: float = 85.0) -> DataFrame:
+    """The group of probable duplicates that each candidate record belongs to, linked directly or through others.
+
+    Records of one email and name count as one node with a weight, so a name on many records costs no pairs.  Groups
+    are proposals for review: nothing is merged.
+    """
+    rec = named_candidates(candidates)
+    nodes = rec.groupBy("email", "name").agg(F.count("*").alias("records"), F.min("candidate_id").alias("first_id"))
+    nodes = nodes.checkpoint()
+    alike = similar_names(nodes.select("email", "name"), min_score)
+    ends = nodes.select("email", F.col("name").alias("other_name"), F.col("first_id").alias("b"), F.col("records").alias("b_records"))
+    links = alike.join(nodes, ["email", "name"]).join(ends, ["email", "other_name"]).select(
+        F.col("first_id").alias("a"), "b", F.col("records").alias("a_records"), "b_records"
+    ).checkpoint()
+    both = links.select(F.col("a").alias("first_id"), F.col("b_records").alias("n")).unionByName(
+        links.select(F.col("b").alias("first_id"), F.col("a_records").alias("n"))
+    )
+    linked = both.groupBy("first_id").agg(F.sum("n").alias("_near"))
+    placed = nodes.join(components(links.select("a", "b")).withColumnRenamed("node", "first_id"), "first_id", "left")
+    placed = placed.withColumn("group_id", F.coalesce("root", "first_id")).join(linked, "first_id", "left")
+    sizes = placed.groupBy("group_id").agg(F.sum("records").alias("group_size"))
+    placed = placed.join(sizes, "group_id").select(
+        "email", "name", "group_id", "group_size", (F.col("records") - 1 + F.coalesce("_near", F.lit(0))).alias("direct_links")
+    )
+    alone = candidates.where(F.col("email").isNull()).select(
+        "candidate_id", F.col("candidate_id").alias("group_id"), F.lit(1).cast("bigint").alias("group_size"),
+        F.lit(0).cast("bigint").alias("direct_links"),
+    )
+    return rec.join(placed, ["email", "name"]).select(*alone.columns).unionByName(alone)
 
 
 # Sequence violations --------------------------------------------------------------
