@@ -19,6 +19,7 @@ from hrlake.functions import lookups as L
 from hrlake.functions.parse import norm
 from hrlake.operators.silver import canonical_hr_department
 from hrlake.operators.metrics import truncated_mean, valid_hire
+from hrlake.operators.reconcile import headcount_at
 
 
 def _window(c: Column, params: Params) -> Column:
@@ -137,8 +138,8 @@ def scenario_months(spark: SparkSession, params: Params = DEFAULT) -> DataFrame:
     return spark.createDataFrame(rows, "scenario string, h double, a double, k int, month date")
 
 
-def project_headcount(headcount: DataFrame, velocity: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Monthly opening and closing headcount per scenario against the target."""
+def projection(headcount: DataFrame, velocity: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Each scenario and month with unrounded ``opening`` and ``closing`` headcount, and the monthly rates."""
     spark = headcount.sparkSession
     start = headcount.where(F.col("is_total")).select(
         F.lit(True).alias("is_company"), F.col("current_headcount").alias("_start")
@@ -150,9 +151,13 @@ def project_headcount(headcount: DataFrame, velocity: DataFrame, params: Params
     g = grid.join(start, "is_company").join(rates, "is_company")
     step = F.col("_hires") * F.col("h") - F.col("_exits") * F.col("a")
     closing = F.col("_start") + F.col("k") * step
-    opening = F.col("_start") + (F.col("k") - 1) * step
-    target = float(params.headcount_target)
-    return g.select(
+    return g.withColumn("opening", F.col("_start") + (F.col("k") - 1) * step).withColumn("closing", closing)
+
+
+def project_headcount(headcount: DataFrame, velocity: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Monthly opening and closing headcount per scenario against the target."""
+    opening, closing, target = F.col("opening"), F.col("closing"), float(params.headcount_target)
+    return projection(headcount, velocity, params).select(
         "scenario", "month",
         F.date_format("month", "MMM yyyy").alias("month_label"),
         F.bround(opening, 0).cast("bigint").alias("opening_hc"),
@@ -281,3 +286,41 @@ def forecast_assumptions(headcount: DataFrame, velocity: DataFrame, params: Para
     ]
     arr = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(k).alias("assumption"), v.alias("value")) for i, (k, v) in enumerate(pairs)])
     return one.select(F.inline(arr)).orderBy("i").drop("i")
+
+
+def forecast_backtest(
+    emp: DataFrame, fa: DataFrame, params: Params = DEFAULT, first: dt.date = dt.date(2024, 7, 1), months: int = 12
+) -> DataFrame:
+    """The forecast as it would have stood on the first of each month, beside the headcount that followed.
+
+    Monthly hires and exits are counted once; each month then serves the ``lookback_months`` dates after it.
+    """
+    spark = emp.sparkSession
+
+    def mean_before(days: DataFrame, name: str) -> DataFrame:
+        """Mean over the months with rows in the lookback of each date."""
+        monthly = days.where(F.col("day").isNotNull()).groupBy(F.trunc("day", "month").alias("month")).agg(F.count("*").alias("n"))
+        dated = monthly.select("n", F.explode(F.sequence(F.lit(1), F.lit(params.lookback_months))).alias("k"), "month")
+        return dated.groupBy(F.add_months("month", F.col("k")).alias("as_of")).agg(F.avg("n").alias(name))
+
+    hires = mean_before(fa.where("hired").select(F.col("hired_date").alias("day")), "hires")
+    exits = mean_before(emp.where(norm("status") == "terminated").select(F.col("termination_date").alias("day")), "exits")
+    month = lambda k: dt.date(first.year + (first.month - 1 + k) // 12, (first.month - 1 + k) % 12 + 1, 1)
+    days = spark.createDataFrame([("all", month(k)) for k in range(months + params.forecast_months)], "department string, day date")
+    staff = headcount_at(emp, F.lit("all"), days).select("day", "headcount")
+    rows = [
+        (month(k), ahead, name, month(k + ahead), float(h), float(a))
+        for k in range(months) for ahead in range(1, params.forecast_months + 1) for name, _prefix, h, a in params.scenarios
+        if month(k + ahead) <= params.as_of
+    ]
+    grid = spark.createDataFrame(rows, "as_of date, months_ahead int, scenario string, target_date date, h double, a double")
+    grid = grid.join(hires, "as_of", "left").join(exits, "as_of", "left")
+    grid = grid.join(staff.select(F.col("day").alias("as_of"), F.col("headcount").alias("start_headcount")), "as_of")
+    grid = grid.join(staff.select(F.col("day").alias("target_date"), F.col("headcount").alias("actual_headcount")), "target_date")
+    step = F.coalesce("hires", F.lit(0.0)) * F.col("h") - F.coalesce("exits", F.lit(0.0)) * F.col("a")
+    done = grid.withColumn("projected", F.col("start_headcount") + F.col("months_ahead") * step)
+    done = done.withColumn("error", F.col("projected") - F.col("actual_headcount"))
+    return done.select(
+        "as_of", "months_ahead", "scenario", "target_date", "start_headcount", "projected", "actual_headcount", "error",
+        F.try_divide("error", F.col("actual_headcount").cast("double")).alias("_share"),
+    ).withColumn("error_pct", F.col("_share") * 100).drop("_share")

@@ -2,9 +2,9 @@
 
 These are the entry points a scheduler or notebook calls.  Each builds the
 layers it needs lazily from the raw folder, so one plan runs from the raw scans
-to the report.  Jobs that write tables (refresh, forecast report, requisition
-fix, streams) write under a new run folder inside the shared folder named by
-``spark.checkpoint.dir``.
+to the report.  Jobs that write tables keep them in one fixed place for each raw
+folder (``tables_root``): a later run replaces them, appends to the run log or
+goes on with a stream.
 """
 
 from __future__ import annotations
@@ -14,15 +14,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from hrlake.config import DEFAULT, Params
-from hrlake.operators import approx, checks, hierarchy, metrics, reconcile
+from hrlake.operators import approx, checks, corrections, findings, hierarchy, metrics, reconcile
+from hrlake.operators import forecast as forecasts
 from hrlake.plans.refresh import bronze_load as load_bronze_tables
 from hrlake.plans.refresh import full_refresh as refresh_all_layers
 from hrlake.plans.report import Forecast
 from hrlake.plans.report import forecast_report as publish_forecast
 from hrlake.plans.warehouse import DIMENSIONS, FACTS, SILVER_SOURCES, Warehouse
 from hrlake.session import ensure_checkpoint_dir
-from hrlake.sources.raw import RAW_TABLES
-from hrlake.sources.sinks import run_folder, write_table
+from hrlake.sources.raw import RAW_TABLES, input_state
+from hrlake.sources.sinks import replace_table, tables_root
 from hrlake.streaming.stage_events import ingest_stage_events, read_funnel, run_funnel_stream
 
 
@@ -30,66 +31,71 @@ def warehouse(spark: SparkSession, raw_dir: str, params: Params = DEFAULT) -> Wa
     return Warehouse(spark, raw_dir, params)
 
 
+def write(spark: SparkSession, raw_dir: str, layer: str, name: str) -> DataFrame:
+    """Replace a stored table of the warehouse and return it."""
+    return replace_table(warehouse(spark, raw_dir).table(name), tables_root(spark, raw_dir), layer, name)
+
+
 # Layers ---------------------------------------------------------------------------
 
 def silver_jobs(spark, raw_dir):
-    return warehouse(spark, raw_dir).silver_jobs
+    return write(spark, raw_dir, "silver", "silver_jobs")
 
 
 def silver_candidates(spark, raw_dir):
-    return warehouse(spark, raw_dir).silver_candidates
+    return write(spark, raw_dir, "silver", "silver_candidates")
 
 
 def silver_applications(spark, raw_dir):
-    return warehouse(spark, raw_dir).silver_applications
+    return write(spark, raw_dir, "silver", "silver_applications")
 
 
 def silver_stage_events(spark, raw_dir):
-    return warehouse(spark, raw_dir).silver_stage_events
+    return write(spark, raw_dir, "silver", "silver_stage_events")
 
 
 def silver_offers(spark, raw_dir):
-    return warehouse(spark, raw_dir).silver_offers
+    return write(spark, raw_dir, "silver", "silver_offers")
 
 
 def silver_employees(spark, raw_dir):
-    return warehouse(spark, raw_dir).silver_employees
+    return write(spark, raw_dir, "silver", "silver_employees")
 
 
 def silver_reviews(spark, raw_dir):
-    return warehouse(spark, raw_dir).silver_reviews
+    return write(spark, raw_dir, "silver", "silver_reviews")
 
 
 def silver_pay_changes(spark, raw_dir):
-    return warehouse(spark, raw_dir).silver_pay_changes
+    return write(spark, raw_dir, "silver", "silver_pay_changes")
 
 
 def silver_headcount_plan(spark, raw_dir):
-    return warehouse(spark, raw_dir).silver_headcount_plan
+    return write(spark, raw_dir, "silver", "silver_headcount_plan")
 
 
 def dim_job(spark, raw_dir):
-    return warehouse(spark, raw_dir).dim_job
+    return write(spark, raw_dir, "gold", "dim_job")
 
 
 def dim_candidate(spark, raw_dir):
-    return warehouse(spark, raw_dir).dim_candidate
+    return write(spark, raw_dir, "gold", "dim_candidate")
 
 
 def fact_applications(spark, raw_dir):
-    return warehouse(spark, raw_dir).fact_applications
+    return write(spark, raw_dir, "gold", "fact_applications")
 
 
 def fact_stage_events(spark, raw_dir):
-    return warehouse(spark, raw_dir).fact_stage_events
+    return write(spark, raw_dir, "gold", "fact_stage_events")
 
 
 def fact_offers(spark, raw_dir):
-    return warehouse(spark, raw_dir).fact_offers
+    return write(spark, raw_dir, "gold", "fact_offers")
 
 
 def fact_headcount(spark, raw_dir):
-    return warehouse(spark, raw_dir).fact_headcount
+    return write(spark, raw_dir, "gold", "fact_headcount")
 
 
 def best_offer(spark, raw_dir):
@@ -103,11 +109,11 @@ def quality_of_hire(spark, raw_dir):
 # Loads ----------------------------------------------------------------------------
 
 def bronze_load_job(spark, raw_dir):
-    return load_bronze_tables(spark, raw_dir, run_folder(spark, "bronze_load"))
+    return load_bronze_tables(spark, raw_dir, tables_root(spark, raw_dir))
 
 
 def full_refresh_job(spark, raw_dir):
-    return refresh_all_layers(spark, raw_dir, run_folder(spark, "full_refresh"))
+    return refresh_all_layers(spark, raw_dir, tables_root(spark, raw_dir))
 
 
 # Analyses -------------------------------------------------------------------------
@@ -263,7 +269,7 @@ def forecast_assumptions(spark, raw_dir):
 
 
 def forecast_report_job(spark, raw_dir):
-    return publish_forecast(warehouse(spark, raw_dir), run_folder(spark, "forecast_report"))
+    return publish_forecast(warehouse(spark, raw_dir), tables_root(spark, raw_dir))
 
 
 # Checks ---------------------------------------------------------------------------
@@ -369,10 +375,9 @@ def reconcile_requisitions(spark, raw_dir):
     """Write the corrected job table and return the change log (also written)."""
     wh = warehouse(spark, raw_dir)
     fixed, log = reconcile.reconcile_requisitions(wh.silver_jobs, wh.fact_applications)
-    out = run_folder(spark, "reconcile_requisitions")
-    write_table(fixed, out, "silver", "silver_jobs_reconciled")
-    path = write_table(log, out, "logs", "requisition_changes")
-    return spark.read.parquet(path)
+    out = tables_root(spark, raw_dir)
+    replace_table(fixed, out, "silver", "silver_jobs_reconciled")
+    return replace_table(log, out, "logs", "requisition_changes")
 
 
 def application_skips(spark, raw_dir):
@@ -414,9 +419,18 @@ def reporting_lines(spark, raw_dir):
 
 # Streams --------------------------------------------------------------------------
 
+def stream_folder(spark: SparkSession, raw_dir: str, job: str) -> str:
+    """The fixed folder of a stream's table and progress, so that its next run goes on where the last one ended.
+
+    An export that was written anew in the same place is a new input and starts a new stream.
+    """
+    state = input_state(spark, os.path.join(raw_dir, "ats_stage_events.parquet"))
+    return os.path.join(tables_root(spark, raw_dir), "streams", job, state)
+
+
 def stage_events_stream(spark, raw_dir):
     """Stream the raw stage events into the cleaned event table and return that table."""
-    out = run_folder(spark, "stage_events_stream")
+    out = stream_folder(spark, raw_dir, "stage_events_stream")
     table = os.path.join(out, "silver_stage_events")
     ingest_stage_events(spark, os.path.join(raw_dir, "ats_stage_events.parquet"), table,
                         os.path.join(out, "_checkpoint"))
@@ -425,7 +439,7 @@ def stage_events_stream(spark, raw_dir):
 
 def funnel_stream(spark, raw_dir):
     """Stream the raw stage events into the live funnel table and return that table."""
-    out = run_folder(spark, "funnel_stream")
+    out = stream_folder(spark, raw_dir, "funnel_stream")
     table = os.path.join(out, "stage_funnel")
     run_funnel_stream(spark, os.path.join(raw_dir, "ats_stage_events.parquet"), table,
                       os.path.join(out, "_checkpoint"))
@@ -446,3 +460,44 @@ def interviewer_load(spark, raw_dir):
 def time_to_fill(spark, raw_dir):
     wh = warehouse(spark, raw_dir)
     return metrics.time_to_fill(wh.silver_jobs, wh.fact_applications)
+
+
+# Corrections ------------------------------------------------------------------------
+
+def candidate_groups(spark, raw_dir):
+    ensure_checkpoint_dir(spark)
+    return reconcile.candidate_groups(warehouse(spark, raw_dir).candidate_contacts)
+
+
+def missing_expected_stages(spark, raw_dir):
+    return warehouse(spark, raw_dir).missing_expected_stages
+
+
+def corrected_stage_events(spark, raw_dir):
+    return write(spark, raw_dir, "corrected", "corrected_stage_events")
+
+
+def corrected_hires(spark, raw_dir):
+    return write(spark, raw_dir, "corrected", "corrected_hires")
+
+
+def corrected_report(spark, raw_dir):
+    """Write both corrected tables and compare the figures they give with the published ones."""
+    wh = warehouse(spark, raw_dir)
+    _fixed, changes = reconcile.reconcile_requisitions(wh.silver_jobs, wh.fact_applications)
+    return corrections.corrected_report(
+        wh.stage_dwell, wh.fact_applications, wh.silver_jobs, changes,
+        corrected_stage_events(spark, raw_dir), corrected_hires(spark, raw_dir), wh.params,
+    )
+
+
+def forecast_backtest(spark, raw_dir):
+    wh = warehouse(spark, raw_dir)
+    return forecasts.forecast_backtest(wh.silver_employees, wh.fact_applications, wh.params)
+
+
+def key_findings(spark, raw_dir):
+    wh, f = warehouse(spark, raw_dir), _forecast(spark, raw_dir)
+    return findings.key_findings(
+        wh.fact_stage_events, wh.fact_applications, wh.fact_headcount, wh.silver_employees, f.active_headcount, f.hiring_velocity, wh.params
+    )

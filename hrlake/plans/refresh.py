@@ -3,7 +3,7 @@
 Every run writes a complete new set of tables under ``<out_root>/runs/<run_id>``,
 which replaces the previous set as the current one; nothing is deleted, and the
 run log (appended at ``<out_root>/run_log``) names each run's folder.  The
-calendar is shared by all runs and written only when absent.  Silver is built from the written bronze tables
+calendar is shared by all runs and filled only while it has no rows.  Silver is built from the written bronze tables
 and gold from the written silver tables, so every layer on disk is consistent
 with the one below it, and each layer's plan starts from a short lineage.  Row
 counts are observed while the tables are written, not by extra scans.  The
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from hrlake.config import DEFAULT, Params
 from hrlake.plans.warehouse import DIMENSIONS, FACTS, SILVER_SOURCES, Warehouse
 from hrlake.sources.raw import RAW_TABLES, normalize_nulls, path_exists, raw_path, read_text_table
-from hrlake.sources.sinks import append_rows
+from hrlake.sources.sinks import append_rows, new_version
 
 RUN_LOG_SCHEMA = (
     "run_id string, started_at timestamp, ended_at timestamp, duration_seconds bigint, status string, "
@@ -41,10 +41,10 @@ def _write_counted(df: DataFrame, path: str, mode: str = "errorifexists") -> int
     return int(obs.get["rows"])
 
 
-def _write_all(tables: dict[str, tuple[DataFrame, str]], parallel: int = 9) -> dict[str, int]:
+def _write_all(tables: dict[str, tuple[DataFrame, str]], parallel: int = 9, modes: dict[str, str] | None = None) -> dict[str, int]:
     """Write several independent tables as concurrent jobs; rows written per table."""
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
-        futures = {name: pool.submit(_write_counted, df, path) for name, (df, path) in tables.items()}
+        futures = {name: pool.submit(_write_counted, df, path, (modes or {}).get(name, "errorifexists")) for name, (df, path) in tables.items()}
         return {name: f.result() for name, f in futures.items()}
 
 
@@ -58,6 +58,8 @@ def bronze_load(
 ) -> DataFrame:
     """Load the nine raw exports into bronze tables; one (table_name, row_count, column_count) row each.
 
+    Each load writes a new version of every table, which readers take from then on.
+
     ``on_missing`` is 'skip' (a missing export is left out) or 'fail'.
     """
     if on_missing not in ("skip", "fail"):
@@ -69,7 +71,7 @@ def bronze_load(
                 raise FileNotFoundError(f"raw export {name} not found in {raw_dir}")
             continue
         df = normalize_nulls(read_text_table(spark, raw_path(raw_dir, name, fmt), fmt))
-        tables[name] = (df, os.path.join(out_root, "bronze", name))
+        tables[name] = (df, new_version(out_root, "bronze", name))
     counts = _write_all(tables) if tables else {}
     rows = [(name, counts[name], len(df.columns)) for name, (df, _path) in tables.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
@@ -81,20 +83,22 @@ def build_layers(
     """Write silver, then dimensions, then facts under run_root; return rows written per table.
 
     The calendar goes to ``calendar_path`` (default: inside run_root) and is
-    written only when that folder does not exist yet.
+    written only while it has no rows there.
     """
-    wh = Warehouse(spark, raw_dir, params, bronze_root=os.path.join(run_root, "bronze"))
+    wh = Warehouse(spark, raw_dir, params, bronze_root=run_root)
     calendar_path = calendar_path or os.path.join(run_root, "gold", "dim_date")
     written: dict[str, int] = {}
     for layer, names in (("silver", list(SILVER_SOURCES)), ("gold", DIMENSIONS), ("gold", FACTS)):
         tables = {}
         paths = {n: calendar_path if n == "dim_date" else os.path.join(run_root, layer, n) for n in names}
         for name in names:
-            if name == "dim_date" and path_exists(spark, calendar_path):
-                written[name] = spark.read.parquet(calendar_path).count()
+            if name == "dim_date" and path_exists(spark, calendar_path) and (
+                days := spark.read.schema(wh.dim_date.schema).parquet(calendar_path).count()
+            ):
+                written[name] = days
             else:
                 tables[name] = (wh.table(name), paths[name])
-        written.update(_write_all(tables))
+        written.update(_write_all(tables, modes={"dim_date": "append"}))
         for name in names:
             wh.use_stored(name, paths[name])
     return written

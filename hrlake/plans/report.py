@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from hrlake.config import Params
 from hrlake.operators import forecast as fc
 from hrlake.plans.warehouse import Warehouse
-from hrlake.sources.sinks import export_report
+from hrlake.sources.sinks import export_report, replace_table
 
 
 class Forecast:
@@ -69,21 +69,27 @@ class Forecast:
 def forecast_report(wh: Warehouse, out_dir: str, params: Params | None = None, fmt: str = "parquet") -> DataFrame:
     """Publish the scenario matrix, department forecast and assumptions; return the target gap.
 
-    The small history aggregates feed all three tables, so they are computed
-    once and cached for the run; the returned summary is read from them too.
+    The history tables feed all three, so they are written once, beside the
+    published ones; the returned summary is read from them too.
     """
     f = Forecast(wh, params)
-    headcount = f.active_headcount.cache()
-    velocity = f.hiring_velocity.cache()
-    p = f.params
-    projection = fc.project_headcount(headcount, velocity, p).cache()
+    p, root = f.params, out_dir
+    history = {
+        name: replace_table(getattr(f, name), root, "forecast", name)
+        for name in ("active_headcount", "monthly_hires", "monthly_attrition", "open_requisitions", "forward_plan", "hiring_lead_time")
+    }
+    headcount = history["active_headcount"]
+    velocity = replace_table(
+        fc.hiring_velocity(history["monthly_hires"], history["monthly_attrition"], p), root, "forecast", "hiring_velocity"
+    )
+    projected = fc.project_headcount(headcount, velocity, p)
     export_report(
         {
-            "scenario_matrix": fc.scenario_matrix(projection, p),
-            "department_forecast": fc.department_forecast(headcount, velocity, f.open_requisitions, p),
+            "scenario_matrix": fc.scenario_matrix(projected, p),
+            "department_forecast": fc.department_forecast(headcount, velocity, history["open_requisitions"], p),
             "forecast_assumptions": fc.forecast_assumptions(headcount, velocity, p),
         },
         out_dir,
         fmt,
     )
-    return fc.target_gap(projection, headcount, velocity, p)
+    return fc.target_gap(projected, headcount, velocity, p)

@@ -15,8 +15,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from hrlake.config import DEFAULT, Params
-from hrlake.operators import gold, silver
-from hrlake.sources.raw import read_raw
+from hrlake.operators import corrections, gold, reconcile, silver
+from hrlake.sources.raw import normalize_nulls, read_raw
+from hrlake.sources.sinks import read_table
 
 SILVER_SOURCES = {
     "silver_jobs": "ats_jobs",
@@ -36,8 +37,10 @@ FACTS = ["fact_applications", "fact_stage_events", "fact_offers", "fact_headcoun
 class Warehouse:
     def __init__(
         self, spark: SparkSession, raw_dir: str, params: Params = DEFAULT, fmt: str = "parquet",
-        bronze_root: str | None = None,
+        bronze_root: str | None = None, exports: dict[str, DataFrame] | None = None,
     ):
+        """``exports`` gives raw tables as DataFrames, read in place of the files of the same name."""
+        self.exports = exports or {}
         self.spark = spark
         self.raw_dir = raw_dir
         self.params = params
@@ -75,8 +78,10 @@ class Warehouse:
         self.__dict__.pop(name, None)
 
     def bronze(self, name: str) -> DataFrame:
+        if name in self.exports:
+            return normalize_nulls(self.exports[name])
         if self.bronze_root:
-            return self.spark.read.parquet(os.path.join(self.bronze_root, name))
+            return read_table(self.spark, self.bronze_root, "bronze", name)
         return read_raw(self.spark, self.raw_dir, name, self.fmt)
 
     # Silver -----------------------------------------------------------------
@@ -134,6 +139,27 @@ class Warehouse:
             "silver_headcount_plan", lambda: silver.silver_headcount_plan(self.bronze("fin_headcount_plan"))
         )
 
+    # Corrections --------------------------------------------------------------
+    @cached_property
+    def missing_expected_stages(self) -> DataFrame:
+        return corrections.missing_expected_stages(self.silver_stage_events, self.silver_applications, self.silver_jobs)
+
+    @cached_property
+    def corrected_stage_events(self) -> DataFrame:
+        resolved = reconcile.resolve_ambiguous_dates(self.bronze("ats_stage_events"), self.silver_applications)
+        return corrections.corrected_stage_events(
+            self.silver_stage_events, resolved, self.missing_expected_stages, self.silver_applications
+        )
+
+    @cached_property
+    def corrected_hires(self) -> DataFrame:
+        links = reconcile.link_employees(
+            self.silver_employees, self.candidate_contacts, self.silver_applications, self.silver_offers
+        )
+        return corrections.corrected_hires(
+            self.silver_applications, self.dim_job, self.silver_employees, links, self.silver_reviews
+        )
+
     # Gold -------------------------------------------------------------------
     @cached_property
     def dim_date(self) -> DataFrame:

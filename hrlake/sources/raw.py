@@ -67,6 +67,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
+def input_state(spark: SparkSession, path: str) -> str:
+    """Tells one state of a single file from another; the same for a folder whatever arrives in it."""
+    fs, hpath = _fs_path(spark, path)
+    status = fs.getFileStatus(hpath)
+    return f"{status.getModificationTime()}-{status.getLen()}" if status.isFile() else "folder"
+
+
 def raw_path(raw_dir: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(raw_dir, f"{name}.{fmt}")
 

@@ -24,9 +24,11 @@ from hrlake.functions import lookups as L
 from hrlake.functions.parse import norm
 from hrlake.operators.silver import stage_event_exprs
 from hrlake.sources.raw import RAW_TABLES, is_file, normalize_nulls
+from hrlake.sources.sinks import read_table, replace_table
 
 EVENT_SCHEMA = StructType([StructField(c, StringType()) for c in RAW_TABLES["ats_stage_events"]])
-
+#: Where the funnel's snapshots are kept under its folder.
+SNAPSHOTS = ("live", "stage_funnel")
 
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -121,9 +123,8 @@ def run_funnel_stream(
 
     State holds each (stage, application, kind) once, so repeats and late rows
     never count twice.  Each micro-batch writes the full eleven-row table from
-    the running counts as a new snapshot, ``batch_id=<n>`` under ``table_path``
-    (skipped if a replayed batch already wrote it); ``read_funnel`` returns the
-    latest snapshot.  Nothing is overwritten or deleted.
+    the running counts as the next version under ``table_path``, a batch
+    replayed after a stop included; ``read_funnel`` returns the latest complete one.
     """
     use_disk_state(spark)
     events = clean_event_stream(read_event_stream(spark, source, fmt, max_files), params)
@@ -135,8 +136,7 @@ def run_funnel_stream(
     )
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        snapshot = os.path.join(table_path, f"batch_id={_batch_id}")
-        funnel_table(batch.sparkSession, batch).coalesce(1).write.mode("ignore").parquet(snapshot)
+        replace_table(funnel_table(batch.sparkSession, batch).coalesce(1), table_path, *SNAPSHOTS)
 
     query = (
         counts.writeStream.outputMode("complete")
@@ -150,6 +150,4 @@ def run_funnel_stream(
 
 def read_funnel(spark: SparkSession, table_path: str) -> DataFrame:
     """The latest funnel snapshot written by ``run_funnel_stream``."""
-    snapshots = spark.read.parquet(table_path)
-    latest = snapshots.agg(F.max("batch_id").alias("batch_id"))
-    return snapshots.join(latest, "batch_id").drop("batch_id").orderBy("stage_rank")
+    return read_table(spark, table_path, *SNAPSHOTS).orderBy("stage_rank")

@@ -10,6 +10,7 @@ from hrlake.operators import approx
 from hrlake.plans import jobs
 from hrlake.plans.refresh import full_refresh, run_folder
 from hrlake.plans.warehouse import Warehouse
+from hrlake.sources.sinks import complete_versions, read_table, tables_root
 
 PLAN_CHECKED = ["fact_applications", "fact_stage_events", "funnel_by_department", "stage_velocity",
                 "duplicate_candidate_pairs", "link_employees", "headcount_at_quarter_end", "department_forecast"]
@@ -21,7 +22,9 @@ def plan_text(df):
 
 @pytest.mark.parametrize("name", PLAN_CHECKED)
 def test_no_python_udfs_or_cartesian_products(spark, data_dir, name):
-    text = plan_text(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
+    raw_dir = os.path.join(data_dir, "sf0.001")
+    table = Warehouse(spark, raw_dir).table(name) if name.startswith("fact_") else getattr(jobs, name)(spark, raw_dir)
+    text = plan_text(table)
     for bad in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text, bad
 
@@ -140,7 +143,44 @@ def test_forecast_report_publishes_its_three_tables(spark, data_dir):
     summary = forecast_report(Warehouse(spark, raw_dir), out)
     assert sorted(map(tuple, summary.collect())) == sorted(map(tuple, jobs.target_gap(spark, raw_dir).collect()))
     for name in ("scenario_matrix", "department_forecast", "forecast_assumptions"):
-        published = spark.read.parquet(os.path.join(out, name))
+        published = read_table(spark, out, "reports", name)
         expected = getattr(jobs, name)(spark, raw_dir)
         assert published.columns == expected.columns
         assert sorted(map(tuple, published.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_table_jobs_replace_their_table_in_one_place(spark, data_dir):
+    raw_dir = os.path.join(data_dir, "sf0.001")
+    root = tables_root(spark, raw_dir)
+    before = len(complete_versions(spark, root, "gold", "fact_offers"))
+    first, second = jobs.fact_offers(spark, raw_dir), jobs.fact_offers(spark, raw_dir)
+    assert len(complete_versions(spark, root, "gold", "fact_offers")) == before + 2
+    stored = sorted(map(tuple, read_table(spark, root, "gold", "fact_offers").collect()), key=str)
+    assert stored == sorted(map(tuple, first.collect()), key=str) == sorted(map(tuple, second.collect()), key=str)
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, root, "gold", "no_such_table")
+
+
+def test_registered_refresh_and_loads_keep_their_place(spark, data_dir):
+    raw_dir = os.path.join(data_dir, "sf0.001")
+    log = os.path.join(tables_root(spark, raw_dir), "run_log")
+    jobs.full_refresh_job(spark, raw_dir)
+    runs = spark.read.parquet(log).count()
+    jobs.full_refresh_job(spark, raw_dir)
+    assert spark.read.parquet(log).count() == runs + 1
+    loads = [sorted(map(tuple, jobs.bronze_load_job(spark, raw_dir).collect())) for _ in range(2)]
+    assert loads[0] == loads[1] and len(loads[0]) == 9
+    streamed = [jobs.stage_events_stream(spark, raw_dir) for _ in range(2)]
+    assert streamed[0].count() == streamed[1].count() == streamed[1].select("event_id").distinct().count()
+
+
+def test_calendar_is_filled_while_it_has_no_rows(spark, data_dir):
+    from hrlake.plans.refresh import bronze_load, build_layers
+
+    raw_dir, out = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="calendar-test-")
+    calendar = os.path.join(out, "calendar")
+    os.mkdir(calendar)
+    for run in ("first", "second"):
+        bronze_load(spark, raw_dir, os.path.join(out, run))
+        assert build_layers(spark, raw_dir, os.path.join(out, run), calendar)["dim_date"] == 1461
+    assert spark.read.parquet(calendar).count() == 1461
