@@ -59,8 +59,7 @@ def _part(c: str, pattern: str, i: int) -> str:
 
 def iso_date_sql(c: str) -> str:
     """Year-month-day text (one- or two-digit month and day, trailing time ignored)."""
-    y, m, d = (_part(c, _ISO, i) for i in (1, 2, 3))
-    return f"CASE WHEN {c} RLIKE '{_ISO}' THEN {_ymd_sql(y, m, d)} END"
+    return f"CASE WHEN {c} RLIKE '{_ISO}' THEN try_cast({c} AS DATE) END"
 
 
 def day_first_sql(c: str) -> str:
@@ -77,7 +76,8 @@ def month_first_sql(c: str) -> str:
 
 def mixed_date_sql(c: str) -> str:
     """First valid reading as ISO, then day/month/year, then month/day/year."""
-    return f"coalesce({iso_date_sql(c)}, {day_first_sql(c)}, {month_first_sql(c)})"
+    slash = f"coalesce({day_first_sql(c)}, {month_first_sql(c)})"
+    return f"CASE WHEN {c} RLIKE '{_ISO}' THEN try_cast({c} AS DATE) ELSE {slash} END"
 
 
 def is_ambiguous_slash_sql(c: str) -> str:
