@@ -13,8 +13,9 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from hrlake.llm import components, dedup, licenses, mixing, pages, perplexity, pii, quality, sharding, simhash, tokens
+from hrlake.llm import dedup, licenses, mixing, pages, perplexity, pii, quality, sharding, simhash, tokens
 from hrlake.llm.queries import vocabulary_path
+from hrlake.operators import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept boolean, size string, hash string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -270,3 +271,13 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs, tmp_path)
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.count() == at.count() and result.where("not same").isEmpty()
     assert os.path.isdir(str(tmp_path / "documents.parquet"))
+
+
+def test_emails_are_found_from_their_signs():
+    # Made-up texts, addresses side by side and words without spaces among them.
+    rng = random.Random(5)
+    for _ in range(20_000):
+        text = "".join(rng.choices("a1.@_- é", [4, 4, 4, 3, 1, 1, 1, 0.3], k=rng.randint(0, 24)))
+        assert list(pii.emails(text)) == [("email", m.start(), m.end()) for m in pii.PATTERNS["email"].finditer(text)]
+    assert list(pii.emails("a" * 1_000_000 + "@b.c")) == [("email", 0, 1_000_004)]
+    assert pii.pattern_spans("1" * 1_000_000) == []
