@@ -1,13 +1,16 @@
-"""Classify documents by their perplexity under a character n-gram model of trusted text.
+"""Classify documents by their perplexity under an n-gram model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of four characters over an alphabet of fixed size. Its counts
-cover all trusted text: each task adds up its own, and they are summed by n-gram. There are at most ``LETTERS`` ** 4
-n-grams however large the corpus is, so the finished table goes to every task and documents are scored where they lie.
+The model is an interpolated modified Kneser-Ney model over the bytes of UTF-8 texts, so it needs no alphabet. Counts
+and chances are tables with one row per n-gram and grow with the corpus. N-grams that only other documents have are
+counted as never seen, so every n-gram that a document can ask for has its row.
+
+Documents stay where they lie. Tables of fixed size with the most used n-grams go to every task, and only what they
+lack is joined to the chances by n-gram; no n-gram is both frequent and joined, so the join has no hot keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,92 +19,144 @@ from pyspark.sql import functions as F
 
 from hrlake.llm.common import cut, small
 
-LETTERS, ORDER = 40, 4
-SIZE = LETTERS**ORDER
-#: Characters handled at a time.
-BLOCK = 1 << 20
+#: Bytes of an n-gram; up to seven fit a long.
+ORDER = 5
+#: Slots of the tables of frequent n-grams, each of 16 bytes. Primes, as n-grams are placed by remainder.
+SLOTS = (524_287, 131_071)
+#: Bytes of text handled at a time.
+BLOCK = 1 << 22
 
 
-def letter_table() -> np.ndarray:
-    """Letter of each ASCII character: 0 starts a text, 1 to 26 are a to z, then capitals, digits, signs and spaces."""
-    table = np.full(128, 35, np.int32)
-    table[ord("a") : ord("z") + 1] = np.arange(1, 27)
-    table[ord("A") : ord("Z") + 1] = 27
-    table[ord("0") : ord("9") + 1] = 28
-    for letter, characters in enumerate((" \t\r", "\n", ".", ",", "'\"-", "!?;:"), start=29):
-        table[[ord(c) for c in characters]] = letter
-    return table
+def ngrams(text: str) -> Iterator[np.ndarray]:
+    """Number of the n-gram that ends at each byte of a text, in blocks; zero bytes stand before the text."""
+    raw = np.frombuffer(bytes(ORDER - 1) + text.encode("utf-8", "replace"), np.uint8)
+    for at in range(0, len(raw) - ORDER + 1, BLOCK):
+        part = raw[at : at + BLOCK + ORDER - 1].astype(np.int64)
+        size = len(part) - ORDER + 1
+        code = part[:size].copy()
+        for k in range(1, ORDER):
+            code <<= 8
+            code |= part[k : k + size]
+        yield code
 
 
-ASCII = letter_table()
+def count_ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Uses of n-grams in texts (text, trusted), and ``n``, those in trusted ones; an n-gram may have several rows."""
+    held, size = {False: [], True: []}, 0
 
+    def counted() -> Iterator[pd.DataFrame]:
+        for trusted, parts in held.items():
+            if parts:
+                ngram, uses = np.unique(np.concatenate(parts), return_counts=True)
+                parts.clear()
+                yield pd.DataFrame({"ngram": ngram, "uses": uses, "n": uses * trusted})
 
-def ngrams(text: str) -> np.ndarray:
-    """Number of the n-gram that ends at each character; other scripts share four letters by code point."""
-    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int32)
-    letters = np.where(points < 128, ASCII[np.minimum(points, 127)], 36 + (points & 3))
-    padded = np.concatenate([np.zeros(ORDER - 1, np.int32), letters])
-    code = padded[: len(letters)].copy()
-    for k in range(1, ORDER):
-        code = code * LETTERS + padded[k : k + len(letters)]
-    return code
+    for batch in batches:
+        for text, trusted in zip(batch["text"], batch["trusted"], strict=True):
+            for part in ngrams(text or ""):
+                held[bool(trusted)].append(part)
+                size += len(part)
+                if size >= BLOCK:
+                    yield from counted()
+                    size = 0
+    yield from counted()
 
 
-def count_ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts of a whole partition's n-grams."""
-    total = np.zeros(SIZE, np.int64)
-    for batch in batches:
-        for text in batch["text"]:
-            if text:
-                np.add.at(total, *np.unique(ngrams(text), return_counts=True))
-    found = np.flatnonzero(total)
-    yield pd.DataFrame({"ngram": found, "n": total[found]})
+def discounts(order: DataFrame) -> list[float]:
+    """What modified Kneser-Ney smoothing takes from n-grams seen once, twice and more often."""
+    n1, n2, n3, n4 = [max(float(n), 1.0) for n in order.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first()]
+    y = n1 / (n1 + 2 * n2)
+    free = (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)
+    return [min(max(d, 0.01), k - 0.01) for k, d in enumerate(free, start=1)]
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Log-probability of every n-gram's last character, from the n-gram counts.
+def kneser_ney(counts: DataFrame) -> DataFrame:
+    """(ngram, uses, chance) from (ngram, uses, n): the chance of each n-gram's last byte after those before it.
 
-    Lower orders count in how many contexts an n-gram occurs. Each order has three discounts, for n-grams seen once,
-    twice and more often, and gives what they free to the order below; the lowest mixes with equal chances.
+    Lower orders count after how many bytes an n-gram was seen. Each order gives what its discounts free to the order
+    below, and the lowest mixes with equal chances. A context never seen leaves all to the order below.
+    """
+    orders = [counts]
+    for length in range(ORDER - 1, 0, -1):
+        ending = F.col("ngram").bitwiseAND(F.lit((1 << 8 * length) - 1))
+        orders.append(orders[-1].groupBy(ending.alias("ngram")).agg(F.sum("uses").alias("uses"), F.count_if(F.col("n") > 0).alias("n")))
+    below = None
+    for length, order in enumerate(reversed(orders), start=1):
+        once, twice, more = discounts(order)
+        taken = F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more)
+        order = order.withColumn("taken", taken).withColumn("context", F.shiftright("ngram", 8))
+        contexts = order.groupBy("context").agg(F.sum("n").alias("total"), F.sum("taken").alias("freed"))
+        order = order.join(contexts, "context").withColumn("ending", F.col("ngram").bitwiseAND(F.lit((1 << 8 * (length - 1)) - 1)))
+        order = order.withColumn("lower", F.lit(1 / 256)) if below is None else order.join(below, "ending")
+        chance = F.when(F.col("total") > 0, (F.col("n") - F.col("taken") + F.col("freed") * F.col("lower")) / F.col("total")).otherwise(F.col("lower"))
+        chances = order.select("ngram", "uses", chance.alias("chance"))
+        below = chances.select(F.col("ngram").alias("ending"), F.col("chance").alias("lower"))
+    return chances
+
+
+def train(docs: DataFrame) -> DataFrame:
+    """Model (ngram, uses, chance) of the trusted rows of ``docs`` (text, trusted), with all n-grams of all its rows."""
+    found = docs.select("text", "trusted").mapInPandas(count_ngrams, "ngram long, uses long, n long")
+    return cut(kneser_ney(cut(found.groupBy("ngram").agg(F.sum("uses").alias("uses"), F.sum("n").alias("n")))))
+
+
+def frequent_tables(model: DataFrame, slots: tuple[int, ...]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each size in ``slots`` a table of n-grams and their log-chances.
+
+    A slot holds the most used of its n-grams; the next table is filled from those that found no place.
+    """
+    tables, left = [], model
+    for size in slots:
+        best = F.max(F.struct("uses", "ngram", "chance")).alias("best")
+        placed = cut(left.groupBy((F.col("ngram") % size).alias("slot")).agg(best).select("slot", "best.ngram", "best.chance"))
+        found = placed.toPandas()
+        keys, scores = np.full(size, -1, np.int64), np.zeros(size)
+        at = found["slot"].to_numpy(np.int64)
+        keys[at], scores[at] = found["ngram"], np.log(found["chance"].to_numpy(np.float64))
+        tables.append((keys, scores))
+        left = left.join(placed.select("ngram"), "ngram", "left_anti")
+    return tables
+
+
+def frequent_scorer(docs: DataFrame, tables: list[tuple[np.ndarray, np.ndarray]]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Function for ``mapInPandas`` that adds up the log-chances in ``tables`` and lists the n-grams they lack."""
+    sent = docs.sparkSession.sparkContext.broadcast(tables)
+
+    def of(text: str | None) -> tuple[int, float, np.ndarray]:
+        size, score, rare = 0, 0.0, [np.zeros(0, np.int64)]
+        for part in ngrams(text or ""):
+            size += len(part)
+            for keys, scores in sent.value:
+                slot = part % len(keys)
+                known = keys[slot] == part
+                score += float(scores[slot[known]].sum())
+                part = part[~known]
+            rare.append(part)
+        return size, score, np.concatenate(rare)
+
+    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = pd.DataFrame([of(t) for t in batch["text"]], columns=["size", "score", "rare"])
+            yield pd.concat([batch[["row"]].reset_index(drop=True), found], axis=1)
+
+    return apply
+
+
+def score(docs: DataFrame, model: DataFrame, slots: tuple[int, ...] = SLOTS) -> DataFrame:
+    """``docs`` (doc_id, lang, text) as (doc_id, lang, perplexity); NULL for texts without characters.
+
+    ``model`` must have all n-grams of ``docs``. ``slots`` changes how many are joined, never the result.
     """
-    orders = [counts.astype(np.float64).reshape((LETTERS,) * ORDER)]
-    while orders[-1].ndim > 1:
-        orders.append((orders[-1] > 0).sum(axis=0).astype(np.float64))
-    chance = np.full(LETTERS, 1.0 / LETTERS)
-    for seen in reversed(orders):
-        n1, n2, n3, n4 = [max(float((seen == k).sum()), 1.0) for k in (1, 2, 3, 4)]
-        y = n1 / (n1 + 2 * n2)
-        discount = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.01, [1, 0.99, 1.99, 2.99])
-        taken = np.minimum(np.where(seen > 0, discount[np.minimum(seen, 3).astype(int)], 0), seen)
-        total = seen.sum(axis=-1, keepdims=True)
-        share = np.where(total > 0, taken.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1.0)
-        chance = (seen - taken) / np.maximum(total, 1) + share * chance
-    return np.log(chance).astype(np.float32).reshape(-1)
-
-
-def train(trusted: DataFrame) -> np.ndarray:
-    """Model of all rows of ``trusted`` (text); without any text every character is equally likely."""
-    found = trusted.select("text").mapInPandas(count_ngrams, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(SIZE, np.int64)
-    counts[found["ngram"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    return kneser_ney(counts)
-
-
-def score(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """``docs`` (doc_id, lang, text) as (doc_id, lang, perplexity); NULL for texts without characters."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-
-    def of(text: str | None) -> float | None:
-        if not text:
-            return None
-        codes = ngrams(text)
-        return float(np.exp(-sum(float(sent.value[codes[k : k + BLOCK]].sum(dtype=np.float64)) for k in range(0, len(codes), BLOCK)) / len(codes)))
-
-    @F.pandas_udf("double")
-    def perplexity(texts: pd.Series) -> pd.Series:
-        return pd.Series([of(t) for t in texts], dtype="float64")
-
-    return docs.select("doc_id", "lang", F.nanvl(perplexity("text"), F.lit(None)).alias("perplexity"))
+    row = F.struct(F.monotonically_increasing_id().alias("number"), "doc_id", "lang").alias("row")
+    rows = docs.select(row, "text")
+    scorer = frequent_scorer(docs, frequent_tables(model, slots))
+    known = cut(rows.mapInPandas(scorer, f"row {rows.schema['row'].dataType.simpleString()}, size long, score double, rare array<long>"))
+    rare = known.select("row.number", F.explode("rare").alias("ngram")).groupBy("number", "ngram").agg(F.count("*").alias("times"))
+    joined = rare.join(model.select("ngram", F.log("chance").alias("each")), "ngram")
+    rest = joined.groupBy("number").agg(F.sum(F.col("times") * F.col("each")).alias("rest"))
+    total = F.col("score") + F.coalesce("rest", F.lit(0.0))
+    scored = known.select("row.*", "size", "score").join(rest, "number", "left")
+    return scored.select("doc_id", "lang", F.when(F.col("size") > 0, F.exp(-total / F.col("size"))).alias("perplexity"))
 
 
 def classify(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.999) -> DataFrame:
@@ -111,9 +166,10 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.999) -
     their perplexities in each language, and of all of them for languages without any. Texts without characters have no
     perplexity and are not kept. Without trusted documents there is no threshold, and all texts are kept.
     """
-    trusted = small(trusted_ids.select("doc_id").distinct(), 1_000_000)
-    scored = cut(score(docs, train(docs.join(trusted, "doc_id", "left_semi"))))
-    known = scored.join(trusted, "doc_id", "left_semi")
+    trusted = small(trusted_ids.select(F.col("doc_id").alias("trusted_id")).where("trusted_id IS NOT NULL").distinct(), 1_000_000)
+    marked = docs.select("doc_id", "text").join(trusted, F.col("doc_id") == F.col("trusted_id"), "left")
+    scored = cut(score(docs, train(marked.select("text", F.col("trusted_id").isNotNull().alias("trusted")))))
+    known = scored.join(trusted, F.col("doc_id") == F.col("trusted_id"), "left_semi")
     at = lambda: F.percentile_approx("perplexity", F.lit(quantile), F.lit(100_000)).alias("threshold")
     overall = known.agg(at()).first()[0]
     limits = small(known.groupBy(F.col("lang").alias("of")).agg(at()))

@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import math
 import os
 import random
 import re
@@ -206,13 +207,54 @@ def test_perplexity_tells_noise_from_text(spark, docs):
     assert all(r["kept"] == (r["perplexity"] is not None) for r in by_id(perplexity.classify(docs, trusted.limit(0))).values())
 
 
-def test_ngram_chances_sum_to_one():
-    import numpy as np
-
-    counts = np.zeros(perplexity.SIZE, np.int64)
-    np.add.at(counts, perplexity.ngrams("the theme of these themes is that they are the same " * 3), 1)
-    chances = np.exp(perplexity.kneser_ney(counts).reshape(-1, perplexity.LETTERS).astype(float))
-    assert np.allclose(chances.sum(axis=1), 1, atol=1e-4)
+def plain_model(trusted):
+    """Interpolated modified Kneser-Ney chance of a byte after others, straight from the definition."""
+    counts = collections.Counter()
+    for text in trusted:
+        data = bytes(perplexity.ORDER - 1) + text.encode()
+        counts.update(data[k : k + perplexity.ORDER] for k in range(len(text.encode())))
+    orders = [counts]
+    while len(orders) < perplexity.ORDER:
+        orders.insert(0, collections.Counter(gram[1:] for gram in orders[0]))
+    free = []
+    for order in orders:
+        n1, n2, n3, n4 = (max(sum(c == k for c in order.values()), 1) for k in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        free.append([0] + [min(max(d, 0.01), k - 0.01) for k, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))])
+
+    def chance(gram):
+        if not gram:
+            return 1 / 256
+        order, cost = orders[len(gram) - 1], free[len(gram) - 1]
+        after = [c for g, c in order.items() if g[:-1] == gram[:-1]]
+        if not after:
+            return chance(gram[1:])
+        return (order[gram] - cost[min(order[gram], 3)] + sum(cost[min(c, 3)] for c in after) * chance(gram[1:])) / sum(after)
+
+    return chance
+
+
+def test_perplexity_matches_the_definition_however_many_ngrams_are_joined(spark):
+    trusted = ["the theme of these themes is that they are the same " * 3, "été, a thesis"]
+    texts = [*trusted, "other themes, née", "the the the", "~", "", None, "the the the"]
+    rows = [(k % 7, "en", t, k < 2) for k, t in enumerate(texts)]  # the last row repeats the first one's id
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string, trusted boolean").repartition(3)
+    chance, expected = plain_model(trusted), []
+    for k, text in enumerate(texts):
+        data = bytes(perplexity.ORDER - 1) + (text or "").encode()
+        logs = [math.log(chance(data[i : i + perplexity.ORDER])) for i in range(len(data) - perplexity.ORDER + 1)]
+        expected.append((k % 7, math.exp(-sum(logs) / len(logs)) if logs else -1))
+    model = perplexity.train(docs)
+    for slots in ((), (7,), perplexity.SLOTS):
+        found = sorted((r["doc_id"], r["perplexity"] or -1) for r in perplexity.score(docs, model, slots).collect())
+        assert [k for k, _ in found] == [k for k, _ in sorted(expected)]
+        assert [p for _, p in found] == pytest.approx([p for _, p in sorted(expected)])
+
+
+def test_long_texts_are_read_in_blocks(monkeypatch):
+    whole = next(perplexity.ngrams("long text, é " * 9))
+    monkeypatch.setattr(perplexity, "BLOCK", 10)
+    assert [n for part in perplexity.ngrams("long text, é " * 9) for n in part] == list(whole)
 
 
 @pytest.fixture(scope="module")
