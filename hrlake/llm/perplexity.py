@@ -4,8 +4,8 @@ The model is an interpolated modified Kneser-Ney model over the bytes of UTF-8 t
 and chances are tables with one row per n-gram and grow with the corpus. N-grams that only other documents have are
 counted as never seen, so every n-gram that a document can ask for has its row.
 
-Documents stay where they lie. Tables of fixed size with the most used n-grams go to every task, and only what they
-lack is joined to the chances by n-gram; no n-gram is both frequent and joined, so the join has no hot keys.
+Documents stay where they lie. A table of fixed size with the most used n-grams goes to every task, and only what it
+lacks is joined to the chances by n-gram, so the join has no hot keys.
 """
 
 from __future__ import annotations
@@ -14,15 +14,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hrlake.llm.common import cut, small
 
 #: Bytes of an n-gram; up to seven fit a long.
 ORDER = 5
-#: Slots of the tables of frequent n-grams, each of 16 bytes. Primes, as n-grams are placed by remainder.
-SLOTS = (524_287, 131_071)
+#: Slots of the table of frequent n-grams, a prime as n-grams are placed by remainder, and n-grams of 16 bytes in each.
+SLOTS, WAYS = 131_071, 4
 #: Bytes of text handled at a time.
 BLOCK = 1 << 22
 
@@ -79,14 +79,14 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     orders = [counts]
     for length in range(ORDER - 1, 0, -1):
         ending = F.col("ngram").bitwiseAND(F.lit((1 << 8 * length) - 1))
-        orders.append(orders[-1].groupBy(ending.alias("ngram")).agg(F.sum("uses").alias("uses"), F.count_if(F.col("n") > 0).alias("n")))
+        orders.append(cut(orders[-1].groupBy(ending.alias("ngram")).agg(F.sum("uses").alias("uses"), F.count_if(F.col("n") > 0).alias("n"))))
     below = None
     for length, order in enumerate(reversed(orders), start=1):
         once, twice, more = discounts(order)
         taken = F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more)
-        order = order.withColumn("taken", taken).withColumn("context", F.shiftright("ngram", 8))
-        contexts = order.groupBy("context").agg(F.sum("n").alias("total"), F.sum("taken").alias("freed"))
-        order = order.join(contexts, "context").withColumn("ending", F.col("ngram").bitwiseAND(F.lit((1 << 8 * (length - 1)) - 1)))
+        context = Window.partitionBy(F.shiftright("ngram", 8))  # at most 256 rows
+        order = order.withColumn("taken", taken).withColumns({"total": F.sum("n").over(context), "freed": F.sum("taken").over(context)})
+        order = order.withColumn("ending", F.col("ngram").bitwiseAND(F.lit((1 << 8 * (length - 1)) - 1)))
         order = order.withColumn("lower", F.lit(1 / 256)) if below is None else order.join(below, "ending")
         chance = F.when(F.col("total") > 0, (F.col("n") - F.col("taken") + F.col("freed") * F.col("lower")) / F.col("total")).otherwise(F.col("lower"))
         chances = order.select("ngram", "uses", chance.alias("chance"))
@@ -100,33 +100,26 @@ def train(docs: DataFrame) -> DataFrame:
     return cut(kneser_ney(cut(found.groupBy("ngram").agg(F.sum("uses").alias("uses"), F.sum("n").alias("n")))))
 
 
-def frequent_tables(model: DataFrame, slots: tuple[int, ...]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each size in ``slots`` a table of n-grams and their log-chances.
+def frequent_table(model: DataFrame, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams and their log-chances by place and slot; a slot holds the ``WAYS`` most used of its n-grams."""
+    slot = F.col("ngram") % slots
+    place = F.row_number().over(Window.partitionBy(slot).orderBy(F.desc("uses"), "ngram"))
+    found = model.select("ngram", "chance", slot.cast("int").alias("slot"), place.alias("place")).where(F.col("place") <= WAYS).toPandas()
+    keys, scores = np.full((WAYS, slots), -1, np.int64), np.zeros((WAYS, slots))
+    at = found["place"].to_numpy(np.int64) - 1, found["slot"].to_numpy(np.int64)
+    keys[at], scores[at] = found["ngram"], np.log(found["chance"].to_numpy(np.float64))
+    return keys, scores
 
-    A slot holds the most used of its n-grams; the next table is filled from those that found no place.
-    """
-    tables, left = [], model
-    for size in slots:
-        best = F.max(F.struct("uses", "ngram", "chance")).alias("best")
-        placed = cut(left.groupBy((F.col("ngram") % size).alias("slot")).agg(best).select("slot", "best.ngram", "best.chance"))
-        found = placed.toPandas()
-        keys, scores = np.full(size, -1, np.int64), np.zeros(size)
-        at = found["slot"].to_numpy(np.int64)
-        keys[at], scores[at] = found["ngram"], np.log(found["chance"].to_numpy(np.float64))
-        tables.append((keys, scores))
-        left = left.join(placed.select("ngram"), "ngram", "left_anti")
-    return tables
-
-
-def frequent_scorer(docs: DataFrame, tables: list[tuple[np.ndarray, np.ndarray]]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Function for ``mapInPandas`` that adds up the log-chances in ``tables`` and lists the n-grams they lack."""
-    sent = docs.sparkSession.sparkContext.broadcast(tables)
+
+def frequent_scorer(docs: DataFrame, table: tuple[np.ndarray, np.ndarray]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Function for ``mapInPandas`` that adds up the log-chances in ``table`` and lists the n-grams it lacks."""
+    sent = docs.sparkSession.sparkContext.broadcast(table)
 
     def of(text: str | None) -> tuple[int, float, np.ndarray]:
         size, score, rare = 0, 0.0, [np.zeros(0, np.int64)]
         for part in ngrams(text or ""):
             size += len(part)
-            for keys, scores in sent.value:
+            for keys, scores in zip(*sent.value, strict=True):
                 slot = part % len(keys)
                 known = keys[slot] == part
                 score += float(scores[slot[known]].sum())
@@ -142,14 +135,14 @@ def frequent_scorer(docs: DataFrame, tables: list[tuple[np.ndarray, np.ndarray]]
     return apply
 
 
-def score(docs: DataFrame, model: DataFrame, slots: tuple[int, ...] = SLOTS) -> DataFrame:
+def score(docs: DataFrame, model: DataFrame, slots: int = SLOTS) -> DataFrame:
     """``docs`` (doc_id, lang, text) as (doc_id, lang, perplexity); NULL for texts without characters.
 
     ``model`` must have all n-grams of ``docs``. ``slots`` changes how many are joined, never the result.
     """
     row = F.struct(F.monotonically_increasing_id().alias("number"), "doc_id", "lang").alias("row")
     rows = docs.select(row, "text")
-    scorer = frequent_scorer(docs, frequent_tables(model, slots))
+    scorer = frequent_scorer(docs, frequent_table(model, slots))
     known = cut(rows.mapInPandas(scorer, f"row {rows.schema['row'].dataType.simpleString()}, size long, score double, rare array<long>"))
     rare = known.select("row.number", F.explode("rare").alias("ngram")).groupBy("number", "ngram").agg(F.count("*").alias("times"))
     joined = rare.join(model.select("ngram", F.log("chance").alias("each")), "ngram")

@@ -245,7 +245,7 @@ def test_perplexity_matches_the_definition_however_many_ngrams_are_joined(spark)
         logs = [math.log(chance(data[i : i + perplexity.ORDER])) for i in range(len(data) - perplexity.ORDER + 1)]
         expected.append((k % 7, math.exp(-sum(logs) / len(logs)) if logs else -1))
     model = perplexity.train(docs)
-    for slots in ((), (7,), perplexity.SLOTS):
+    for slots in (1, 7, perplexity.SLOTS):
         found = sorted((r["doc_id"], r["perplexity"] or -1) for r in perplexity.score(docs, model, slots).collect())
         assert [k for k, _ in found] == [k for k, _ in sorted(expected)]
         assert [p for _, p in found] == pytest.approx([p for _, p in sorted(expected)])
