@@ -21,8 +21,9 @@ from hrlake.llm.common import cut, small
 
 #: Bytes of an n-gram; up to seven fit a long.
 ORDER = 5
-#: Slots of the table of frequent n-grams, a prime as n-grams are placed by remainder, and n-grams of 16 bytes in each.
-SLOTS, WAYS = 131_071, 4
+#: Slots of the table of frequent n-grams, and n-grams of 16 bytes in each. N-grams are placed by remainder, which spreads
+#: them evenly only over a prime that is not next to a power of two.
+SLOTS, WAYS = 60_013, 4
 #: Bytes of text handled at a time.
 BLOCK = 1 << 22
 
