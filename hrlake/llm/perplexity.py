@@ -137,11 +137,12 @@ def frequent_scorer(docs: DataFrame, table: tuple[np.ndarray, np.ndarray]) -> Ca
 
 
 def score(docs: DataFrame, model: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """``docs`` (doc_id, lang, text) as (doc_id, lang, perplexity); NULL for texts without characters.
+    """``docs`` with the perplexity of ``text`` in its place; NULL for texts without characters.
 
     ``model`` must have all n-grams of ``docs``. ``slots`` changes how many are joined, never the result.
     """
-    row = F.struct(F.monotonically_increasing_id().alias("number"), "doc_id", "lang").alias("row")
+    others = [c for c in docs.columns if c != "text"]
+    row = F.struct(F.monotonically_increasing_id().alias("number"), *others).alias("row")
     rows = docs.select(row, "text")
     scorer = frequent_scorer(docs, frequent_table(model, slots))
     known = cut(rows.mapInPandas(scorer, f"row {rows.schema['row'].dataType.simpleString()}, size long, score double, rare array<long>"))
@@ -150,23 +151,28 @@ def score(docs: DataFrame, model: DataFrame, slots: int = SLOTS) -> DataFrame:
     rest = joined.groupBy("number").agg(F.sum(F.col("times") * F.col("each")).alias("rest"))
     total = F.col("score") + F.coalesce("rest", F.lit(0.0))
     scored = known.select("row.*", "size", "score").join(rest, "number", "left")
-    return scored.select("doc_id", "lang", F.when(F.col("size") > 0, F.exp(-total / F.col("size"))).alias("perplexity"))
+    return scored.select(*others, F.when(F.col("size") > 0, F.exp(-total / F.col("size"))).alias("perplexity"))
 
 
-def classify(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.999) -> DataFrame:
+def classify(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.99) -> DataFrame:
     """Per row of ``docs`` (doc_id, lang, text): perplexity, its language's threshold and whether it is kept.
 
-    ``trusted_ids`` (doc_id) names the documents that the model learns from; the threshold is the given quantile of
-    their perplexities in each language, and of all of them for languages without any. Texts without characters have no
-    perplexity and are not kept. Without trusted documents there is no threshold, and all texts are kept.
+    ``trusted_ids`` (doc_id) names the trusted documents. The model learns from one half of them, and the threshold is the
+    given quantile of the other half's perplexities in each language, as texts that a model learned from score too low for
+    that. A hash of the text tells the halves apart, so copies of a text are in one. Languages without documents in both
+    halves take the threshold of all of them. Texts without characters have no perplexity and are not kept. Without
+    trusted documents there is no threshold, and all texts are kept.
     """
     trusted = small(trusted_ids.select(F.col("doc_id").alias("trusted_id")).where("trusted_id IS NOT NULL").distinct(), 1_000_000)
-    marked = docs.select("doc_id", "text").join(trusted, F.col("doc_id") == F.col("trusted_id"), "left")
-    scored = cut(score(docs, train(marked.select("text", F.col("trusted_id").isNotNull().alias("trusted")))))
-    known = scored.join(trusted, F.col("doc_id") == F.col("trusted_id"), "left_semi")
-    at = lambda: F.percentile_approx("perplexity", F.lit(quantile), F.lit(100_000)).alias("threshold")
+    docs = docs.select("doc_id", "lang", "text", (F.xxhash64("text") % 2 == 0).alias("aside"))
+    marked = docs.join(trusted, F.col("doc_id") == F.col("trusted_id"), "left")
+    learned = F.col("trusted_id").isNotNull() & ~F.col("aside")
+    scored = cut(score(docs, train(marked.select("text", learned.alias("trusted")))))
+    known = scored.join(trusted, F.col("doc_id") == F.col("trusted_id"), "left_semi").where("perplexity IS NOT NULL")
+    unseen = F.percentile_approx(F.when(F.col("aside"), F.col("perplexity")), F.lit(quantile), F.lit(100_000))
+    at = lambda: F.when(F.count_if(~F.col("aside")) > 0, unseen).alias("threshold")
     overall = known.agg(at()).first()[0]
     limits = small(known.groupBy(F.col("lang").alias("of")).agg(at()))
-    joined = scored.join(limits, F.col("lang").eqNullSafe(F.col("of")), "left").drop("of")
+    joined = scored.join(limits, F.col("lang").eqNullSafe(F.col("of")), "left").drop("of", "aside")
     joined = joined.withColumn("threshold", F.coalesce("threshold", F.lit(overall).cast("double")))
     return joined.withColumn("kept", F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)))

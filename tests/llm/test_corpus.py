@@ -207,6 +207,20 @@ def test_perplexity_tells_noise_from_text(spark, docs):
     assert all(r["kept"] == (r["perplexity"] is not None) for r in by_id(perplexity.classify(docs, trusted.limit(0))).values())
 
 
+def made_up_language(letters, n, seed):
+    """Texts of invented words over the given letters."""
+    rng = random.Random(seed)
+    known = ["".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(2000)]
+    return [" ".join(rng.choices(known, k=60)) for _ in range(n)]
+
+
+def test_texts_like_the_trusted_ones_are_kept(spark):
+    rows = [(k, "en", t) for k, t in enumerate(made_up_language("abcdefghijklm", 160, seed=1))]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    found = by_id(perplexity.classify(docs, docs.where("doc_id < 60").select("doc_id")))
+    assert sum(found[k]["kept"] for k in range(60, 160)) >= 85
+
+
 def plain_model(trusted):
     """Interpolated modified Kneser-Ney chance of a byte after others, straight from the definition."""
     counts = collections.Counter()
