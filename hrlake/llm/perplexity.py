@@ -160,8 +160,7 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.99) ->
     ``trusted_ids`` (doc_id) names the trusted documents. The model learns from one half of them, and the threshold is the
     given quantile of the other half's perplexities in each language, as texts that a model learned from score too low for
     that. A hash of the text tells the halves apart, so copies of a text are in one. Languages without documents in both
-    halves take the threshold of all of them. Texts without characters have no perplexity and are not kept. Without
-    trusted documents there is no threshold, and all texts are kept.
+    halves have no threshold, and all their texts are kept, except those without characters, which have no perplexity.
     """
     trusted = small(trusted_ids.select(F.col("doc_id").alias("trusted_id")).where("trusted_id IS NOT NULL").distinct(), 1_000_000)
     docs = docs.select("doc_id", "lang", "text", (F.xxhash64("text") % 2 == 0).alias("aside"))
@@ -170,9 +169,7 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.99) ->
     scored = cut(score(docs, train(marked.select("text", learned.alias("trusted")))))
     known = scored.join(trusted, F.col("doc_id") == F.col("trusted_id"), "left_semi").where("perplexity IS NOT NULL")
     unseen = F.percentile_approx(F.when(F.col("aside"), F.col("perplexity")), F.lit(quantile), F.lit(100_000))
-    at = lambda: F.when(F.count_if(~F.col("aside")) > 0, unseen).alias("threshold")
-    overall = known.agg(at()).first()[0]
-    limits = small(known.groupBy(F.col("lang").alias("of")).agg(at()))
+    threshold = F.when(F.count_if(~F.col("aside")) > 0, unseen).alias("threshold")
+    limits = small(known.groupBy(F.col("lang").alias("of")).agg(threshold))
     joined = scored.join(limits, F.col("lang").eqNullSafe(F.col("of")), "left").drop("of", "aside")
-    joined = joined.withColumn("threshold", F.coalesce("threshold", F.lit(overall).cast("double")))
     return joined.withColumn("kept", F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)))

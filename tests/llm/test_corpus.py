@@ -221,6 +221,15 @@ def test_texts_like_the_trusted_ones_are_kept(spark):
     assert sum(found[k]["kept"] for k in range(60, 160)) >= 85
 
 
+def test_languages_without_trusted_text_are_kept(spark):
+    rows = [(k, "en", t) for k, t in enumerate(made_up_language("abcdefghijklm", 40, seed=1))]
+    rows += [(100 + k, "el", t) for k, t in enumerate(made_up_language("αβγδεζηθικλμν", 20, seed=2))]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    found = by_id(perplexity.classify(docs, docs.where("doc_id < 40").select("doc_id")))
+    assert all(found[k]["kept"] and found[k]["threshold"] is None for k in range(100, 120))
+    assert all(found[k]["threshold"] for k in range(40))
+
+
 def plain_model(trusted):
     """Interpolated modified Kneser-Ney chance of a byte after others, straight from the definition."""
     counts = collections.Counter()
