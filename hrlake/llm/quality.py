@@ -85,9 +85,9 @@ def many_symbols(text: Column) -> Column:
 
 
 def shouting(text: Column) -> Column:
-    """More capitals than small letters."""
+    """More than half of the letters are capitals; letters of scripts without case count as well."""
     count = lambda kind: F.length(F.regexp_replace(text, rf"\P{{{kind}}}+", ""))
-    return count("Lu") > count("Ll")
+    return 2 * count("Lu") > count("L")
 
 
 def repeated_text(text: Column) -> Column:

@@ -173,6 +173,16 @@ def test_quality_counts_match_plain_python(docs, rows):
     assert sorted(r["doc_id"] for r in quality.keep_good(docs).collect()) == sorted(k for k, r in found.items() if r["kept"])
 
 
+def test_scripts_without_case_may_hold_an_acronym(spark):
+    # Sentences made up for the test.
+    korean = "어제 NASA 연구원들은 새로운 망원경으로 먼 은하의 사진을 찍어 모두에게 보여 주었다"
+    arabic = "نشرت وكالة NASA أمس صورا جديدة لمجرة بعيدة التقطها التلسكوب الكبير في الليل"
+    loud = "EVERY WORD OF THIS TEXT IS WRITTEN IN CAPITALS SO IT Shouts"
+    docs = spark.createDataFrame(list(enumerate([korean, arabic, loud])), "doc_id long, text string")
+    assert {k: r["kept"] for k, r in by_id(quality.quality_report(docs)).items()} == {0: True, 1: True, 2: False}
+    assert sorted(r["doc_id"] for r in quality.keep_good(docs).collect()) == [0, 1]
+
+
 def test_license_phrases_across_lines_and_notices(docs, spark):
     found = by_id(licenses.license_report(docs))
     both = next(r for r in found.values() if r["n_base"] == 3)
