@@ -80,6 +80,8 @@ def blocks(page: str) -> Iterator[Block]:
             depth = next((k for k in range(len(open_) - 1, -1, -1) if open_[k][0] == name), None)
             if depth is not None:
                 del open_[depth:]
+        elif name == "svg" and tag[3].endswith("/>"):
+            continue  # the only one of these elements that can end in its own tag
         elif name in RAW:
             end = re.compile(rf"</{re.escape(name)}[^>]*(?:>|\Z)", re.I).search(page, at)
             at = end.end() if end else len(page)

@@ -328,6 +328,13 @@ def test_main_text_of_held_out_and_broken_pages(spark):
     assert found == {1: "A title\nOne & two.\nThree bold words.", 2: "", 3: "", 4: "", 5: ""}
 
 
+def test_text_after_an_icon_is_read():
+    read = lambda page: [b.text for b in pages.blocks(page)]
+    for icon in ('<svg class="icon" width="9"/>', "<svg/>", "<SVG />"):
+        assert read(f"<p>Menu</p>{icon}<article><p>One.</p><svg><text>no</text></svg><p>Two.</p></article>") == ["Menu", "One.", "Two."]
+        assert read(f"{icon}<p>One.</p>") == ["One."]
+
+
 def test_empty_tables(spark, docs, tagger):
     none, path = docs.limit(0), vocabulary_path()
     results = [dedup.copy_report(none), dedup.drop_copies(none), simhash.near_copy_report(none), simhash.drop_near_copies(none), mixing.mix_report(none), mixing.mix_documents(none), sharding.assign_shards(none, [1.0] * 3)]
