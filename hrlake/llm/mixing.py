@@ -17,9 +17,9 @@ from hrlake.llm.common import cut, free_name, small, words
 HASH_BITS, LEVEL_BITS = 60, 12
 
 
-def mix_hash(key: Column) -> Column:
-    """Position of a document on the hash line, from 0 to 2**60 - 1."""
-    return F.shiftrightunsigned(F.xxhash64(key, F.lit("mix")), 64 - HASH_BITS)
+def mix_hash(doc_id: Column, text: Column) -> Column:
+    """Position of a document on the hash line, from 0 to 2**60 - 1; texts that share an id or have none differ in it."""
+    return F.shiftrightunsigned(F.xxhash64(doc_id, text, F.lit("mix")), 64 - HASH_BITS)
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float, most_copies: int) -> DataFrame:
@@ -50,7 +50,7 @@ def thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
     """Copies and hash threshold of each source, from documents (source, size, hash) and ``source_targets``.
 
     Divides the boundary bucket until it holds one hash; that last document is taken if this brings the source
-    nearer to its target. Rows with one hash (repeated ids) are taken alike.
+    nearer to its target. Rows with one hash (the same id and text) are taken alike.
     """
     copies = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     open_ = targets.withColumn("copies", copies).select(
@@ -83,7 +83,7 @@ def thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
 
 def mixture(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most_copies: int = 2) -> tuple[DataFrame, DataFrame]:
     """(documents with their size and hash, thresholds of the sources) for ``docs`` (doc_id, text, source)."""
-    sized = cut(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"), mix_hash(F.col("doc_id")).alias("hash")))
+    sized = cut(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"), mix_hash(F.col("doc_id"), F.col("text")).alias("hash")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     return sized, thresholds(sized, source_targets(sources, weights, share, most_copies))
 
@@ -113,7 +113,7 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     _, sources = mixture(docs, **options)
     of, n = free_name(docs, "mix_source"), free_name(docs, "mix_copies")
     clear = sources.select(F.col("source").alias(of), F.struct("copies", "threshold").alias(n))
-    taken = F.col(f"{n}.copies") + (mix_hash(F.col("doc_id")) < F.col(f"{n}.threshold")).cast("long")
+    taken = F.col(f"{n}.copies") + (mix_hash(F.col("doc_id"), F.col("text")) < F.col(f"{n}.threshold")).cast("long")
     joined = docs.join(small(clear), docs["source"].eqNullSafe(F.col(of)))
     times = F.array_repeat(F.lit(1), taken.cast("int"))
     return joined.withColumn(n, F.explode(times)).select(*[docs[c] for c in docs.columns])

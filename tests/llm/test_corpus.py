@@ -137,6 +137,14 @@ def test_mix_comes_near_its_targets(docs, rows):
     assert all(mixed[k] * r["size"] == r["taken"] for k, r in found.items())
 
 
+def test_texts_without_an_id_of_their_own_are_mixed_one_by_one(spark):
+    rows = [(None if k % 3 else 7, f"text {k} " + "word " * 8, f"s{k % 2}") for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sources = mixing.mix_report(docs, share=1.2).groupBy("source_size", "target").agg(F.sum("taken").alias("taken"), F.count("*").alias("n")).collect()
+    assert [r["n"] for r in sources] == [150, 150] and all(abs(r["taken"] - r["target"]) <= 5 for r in sources)
+    assert mixing.mix_documents(docs, share=1.2).count() * 10 == sum(r["taken"] for r in sources)
+
+
 def test_targets_reshare_what_is_above_the_most(spark):
     sources = spark.createDataFrame([("a", 10), ("b", 100), ("c", 100), (None, 0)], "source string, source_size long")
     found = {r["source"]: r["target"] for r in mixing.source_targets(sources, (5, 2, 1), 1.5, 2).collect()}
