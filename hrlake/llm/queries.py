@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hrlake.llm import dedup, licenses, mixing, pages, perplexity, pii, quality, sharding, simhash, tokens
+from hrlake.llm import dedup, licenses, middle, mixing, pages, perplexity, pii, quality, sharding, simhash, tokens, vectors
 
 #: Shards of the training corpus.
 SHARDS = 40
@@ -71,3 +71,13 @@ def token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Main text of every web page."""
     return pages.extract_text(spark.read.parquet(f"{sf_dir}/pages.parquet"), pages.train(list(pages.labelled_pages())))
+
+
+def fill_in_middle(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-middle training, as digests."""
+    return middle.middle_report(documents(spark, sf_dir))
+
+
+def near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and group of near copies of every embedding."""
+    return vectors.near_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), least_cosine=0.95)
