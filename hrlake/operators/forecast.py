@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hrlake.config import DEFAULT, Params
 from hrlake.functions import lookups as L
 from hrlake.functions.parse import norm
-from hrlake.operators.silver import canonical_hr_department
+from hrlake.operators.silver import canonical_ats_department, canonical_hr_department
 from hrlake.operators.metrics import truncated_mean, valid_hire
 from hrlake.operators.reconcile import headcount_at
 
@@ -93,7 +93,8 @@ def hiring_velocity(hires: DataFrame, exits: DataFrame, params: Params = DEFAULT
     """Monthly hire, exit and net rates: a company row and one row per canonical department.
 
     The company rate averages over the months that have rows; a department's
-    rate divides its total by the whole lookback.
+    rate divides its total by the whole lookback.  Staff without a department
+    form a row of their own, with a NULL department.
     """
     company_hires = hires.groupBy("month").agg(F.sum("hires").alias("n")).agg(
         F.coalesce(F.avg("n"), F.lit(0.0)).alias("avg_monthly_hires")
@@ -109,21 +110,15 @@ def hiring_velocity(hires: DataFrame, exits: DataFrame, params: Params = DEFAULT
             F.col("avg_monthly_hires").cast("double"), F.col("avg_monthly_attrition").cast("double"),
         )
     )
-    dept_hires = hires.where(F.col("department").isNotNull()).groupBy("department").agg(
-        F.sum("hires").alias("_h")
-    )
-    dept_exits = (
-        exits.select(hr_to_canonical("department").alias("department"), "terminations")
-        .where(F.col("department").isNotNull())
-        .groupBy("department")
-        .agg(F.sum("terminations").alias("_a"))
+    # Hires carry the requisition's department, exits the HR department's name.
+    none = F.lit(0).cast("bigint")
+    moves = hires.select(canonical_ats_department("department").alias("department"), F.col("hires").alias("_h"), none.alias("_a")).unionByName(
+        exits.select(hr_to_canonical("department").alias("department"), none.alias("_h"), F.col("terminations").alias("_a"))
     )
     n = float(params.lookback_months)
-    depts = dept_hires.join(dept_exits, "department", "full").select(
-        "department", F.lit(False).alias("is_company"),
-        (F.coalesce(F.col("_h"), F.lit(0)) / n).alias("avg_monthly_hires"),
-        (F.coalesce(F.col("_a"), F.lit(0)) / n).alias("avg_monthly_attrition"),
-    )
+    depts = moves.groupBy("department").agg(
+        (F.sum("_h") / n).alias("avg_monthly_hires"), (F.sum("_a") / n).alias("avg_monthly_attrition")
+    ).withColumn("is_company", F.lit(False))
     both = company.unionByName(depts)
     return both.withColumn("net_monthly_growth", F.col("avg_monthly_hires") - F.col("avg_monthly_attrition"))
 
@@ -187,7 +182,7 @@ def department_forecast(
     rates = velocity.where(~F.col("is_company")).select(
         "department", F.col("avg_monthly_hires").alias("_h"), F.col("avg_monthly_attrition").alias("_a")
     )
-    opens = reqs.where(F.col("department").isNotNull()).groupBy("department").agg(
+    opens = reqs.groupBy(canonical_ats_department("department").alias("department")).agg(
         F.sum("open_headcount").alias("_open")
     )
     j = depts.join(rates, "department", "left").join(opens, "department", "left")

@@ -52,6 +52,12 @@ def canonical_hr_department_sql(c: str) -> str:
     return f"coalesce({lookup_sql(L.hris_to_canonical(), norm_sql(c))}, trim({c}))"
 
 
+def canonical_ats_department_sql(c: str) -> str:
+    """A requisition's department to its canonical spelling ('&' reads as 'and'); unknown names pass through trimmed."""
+    names = {name.lower(): name for name, _hris, _fin in L.DEPARTMENTS}
+    return f"coalesce({lookup_sql(names, f"replace({norm_sql(c)}, '&', 'and')")}, trim({c}))"
+
+
 def canonical_finance_department_sql(c: str) -> str:
     """Finance department name to canonical or joint label; unknown names pass through trimmed."""
     return f"coalesce({lookup_sql(L.finance_to_canonical(), norm_sql(c))}, trim({c}))"
@@ -73,6 +79,10 @@ def canonical_hr_department(c: str) -> Column:
     return F.expr(canonical_hr_department_sql(c))
 
 
+def canonical_ats_department(c: str) -> Column:
+    return F.expr(canonical_ats_department_sql(c))
+
+
 def jobs_exprs(params: Params = DEFAULT) -> list[str]:
     """The silver requisition columns as SQL over the bronze jobs table."""
     stale_before = (params.as_of - dt.timedelta(days=params.stale_days)).isoformat()

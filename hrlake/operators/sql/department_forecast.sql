@@ -3,7 +3,7 @@ WITH d AS (
   FROM active_headcount WHERE NOT is_total
 ),
 v AS (SELECT department, avg_monthly_hires AS h, avg_monthly_attrition AS a FROM hiring_velocity WHERE NOT is_company),
-q AS (SELECT department, sum(open_headcount) AS open_heads FROM open_requisitions WHERE department IS NOT NULL GROUP BY 1)
+q AS (SELECT CASE replace(lower(trim(department)), '&', 'and') WHEN 'technology' THEN 'Technology' WHEN 'product' THEN 'Product' WHEN 'data and analytics' THEN 'Data and Analytics' WHEN 'commercial' THEN 'Commercial' WHEN 'finance' THEN 'Finance' WHEN 'operations' THEN 'Operations' WHEN 'people' THEN 'People' WHEN 'legal and compliance' THEN 'Legal and Compliance' ELSE trim(department) END AS department, sum(open_headcount) AS open_heads FROM open_requisitions GROUP BY 1)
 SELECT d.department_hris, d.department, d.current_headcount,
   round_even(coalesce(v.h, 0), 1) AS avg_monthly_hires,
   round_even(coalesce(v.a, 0), 1) AS avg_monthly_attrition,

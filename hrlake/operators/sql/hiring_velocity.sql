@@ -1,4 +1,4 @@
-WITH h AS (SELECT department, sum(hires) AS n FROM monthly_hires WHERE department IS NOT NULL GROUP BY 1),
+WITH h AS (SELECT CASE replace(lower(trim(department)), '&', 'and') WHEN 'technology' THEN 'Technology' WHEN 'product' THEN 'Product' WHEN 'data and analytics' THEN 'Data and Analytics' WHEN 'commercial' THEN 'Commercial' WHEN 'finance' THEN 'Finance' WHEN 'operations' THEN 'Operations' WHEN 'people' THEN 'People' WHEN 'legal and compliance' THEN 'Legal and Compliance' ELSE trim(department) END AS department, sum(hires) AS n FROM monthly_hires GROUP BY 1),
 x AS (
   SELECT CASE lower(trim(department)) WHEN 'engineering' THEN 'Technology' WHEN 'analytics' THEN 'Data and Analytics' WHEN 'growth' THEN 'Commercial' WHEN 'hr' THEN 'People' WHEN 'legal' THEN 'Legal and Compliance' WHEN 'product' THEN 'Product' WHEN 'finance' THEN 'Finance' WHEN 'operations' THEN 'Operations' ELSE trim(department) END AS department, sum(terminations) AS n FROM monthly_attrition GROUP BY 1
 ),
@@ -12,5 +12,4 @@ FROM company
 UNION ALL
 SELECT coalesce(h.department, x.department), false,
   coalesce(h.n, 0) / 6.0, coalesce(x.n, 0) / 6.0, coalesce(h.n, 0) / 6.0 - coalesce(x.n, 0) / 6.0
-FROM h FULL JOIN x ON h.department = x.department
-WHERE coalesce(h.department, x.department) IS NOT NULL
+FROM h FULL JOIN x ON h.department IS NOT DISTINCT FROM x.department

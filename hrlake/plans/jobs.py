@@ -9,6 +9,7 @@ goes on with a stream.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hrlake.config import DEFAULT, Params
 from hrlake.operators import approx, checks, corrections, findings, hierarchy, metrics, reconcile
 from hrlake.operators import forecast as forecasts
+from hrlake.plans import incremental
 from hrlake.plans.refresh import bronze_load as load_bronze_tables
 from hrlake.plans.refresh import full_refresh as refresh_all_layers
 from hrlake.plans.report import Forecast
@@ -116,6 +118,19 @@ def full_refresh_job(spark, raw_dir):
     return refresh_all_layers(spark, raw_dir, tables_root(spark, raw_dir))
 
 
+def incremental_refresh(spark, raw_dir, last_export: dt.date = dt.date(2025, 6, 1)):
+    """Bring the stored tables from the export of ``last_export`` up to the present one and report what changed."""
+    wh, root = warehouse(spark, raw_dir), tables_root(spark, raw_dir)
+    incremental.refresh_tables(incremental.export_before(wh, last_export), root)
+    return incremental.incremental_refresh(wh, root)
+
+
+def compact_tables(spark, raw_dir, first_export: dt.date = dt.date(2024, 9, 1), months: int = 10):
+    """Load ten monthly exports and the present one into the stored tables, then merge what they left."""
+    month = lambda k: dt.date(first_export.year + (first_export.month - 1 + k) // 12, (first_export.month - 1 + k) % 12 + 1, 1)
+    return incremental.compact_tables(warehouse(spark, raw_dir), tables_root(spark, raw_dir), [month(k) for k in range(months)])
+
+
 # Analyses -------------------------------------------------------------------------
 
 def funnel_overall(spark, raw_dir):

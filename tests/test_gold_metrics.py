@@ -140,6 +140,28 @@ def test_velocity_divisors(spark):
     assert rows[True].avg_monthly_attrition == 0.0
 
 
+def test_departments_meet_under_their_canonical_names(spark):
+    """Spellings of requisitions and names of the HR system form one row; unknown names and NULL keep their own."""
+    hires = spark.createDataFrame(
+        [("2025-03", "Technology", 3), ("2025-03", " technology", 3), ("2025-04", "Data & Analytics", 6), ("2025-04", "Space ", 12), ("2025-04", None, 18)],
+        "month string, department string, hires bigint",
+    )
+    exits = spark.createDataFrame(
+        [("2025-03", "Engineering ", None, 6), ("2025-03", "analytics", "x", 12), ("2025-05", None, "x", 6)],
+        "month string, department string, termination_reason string, terminations bigint",
+    )
+    velocity = fc.hiring_velocity(hires, exits)
+    rows = {(r.department, r.is_company): (r.avg_monthly_hires, r.avg_monthly_attrition, r.net_monthly_growth) for r in velocity.collect()}
+    assert rows == {
+        (None, True): (21.0, 12.0, 9.0), ("Technology", False): (1.0, 1.0, 0.0), ("Data and Analytics", False): (1.0, 2.0, -1.0),
+        ("Space", False): (2.0, 0.0, 2.0), (None, False): (3.0, 1.0, 2.0),
+    }
+    headcount = spark.createDataFrame([("Engineering", False, 10), ("Analytics", False, 20), ("Legal", False, 3), (None, True, 33)], "department string, is_total boolean, current_headcount bigint")
+    reqs = spark.createDataFrame([("technology", 1, 2), ("Technology", 3, 4), ("Data & Analytics", 1, 5), (None, 1, 7)], "department string, open_reqs bigint, open_headcount bigint")
+    found = {r.department_hris: (r.department, r.open_requisitions, r.projected_year_end, r.change) for r in fc.department_forecast(headcount, velocity, reqs).collect()}
+    assert found == {"Engineering": ("Technology", 6, 10, 0), "Analytics": ("Data and Analytics", 5, 13, -7), "Legal": ("Legal and Compliance", 0, 3, 0)}
+
+
 def test_date_sequence_flag_depends_on_order(spark):
     from hrlake.operators.silver import flag_date_sequence
 
