@@ -38,6 +38,10 @@ class Params:
     )
     # Quarter ends used to rebuild headcount from employment dates.
     headcount_quarters: tuple[str, str] = ("Q3_2023", "Q4_2025")
+    # Quarters at whose ends each employee's pay is shown.
+    pay_quarters: tuple[str, str] = ("Q3_2023", "Q2_2025")
+    # An application waits too long in a technical assessment after this many days.
+    assessment_days: int = 7
 
 
 DEFAULT = Params()

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from hrlake.config import DEFAULT, Params
-from hrlake.operators import approx, checks, corrections, findings, hierarchy, metrics, reconcile
+from hrlake.operators import approx, checks, corrections, cube, findings, hierarchy, metrics, reconcile, workforce
 from hrlake.operators import forecast as forecasts
 from hrlake.plans import incremental
 from hrlake.plans.refresh import bronze_load as load_bronze_tables
@@ -27,6 +27,8 @@ from hrlake.session import ensure_checkpoint_dir
 from hrlake.sources.raw import RAW_TABLES, input_state
 from hrlake.sources.sinks import replace_table, tables_root
 from hrlake.streaming.stage_events import ingest_stage_events, read_funnel, run_funnel_stream
+from hrlake.streaming.stalled import run_stalled_stream
+from hrlake.streaming.stalled import stalled_applications as read_stalled_applications
 
 
 def warehouse(spark: SparkSession, raw_dir: str, params: Params = DEFAULT) -> Warehouse:
@@ -461,6 +463,13 @@ def funnel_stream(spark, raw_dir):
     return read_funnel(spark, table)
 
 
+def stalled_applications_stream(spark, raw_dir):
+    """Stream the raw stage events into the alerts for waiting applications and return those due."""
+    out = stream_folder(spark, raw_dir, "stalled_applications_stream")
+    run_stalled_stream(spark, os.path.join(raw_dir, "ats_stage_events.parquet"), out, os.path.join(out, "_checkpoint"))
+    return read_stalled_applications(spark, out, DEFAULT.as_of)
+
+
 # Further reports --------------------------------------------------------------------
 
 def pay_change_summary(spark, raw_dir):
@@ -468,6 +477,24 @@ def pay_change_summary(spark, raw_dir):
     return metrics.pay_change_summary(wh.silver_pay_changes, wh.silver_employees)
 
 
+def pay_on_date(spark, raw_dir):
+    wh = warehouse(spark, raw_dir)
+    return workforce.pay_on_date(wh.silver_employees, wh.silver_pay_changes, wh.params)
+
+
+def retention_curve(spark, raw_dir):
+    wh = warehouse(spark, raw_dir)
+    return workforce.retention_curve(wh.silver_employees, wh.params)
+
+
+def funnel_cube(spark, raw_dir):
+    """Store the funnel's finest combinations and each month's candidates, and return all combinations."""
+    root = tables_root(spark, raw_dir)
+    cells = replace_table(cube.funnel_cells(warehouse(spark, raw_dir).fact_applications), root, "cube", "funnel_cells")
+    replace_table(cube.monthly_candidates(cells), root, "cube", "monthly_candidates")
+    return cube.funnel_cube(cells)
+
+
 def interviewer_load(spark, raw_dir):
     return metrics.interviewer_load(warehouse(spark, raw_dir).silver_stage_events)
 

@@ -1,5 +1,6 @@
 """Streaming ingest and live funnel; every event is made up for the test."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,6 +10,7 @@ from hrlake.operators.metrics import stage_funnel
 from hrlake.operators.silver import silver_stage_events
 from hrlake.sources.raw import RAW_TABLES, normalize_nulls
 from hrlake.streaming.stage_events import ingest_stage_events, read_funnel, run_funnel_stream
+from hrlake.streaming.stalled import run_stalled_stream, stalled_applications
 
 COLS = RAW_TABLES["ats_stage_events"]
 
@@ -53,3 +55,27 @@ def test_funnel_stream_equals_batch_funnel(spark):
     once = stage_funnel(silver_stage_events(normalize_nulls(batch(spark, rows))))
     assert live == {r.stage_rank: (r.applications_reached, r.dropped_out) for r in once.collect()}
     assert live[0] == (2, 0) and live[1] == (2, 2) and len(live) == 11
+
+
+def alerts(spark, root, as_of=dt.date(2025, 7, 1)):
+    return {(r.event_id[-1], r.application_id, r.entered_date.day, r.alert_date.day, r.next_event_date and r.next_event_date.day) for r in stalled_applications(spark, root, as_of).collect()}
+
+
+def test_late_events_take_back_alerts_after_a_restart(spark):
+    root = tempfile.mkdtemp(prefix="stalled-test-")
+    src, out, cp = (os.path.join(root, p) for p in ("in", "out", "cp"))
+    first = [ev(1, "A1", "technical assessment", "2024-03-01"), ev(1, "A1", "technical assessment", "2024-03-01"),
+             ev(2, "A2", "Technical Assessment", "2024-03-01"), ev(3, "A2", "Offer", "2024-03-09"),
+             ev(4, "A3", "Technical Assessment", "2024-03-01", "Rejected"), ev(5, None, "Technical Assessment", "2024-03-01"),
+             ev(6, "A4", "Technical Assessment", None), ev(7, "A5", "Technical Assessment", "2025-06-24")]
+    batch(spark, first).write.parquet(os.path.join(src, "part1"))
+    run_stalled_stream(spark, src + "/*", out, cp)
+    assert alerts(spark, out) == {("1", "A1", 1, 9, None), ("2", "A2", 1, 9, 9)}
+    assert ("7", "A5", 24, 2, None) in alerts(spark, out, dt.date(2025, 7, 2))
+    # A late event shows that A1 moved on in time; so did A2.
+    second = [ev(8, "A1", "Offer", "2024-03-08"), ev(9, "A2", "Coffee Chat", "2024-03-08"), ev(3, "A2", "Offer", "2024-03-09")]
+    batch(spark, second).write.parquet(os.path.join(src, "part2"))
+    run_stalled_stream(spark, src + "/*", out, cp)
+    assert alerts(spark, out) == set()
+    run_stalled_stream(spark, src + "/*", out, cp)
+    assert alerts(spark, out) == set()
