@@ -38,5 +38,9 @@ def free_name(df: DataFrame, name: str) -> str:
 
 
 def small(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``most_rows`` rows, else unmarked for a shuffled join."""
+    """``df`` marked for broadcast if it has at most ``most_rows`` rows, else unmarked for a shuffled join.
+
+    For short rows such as ids and hashes. Adaptive execution would broadcast them too, but only after it has shuffled the
+    other side, which often holds whole texts.
+    """
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df

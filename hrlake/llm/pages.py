@@ -10,7 +10,7 @@ import math
 import random
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Set
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -27,7 +27,8 @@ BLANK = re.compile(r"[ \t-\r]+")
 RAW = {"script", "style", "noscript", "template", "svg", "textarea", "iframe"}
 VOID = {"br", "hr", "img", "input", "link", "meta", "source", "wbr", "area", "base", "col", "embed", "track", "param"}
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-#: Elements that an element of the same kind ends.
+#: Elements that an element of the same kind ends, unless one of the lists or tables stands between them.
+NESTS = ("ul", "ol", "table", "dl")
 CLOSED = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 
 
@@ -45,9 +46,43 @@ def element_features(tag: str, attributes: str) -> frozenset[str]:
     return frozenset({f"in {tag}"} | {f"named {n}" for n in names})
 
 
-def blocks(page: str) -> Iterator[Block]:
-    """Text blocks of a page in order, with character references decoded and each run of white space as one space."""
-    open_: list[tuple[str, frozenset[str]]] = []
+class Open:
+    """The elements open at a place, with where each name stands among them, so that none is searched for."""
+
+    def __init__(self, known: Set[str] | None):
+        self.known = known
+        self.names: list[str] = []
+        self.features: list[frozenset[str]] = []
+        self.places: dict[str, list[int]] = defaultdict(list)
+
+    def last(self, names: Iterable[str]) -> int:
+        """Depth of the innermost element with one of the names; -1 without any."""
+        return max((self.places[n][-1] for n in names if self.places.get(n)), default=-1)
+
+    def around(self) -> frozenset[str]:
+        return self.features[-1] if self.features else frozenset()
+
+    def add(self, name: str, attributes: str) -> None:
+        found, outer = element_features(name, attributes), self.around()
+        if self.known is not None:
+            found &= self.known
+        self.places[name].append(len(self.names))
+        self.names.append(name)
+        self.features.append(outer if found <= outer else outer | found)
+
+    def end(self, depth: int) -> None:
+        """Close the element at ``depth`` and all within it."""
+        while len(self.names) > depth >= 0:
+            self.places[self.names.pop()].pop()
+            self.features.pop()
+
+
+def blocks(page: str, known: Set[str] | None = None) -> Iterator[Block]:
+    """Text blocks of a page in order, with character references decoded and each run of white space as one space.
+
+    Of the features around a block only the ``known`` ones are kept, if given.
+    """
+    open_ = Open(known)
     texts: list[str] = []
     at = linked = links = 0
 
@@ -55,7 +90,7 @@ def blocks(page: str) -> Iterator[Block]:
         nonlocal linked
         text = BLANK.sub(" ", "".join(texts)).strip(" ")
         if text:
-            yield Block(text, open_[-1][1] if open_ else frozenset(), linked)
+            yield Block(text, open_.around(), linked)
         texts.clear()
         linked = 0
 
@@ -77,20 +112,17 @@ def blocks(page: str) -> Iterator[Block]:
         if name == "a":
             links = 0 if tag[1] else 1
         if tag[1]:
-            depth = next((k for k in range(len(open_) - 1, -1, -1) if open_[k][0] == name), None)
-            if depth is not None:
-                del open_[depth:]
+            open_.end(open_.last([name]))
         elif name == "svg" and tag[3].endswith("/>"):
             continue  # the only one of these elements that can end in its own tag
         elif name in RAW:
             end = re.compile(rf"</{re.escape(name)}[^>]*(?:>|\Z)", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif name not in VOID and name not in INLINE:
-            closed = CLOSED.get(name, {"p"})
-            depth = next((k for k in range(len(open_) - 1, -1, -1) if open_[k][0] in closed), None)
-            if depth is not None and not (name in ("li", "tr", "td", "th", "dt", "dd") and any(t in ("ul", "ol", "table", "dl") for t, _ in open_[depth:])):
-                del open_[depth:]
-            open_.append((name, element_features(name, tag[3]) | (open_[-1][1] if open_ else frozenset())))
+            depth = open_.last(CLOSED.get(name, {"p"}))
+            if name in ("p", "option") or name not in CLOSED or depth >= open_.last(NESTS):
+                open_.end(depth)
+            open_.add(name, tag[3])
     yield from ended()
 
 
@@ -214,7 +246,7 @@ def train(labelled: list[tuple[str, list[bool]]], rounds: int = 12, seed: int =
 
 def main_text(model: Field, page: str | None) -> str:
     """The article of a page, one line for each text block; empty for a page without one."""
-    found = list(blocks(page or ""))
+    found = list(blocks(page or "", model.weights.keys()))
     return "\n".join(b.text for b, main in zip(found, model.label([features(b) for b in found]), strict=True) if main)
 
 

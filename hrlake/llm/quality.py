@@ -7,8 +7,10 @@ The order changes only the time taken, never which documents are kept.
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,18 +114,41 @@ BASE_RULES: tuple[Rule, ...] = (few_words, repetitive)
 MORE_RULES: tuple[Rule, ...] = (many_symbols, shouting, repeated_text, stuttering, few_letters)
 
 
-def rule_order(docs: DataFrame, rules: tuple[Rule, ...], sample_rows: int = 2000) -> list[Rule]:
-    """``rules`` by rejected share per second, measured on ``sample_rows`` documents chosen by a hash of their ids."""
+#: Files that the sample for measuring rules is taken from.
+SAMPLE_FILES = 4
+
+
+def sampled_texts(docs: DataFrame, sample_rows: int) -> DataFrame:
+    """Texts of ``sample_rows`` documents, chosen by a hash of their ids from a few files of the table, in one partition."""
+    files = sorted(unquote(path.rsplit("/", 1)[-1]) for path in docs.inputFiles())
+    if len(files) > SAMPLE_FILES:
+        docs = docs.where(F.col("_metadata.file_name").isin(files[:: -(-len(files) // SAMPLE_FILES)]))
     chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    text = F.coalesce(F.col("text"), F.lit(""))
-    sample = cut(docs.select("doc_id", text.alias("text")).join(F.broadcast(chosen), "doc_id").select("text"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    return cut(texts.select("text").coalesce(1))
+
+
+def rule_order(docs: DataFrame, rules: tuple[Rule, ...], sample_rows: int = 400) -> list[Rule]:
+    """``rules`` by rejected share per second, measured on a sample; of equal ones, the rule given first comes first.
 
-    def measure(rule: Rule) -> float:
+    A rule's time is the shorter of two runs, less that of a rule that looks at nothing. Rates are compared by their
+    power of two, as smaller differences are within the noise.
+    """
+    sample = sampled_texts(docs, sample_rows)
+
+    def run(rule: Rule) -> tuple[float, float]:
         began = time.perf_counter()
         rejected, rows = sample.agg(F.count_if(rule(F.col("text"))), F.count("*")).first()
-        return (rejected + 1) / (rows + 1) / (time.perf_counter() - began)
+        return time.perf_counter() - began, (rejected + 1) / (rows + 1)
+
+    def measure(rule: Rule) -> tuple[float, float]:
+        runs = [run(rule) for _ in range(2)]
+        return min(t for t, _ in runs), runs[0][1]
 
-    return sorted(rules, key=measure, reverse=True)
+    start, _ = measure(lambda text: text.isNull())
+    measured = [measure(rule) for rule in rules]
+    rate = {rule: round(math.log2(share / max(taken - start, 0.002))) for rule, (taken, share) in zip(rules, measured, strict=True)}
+    return sorted(rules, key=rate.__getitem__, reverse=True)
 
 
 def rejects(text: Column, rules: list[Rule]) -> Column:

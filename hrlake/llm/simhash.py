@@ -1,8 +1,9 @@
 """Find near copies of documents by SimHash fingerprints that differ in few bits.
 
-Fingerprints are embedded as the number of set bits in each of eight segments. Two fingerprints that differ in d bits
-are at most d apart there in Manhattan distance, so each is joined to the grid cells within that distance, and the
-candidates' bits are then compared.
+Fingerprints are cut into one block more than the bits that may differ, so two near ones have an unchanged block. The rest
+is embedded as the number of set bits in each of three segments. Two fingerprints that differ in d bits are at most d apart
+there in Manhattan distance, so each is joined to the grid cells within that distance that have the same unchanged block,
+and the candidates' bits are then compared.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hrlake.llm.common import cut, free_name, small
-from hrlake.operators.components import components
+from hrlake.llm.components import components
 
-SEGMENTS, SEGMENT_BITS = 8, 8
+#: Segments of the grid, and bits of a cell's number that hold one segment's count.
+SEGMENTS, COUNT_BITS = 3, 8
 #: Shingles whose bits are unpacked at a time.
 BLOCK = 1 << 16
 
@@ -53,13 +55,17 @@ def fingerprints(text: Column, shingle_words: int) -> Column:
     return of(text)
 
 
-def cell(bits: Column) -> Column:
-    """Grid cell of a fingerprint: the set bits of each segment, four bits for each count."""
-    counts = [F.shiftleft(F.bit_count(F.shiftright(bits, SEGMENT_BITS * k).bitwiseAND(F.lit(255))).cast("long"), 4 * k) for k in range(SEGMENTS)]
-    total = counts[0]
-    for count in counts[1:]:
-        total = total + count
-    return total
+def mask(bits: range) -> int:
+    """The given bits as a signed 64-bit integer."""
+    value = sum(1 << b for b in bits)
+    return value - (1 << 64) if value >> 63 else value
+
+
+def cell(bits: Column, block: range) -> Column:
+    """Grid cell of a fingerprint outside of ``block``: the set bits of each segment, side by side in one number."""
+    rest = [b for b in range(64) if b not in block]
+    counts = [F.bit_count(bits.bitwiseAND(F.lit(mask(rest[k::SEGMENTS])))).cast("long") * (1 << COUNT_BITS * k) for k in range(SEGMENTS)]
+    return sum(counts[1:], counts[0])
 
 
 def cell_steps(most_bits: int) -> list[int]:
@@ -68,7 +74,7 @@ def cell_steps(most_bits: int) -> list[int]:
     for length in range(1, most_bits + 1):
         for axes in combinations_with_replacement(range(SEGMENTS), length):
             for signs in product((1, -1), repeat=length):
-                steps.add(sum(s << 4 * k if s > 0 else -(1 << 4 * k) for s, k in zip(signs, axes, strict=True)))
+                steps.add(sum(s << COUNT_BITS * k if s > 0 else -(1 << COUNT_BITS * k) for s, k in zip(signs, axes, strict=True)))
     return sorted(s for s in steps if s >= 0)
 
 
@@ -77,13 +83,21 @@ def near_links(prints: DataFrame, most_bits: int) -> DataFrame:
 
     A fingerprint has only so many others within that distance (2,080 for 2 bits), so links grow with fingerprints.
     """
-    steps = F.array(*[F.lit(s).cast("long") for s in cell_steps(most_bits)])
-    left = prints.select(F.col("bits").alias("a"), F.explode(F.transform(steps, lambda s: s + cell(F.col("bits")))).alias("cell"))
-    right = prints.select(F.col("bits").alias("b"), cell(F.col("bits")).alias("cell"))
-    near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= most_bits
-    once = (F.col("a") < F.col("b")) | (cell(F.col("a")) != cell(F.col("b")))
-    joined = left.alias("l").join(right.alias("r"), (F.col("l.cell") == F.col("r.cell")) & near & (F.col("a") != F.col("b")) & once)
-    return joined.select("a", "b")
+    count = most_bits + 1
+    blocks = [range(64 * k // count, 64 * (k + 1) // count) for k in range(count)]
+    bits, steps = F.col("bits"), F.array(*[F.lit(s).cast("long") for s in cell_steps(most_bits)])
+    spot = lambda block, k, at: F.struct(F.lit(k).alias("block"), bits.bitwiseAND(F.lit(mask(block))).alias("same"), at.alias("cell"))
+
+    def around(block: range, k: int) -> Column:
+        return F.transform(steps, lambda step: F.struct(spot(block, k, cell(bits, block) + step).alias("spot"), (step == 0).alias("level")))
+
+    left = prints.select(bits.alias("a"), F.inline(F.flatten(F.array(*[around(block, k) for k, block in enumerate(blocks)]))))
+    right = prints.select(bits.alias("b"), F.explode(F.array(*[spot(block, k, cell(bits, block)) for k, block in enumerate(blocks)])).alias("spot"))
+    joined = left.join(right, "spot")
+    changed = F.col("a").bitwiseXOR(F.col("b"))
+    first = F.coalesce(*[F.when(changed.bitwiseAND(F.lit(mask(block))) == 0, k) for k, block in enumerate(blocks)])
+    # A pair counts in its first unchanged block, and once if both have the same cell.
+    return joined.where((changed != 0) & (F.bit_count(changed) <= most_bits) & (first == F.col("spot.block")) & (~F.col("level") | (F.col("a") < F.col("b")))).select("a", "b")
 
 
 def near_copies(docs: DataFrame, shingle_words: int = 3, most_bits: int = 2) -> DataFrame:
