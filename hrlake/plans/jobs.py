@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from hrlake.config import DEFAULT, Params
-from hrlake.operators import approx, checks, corrections, cube, findings, hierarchy, metrics, reconcile, workforce
+from hrlake.operators import approx, checks, corrections, cube, drift, findings, hierarchy, hiring, linkage, metrics, reconcile, workforce
 from hrlake.operators import forecast as forecasts
 from hrlake.plans import incremental
 from hrlake.plans.refresh import bronze_load as load_bronze_tables
@@ -495,6 +495,44 @@ def funnel_cube(spark, raw_dir):
     return cube.funnel_cube(cells)
 
 
+def conversion_ranges(spark, raw_dir):
+    return hiring.conversion_ranges(warehouse(spark, raw_dir).silver_applications)
+
+
+def adjusted_time_to_hire(spark, raw_dir):
+    ensure_checkpoint_dir(spark)
+    wh = warehouse(spark, raw_dir)
+    return hiring.adjusted_time_to_hire(wh.fact_applications, wh.params)
+
+
+def common_stage_paths(spark, raw_dir):
+    ensure_checkpoint_dir(spark)
+    wh = warehouse(spark, raw_dir)
+    return hiring.common_stage_paths(wh.silver_stage_events, wh.silver_applications)
+
+
+def expected_hires(spark, raw_dir):
+    wh = warehouse(spark, raw_dir)
+    return hiring.expected_hires(wh.silver_applications, wh.silver_jobs, wh.silver_stage_events, _forecast(spark, raw_dir).open_requisitions)
+
+
+def past_finalists(spark, raw_dir):
+    ensure_checkpoint_dir(spark)
+    wh = warehouse(spark, raw_dir)
+    return hiring.past_finalists(wh.silver_jobs, wh.silver_applications, wh.silver_stage_events)
+
+
+def person_links(spark, raw_dir):
+    ensure_checkpoint_dir(spark)
+    return linkage.person_links(warehouse(spark, raw_dir).silver_candidates)
+
+
+def profile_drift(spark, raw_dir):
+    """Store each month's profile of every watched column and compare the months."""
+    profiles = drift.monthly_profiles(_bronze(warehouse(spark, raw_dir)))
+    return drift.profile_drift(replace_table(profiles, tables_root(spark, raw_dir), "profiles", "monthly_profiles"))
+
+
 def interviewer_load(spark, raw_dir):
     return metrics.interviewer_load(warehouse(spark, raw_dir).silver_stage_events)
 
