@@ -7,15 +7,18 @@ converts between the two; between such characters both counts run in step.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Marks before the prefix, the suffix and the middle.
 PREFIX, SUFFIX, MIDDLE = b"<P>", b"<S>", b"<M>"
+#: Texts that a task rearranges at a time.
+ROWS = 256
 
 
 @dataclass
@@ -79,6 +82,23 @@ def put_back(output: bytes, form: str) -> tuple[bytes, int | None, int | None]:
     return text, start, end - start
 
 
+def add_columns(df: DataFrame, inputs: list[str], columns: str, of: Callable[..., tuple]) -> DataFrame:
+    """``df`` with the ``columns`` that ``of`` makes of a row's ``inputs``; texts are handled ``ROWS`` at a time."""
+    names = [column.split()[0] for column in columns.split(", ")]
+    types = {"binary": pa.binary(), "long": pa.int64(), "string": pa.string()}
+    kinds, given = [types[column.split()[1]] for column in columns.split(", ")], df.columns
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                made = zip(*(of(*row) for row in zip(*(part[i].to_pylist() for i in inputs), strict=True)), strict=True)
+                yield pa.RecordBatch.from_arrays([*part.columns, *(pa.array(m, k) for m, k in zip(made, kinds, strict=True))], [*given, *names])
+
+    own = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    return df.mapInArrow(apply, f"{own}, {columns}")
+
+
 def fill_in_middle(docs: DataFrame, seed: str = "1", plain_percent: int = 10, suffix_first_percent: int = 20) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): n, form, prefix_chars, middle_chars and output, the rearranged text.
 
@@ -86,15 +106,10 @@ def fill_in_middle(docs: DataFrame, seed: str = "1", plain_percent: int = 10, su
     and texts that hold a mark are plain. Cuts depend on seed and doc_id alone, so repeated rows get the same ones; a row
     without an id is cut as if its id were empty. An empty table gives an empty one.
     """
-
-    @F.pandas_udf("n long, form string, prefix_chars long, middle_chars long, output binary")
-    def arranged(ids: pd.Series, texts: pd.Series) -> pd.DataFrame:
-        rows = [rearrange(text or b"", f"{seed}:{key or ''}", plain_percent, suffix_first_percent) for key, text in zip(ids, texts, strict=True)]
-        found = pd.DataFrame(rows, columns=["n", "form", "prefix_chars", "middle_chars", "output"])
-        return found.astype({"prefix_chars": "Int64", "middle_chars": "Int64"})
-
-    made = docs.select("doc_id", arranged(F.col("doc_id").cast("string"), F.col("text").cast("binary")).alias("made")).select("doc_id", "made.*")
-    return made.withColumn("output", F.col("output").cast("string"))
+    arranged = lambda key, text: rearrange(text or b"", f"{seed}:{'' if key is None else key}", plain_percent, suffix_first_percent)
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    made = add_columns(texts, ["doc_id", "text"], "n long, form string, prefix_chars long, middle_chars long, output binary", arranged)
+    return made.drop("text").withColumn("output", F.col("output").cast("string"))
 
 
 def restore(rows: DataFrame) -> DataFrame:
@@ -102,14 +117,9 @@ def restore(rows: DataFrame) -> DataFrame:
 
     ``restored_prefix_chars`` and ``restored_middle_chars`` are NULL for plain texts.
     """
-
-    @F.pandas_udf("restored binary, restored_prefix_chars long, restored_middle_chars long")
-    def found(outputs: pd.Series, forms: pd.Series) -> pd.DataFrame:
-        parts = pd.DataFrame([put_back(o, f) for o, f in zip(outputs, forms, strict=True)], columns=["restored", "restored_prefix_chars", "restored_middle_chars"])
-        return parts.astype({"restored_prefix_chars": "Int64", "restored_middle_chars": "Int64"})
-
-    back = rows.withColumn("back", found(F.col("output").cast("binary"), "form")).select(*rows.columns, "back.*")
-    return back.withColumn("restored", F.col("restored").cast("string"))
+    binary = rows.withColumn("output", F.col("output").cast("binary"))
+    back = add_columns(binary, ["output", "form"], "restored binary, restored_prefix_chars long, restored_middle_chars long", put_back)
+    return back.withColumn("output", F.col("output").cast("string")).withColumn("restored", F.col("restored").cast("string"))
 
 
 def middle_report(docs: DataFrame, **options) -> DataFrame:
