@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from hrlake.config import DEFAULT, Params
 from hrlake.plans.warehouse import DIMENSIONS, FACTS, SILVER_SOURCES, Warehouse
-from hrlake.sources.raw import RAW_TABLES, normalize_nulls, path_exists, raw_path, read_text_table
+from hrlake.sources.raw import RAW_TABLES, has_free_text, normalize_nulls, path_exists, raw_path, read_text_table
 from hrlake.sources.sinks import append_rows, new_version
 
 RUN_LOG_SCHEMA = (
@@ -70,7 +70,7 @@ def bronze_load(
             if on_missing == "fail":
                 raise FileNotFoundError(f"raw export {name} not found in {raw_dir}")
             continue
-        df = normalize_nulls(read_text_table(spark, raw_path(raw_dir, name, fmt), fmt))
+        df = normalize_nulls(read_text_table(spark, raw_path(raw_dir, name, fmt), fmt, has_free_text(name)))
         tables[name] = (df, new_version(out_root, "bronze", name))
     counts = _write_all(tables) if tables else {}
     rows = [(name, counts[name], len(df.columns)) for name, (df, _path) in tables.items()]

@@ -78,8 +78,16 @@ def raw_path(raw_dir: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(raw_dir, f"{name}.{fmt}")
 
 
-def read_text_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read one export with every column as text (CSV: header names, no type inference)."""
+def has_free_text(name: str) -> bool:
+    """Whether values of a raw table may hold line breaks; True for unknown tables."""
+    return "notes" in RAW_TABLES.get(name, ["notes"])
+
+
+def read_text_table(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = True) -> DataFrame:
+    """Read one export with every column as text (CSV: header names, no type inference).
+
+    ``multi_line`` allows line breaks within quoted CSV values, at the price of one task for each file.
+    """
     if fmt == "csv":
         df = (
             spark.read.option("header", True)
@@ -87,7 +95,7 @@ def read_text_table(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("escape", '"')
-            .option("multiLine", True)
+            .option("multiLine", multi_line)
             .csv(path)
         )
     else:
@@ -107,7 +115,7 @@ def read_raw(spark: SparkSession, raw_dir: str, name: str, fmt: str = "parquet")
     ``read_text_table`` keeps every column of an export for the bronze load.
     """
     path = raw_path(raw_dir, name, fmt)
-    df, known = read_text_table(spark, path, fmt), RAW_TABLES.get(name)
+    df, known = read_text_table(spark, path, fmt, has_free_text(name)), RAW_TABLES.get(name)
     if known:
         missing = [c for c in known if c not in df.columns]
         if missing:
