@@ -1,11 +1,9 @@
 """Management hierarchy: top manager, depth, report counts and broken or circular chains.
 
-The chain of managers is resolved by repeated squaring of the manager relation:
-each round joins the (employee, ancestor, distance) table with itself, doubling
-the distance covered, so a chain of length n needs about log2(n) joins.  The
-closure holds one row per (employee, ancestor) pair, which is the employee count
-times the average depth; a cycle contributes its members once each.  Every round
-writes a checkpoint, so lineage stays short and a lost executor replays one round.
+Every employee keeps one pointer up the chain of managers. A round lets it jump as far again as it has come, so a chain
+of length n takes about log2(n) rounds, and the table keeps one row per employee however deep the organisation is. Those
+who report to an employee are summed the same way: the ones reached so far, and the ones that each employee whose pointer
+ends here has reached. Every round writes a checkpoint, so lineage stays short and a lost executor replays one round.
 """
 
 from __future__ import annotations
@@ -16,11 +14,6 @@ from pyspark.sql import functions as F
 from hrlake.operators.joins import lookup_join
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialize to the session's checkpoint folder to cut the lineage of an iteration."""
-    return df.checkpoint(eager=True)
-
-
 def manager_edges(emp: DataFrame) -> DataFrame:
     """One (employee_id, manager_id) per employee (the lowest manager id should an id repeat)."""
     return (
@@ -30,77 +23,71 @@ def manager_edges(emp: DataFrame) -> DataFrame:
     )
 
 
-def ancestor_closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """All (employee_id, ancestor_id, dist) reachable through manager links, shortest distance."""
-    step = edges.where(F.col("manager_id").isNotNull()).select(
-        "employee_id", F.col("manager_id").alias("ancestor_id"), F.lit(1).alias("dist")
-    )
-    closure = _cut(step)
-    size = closure.count()
-    for _ in range(max_rounds):
-        a = closure.alias("a")
-        b = closure.alias("b")
-        longer = a.join(b, F.col("a.ancestor_id") == F.col("b.employee_id")).select(
-            F.col("a.employee_id").alias("employee_id"),
-            F.col("b.ancestor_id").alias("ancestor_id"),
-            (F.col("a.dist") + F.col("b.dist")).alias("dist"),
-        )
-        merged = _cut(
-            closure.unionByName(longer).groupBy("employee_id", "ancestor_id").agg(F.min("dist").alias("dist"))
+def follow_managers(edges: DataFrame) -> tuple[DataFrame, bool]:
+    """Follow every chain in ``edges`` (employee_id, manager_id) to its end; also whether some chain has none.
+
+    Adds ``last`` (id and depth of the last employee of the chain, and whether their manager is missing; NULL if the
+    chain has no end), ``passing`` (chains through the employee, their own included; not for members of a cycle),
+    ``next`` (a member of the cycle that a chain without end leads to, else NULL) and ``least`` (for members of a cycle,
+    its smallest id).
+    """
+    known = edges.select(F.col("employee_id").alias("manager_id"), F.col("employee_id").alias("next"))
+    ends = F.struct(F.col("employee_id").alias("id"), F.lit(0).alias("depth"), F.col("manager_id").isNotNull().alias("broken"))
+    state = lookup_join(edges, known, "manager_id").select(
+        "employee_id", "manager_id", "next",
+        F.when(F.col("next").isNull(), ends).alias("last"),
+        F.lit(1).cast("bigint").alias("passing"),
+        F.col("employee_id").alias("least"),
+        F.lit(True).alias("changed"),
+    ).checkpoint()
+    reach, before = 1, None
+    while True:
+        on_the_way = state.where("next IS NOT NULL")
+        now = on_the_way.agg(F.count("*"), F.count_distinct("next"), F.max("changed")).first()
+        # Without a change in a whole round, only cycles and chains into them are left, and all pointers are within cycles.
+        if not now[0] or (now[:2] == before and not now[2]):
+            return state, now[0] > 0
+        before = now[:2]
+        far = state.select(
+            F.col("employee_id").alias("next"), F.col("next").alias("far_next"), F.col("last").alias("far_last"), F.col("least").alias("far_least")
         )
-        new_size = merged.count()
-        closure = merged
-        if new_size == size:
-            return closure
-        size = new_size
-    raise RuntimeError("manager chains did not converge")
+        reached = on_the_way.groupBy(F.col("next").alias("employee_id")).agg(F.sum("passing").alias("reached"))
+        further = F.struct(F.col("far_last.id").alias("id"), (F.col("far_last.depth") + reach).alias("depth"), F.col("far_last.broken").alias("broken"))
+        state = lookup_join(lookup_join(state, far, "next"), reached, "employee_id").select(
+            "employee_id", "manager_id", F.col("far_next").alias("next"),
+            F.coalesce("last", F.when(F.col("far_last").isNotNull(), further)).alias("last"),
+            (F.col("passing") + F.coalesce("reached", F.lit(0))).alias("passing"),
+            F.least("least", "far_least").alias("least"),
+            F.coalesce(F.col("far_least") < F.col("least"), F.lit(False)).alias("changed"),
+        ).checkpoint()
+        reach *= 2
+
+
+def cycle_sizes(state: DataFrame) -> DataFrame:
+    """(employee_id, circling) for every member of a cycle: how many chains lead into the cycle, its members' included."""
+    lost = state.where("next IS NOT NULL")
+    members = lookup_join(lost.select(F.col("next").alias("employee_id")).distinct(), state.select("employee_id", "least"), "employee_id", how="inner")
+    led = lookup_join(lost.select("next"), members.withColumnRenamed("employee_id", "next"), "next", how="inner")
+    return lookup_join(members, led.groupBy("least").agg(F.count("*").alias("circling")), "least", how="inner").select("employee_id", "circling")
 
 
 def reporting_lines(emp: DataFrame) -> DataFrame:
     """Per employee: top manager and depth when the chain ends at a top, else 'broken' or 'cycle'."""
-    edges = _cut(manager_edges(emp))
-    closure = ancestor_closure(edges)
-    ids = edges.select(F.col("employee_id").alias("ancestor_id"), F.lit(True).alias("_exists"),
-                       F.col("manager_id").alias("_anc_manager"))
-    c = lookup_join(closure, ids, "ancestor_id")
-    per_emp = c.groupBy("employee_id").agg(
-        F.max(F.col("employee_id") == F.col("ancestor_id")).alias("_self"),
-        F.max(F.col("_exists").isNull()).alias("_missing"),
-        F.max_by(F.col("ancestor_id"), F.col("dist")).alias("_far"),
-        F.max(F.col("dist")).alias("_depth"),
-        F.max(F.col("_exists") & F.col("_anc_manager").isNull()).alias("_top_found"),
-    )
-    # An employee is in or leads into a cycle when some ancestor reaches itself.
-    cyc = closure.where(F.col("employee_id") == F.col("ancestor_id")).select(
-        F.col("employee_id").alias("ancestor_id"), F.lit(True).alias("_cyc_anc")
-    )
-    via_cycle = lookup_join(closure, cyc, "ancestor_id", how="inner").groupBy("employee_id").agg(
-        F.lit(True).alias("_leads_to_cycle")
-    )
-    direct = edges.where(F.col("manager_id").isNotNull()).groupBy(F.col("manager_id").alias("employee_id")).agg(
-        F.count(F.lit(1)).alias("direct_reports")
-    )
-    total = closure.where(F.col("employee_id") != F.col("ancestor_id")).groupBy(
-        F.col("ancestor_id").alias("employee_id")
-    ).agg(F.count_distinct("employee_id").alias("total_reports"))
-    j = lookup_join(edges, per_emp, "employee_id")
-    j = lookup_join(j, via_cycle, "employee_id")
-    j = lookup_join(j, direct, "employee_id")
-    j = lookup_join(j, total, "employee_id")
-    is_top = F.col("manager_id").isNull()
-    cycle = F.coalesce(F.col("_self"), F.lit(False)) | F.coalesce(F.col("_leads_to_cycle"), F.lit(False))
-    status = (
-        F.when(is_top, F.lit("ok"))
-        .when(cycle, F.lit("cycle"))
-        .when(F.coalesce(F.col("_missing"), F.lit(False)), F.lit("broken"))
-        .otherwise(F.lit("ok"))
+    state, circular = follow_managers(manager_edges(emp))
+    direct = state.where("manager_id IS NOT NULL").groupBy(F.col("manager_id").alias("employee_id")).agg(
+        F.count("*").alias("direct_reports")
     )
-    ok = status == "ok"
-    return j.select(
+    lines = lookup_join(state, direct, "employee_id")
+    through = F.col("passing")
+    if circular:
+        lines = lookup_join(lines, cycle_sizes(state), "employee_id")
+        through = F.coalesce("circling", through)
+    ok = ~F.col("last.broken")
+    return lines.select(
         "employee_id", "manager_id",
-        F.when(is_top, F.col("employee_id")).when(ok, F.col("_far")).alias("top_manager_id"),
-        F.when(is_top, F.lit(0)).when(ok, F.col("_depth")).cast("int").alias("depth"),
-        status.alias("chain_status"),
-        F.coalesce(F.col("direct_reports"), F.lit(0)).cast("bigint").alias("direct_reports"),
-        F.coalesce(F.col("total_reports"), F.lit(0)).cast("bigint").alias("total_reports"),
+        F.when(ok, F.col("last.id")).alias("top_manager_id"),
+        F.when(ok, F.col("last.depth")).alias("depth"),
+        F.when(F.col("last").isNull(), "cycle").when(ok, "ok").otherwise("broken").alias("chain_status"),
+        F.coalesce("direct_reports", F.lit(0)).cast("bigint").alias("direct_reports"),
+        (through - 1).alias("total_reports"),
     )

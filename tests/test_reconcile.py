@@ -2,6 +2,8 @@
 
 import datetime as dt
 import itertools
+import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -99,6 +101,29 @@ def test_reporting_lines(spark):
     assert (got["E5"].total_reports, got["E6"].total_reports) == (2, 2)
 
 
+def test_reporting_lines_equal_walking_up(spark):
+    # Made-up staff: long chains, cycles of several lengths with chains into them, and managers who are no employees.
+    rng = random.Random(4)
+    manager = {k: k - 1 if k % 40 else None for k in range(120)}
+    manager |= {k: 200 + (k - 199) % 13 for k in range(200, 213)} | {k: k - 1 for k in range(213, 240)} | {300: 300, 301: 302, 302: 301, 303: 999, 304: 303}
+    manager |= {k: rng.choice([*manager, 998]) for k in range(400, 480)}
+    passing, lines = Counter(), {}
+    for k in manager:
+        seen, at = [], k
+        while at in manager and at not in seen:
+            seen.append(at)
+            at = manager[at]
+        passing.update(seen[1:])
+        status = "ok" if at is None else "cycle" if at in manager else "broken"
+        lines[k] = (status, str(seen[-1]), len(seen) - 1) if status == "ok" else (status, None, None)
+    emp = spark.createDataFrame([(str(k), None if m is None else str(m)) for k, m in manager.items()], "employee_id string, manager_id string")
+    got = {int(r.employee_id): r for r in hierarchy.reporting_lines(emp).collect()}
+    assert {k: (r.chain_status, r.top_manager_id, r.depth) for k, r in got.items()} == lines
+    assert {k: r.total_reports for k, r in got.items()} == {k: passing[k] for k in manager}
+    assert {k: r.direct_reports for k, r in got.items()} == {k: list(manager.values()).count(k) for k in manager}
+    assert hierarchy.reporting_lines(emp.limit(0)).isEmpty()
+
+
 def test_allocation_sums_to_total(spark):
     plan = spark.createDataFrame(
         [("P1", "Q1_2024", "Technology / Product", 7), ("P2", "Q1_2024", "Finance", 5),
