@@ -119,6 +119,7 @@ def license_report(docs: DataFrame, **options) -> DataFrame:
     """Per document: words, places of phrases with the first and last start, labels of phrases and of all templates.
 
     ``score`` is the highest share of a template's words found, 0 without a match. Label lists are sorted and distinct.
+    Repeated rows give a row each; an empty table gives none.
     """
     none = F.array().cast("array<struct<label:string,phrase:boolean,score:double,places:array<bigint>>>")
     found = find_licenses(docs, **options).withColumn("found", F.coalesce("found", none))

@@ -251,7 +251,10 @@ def main_text(model: Field, page: str | None) -> str:
 
 
 def extract_text(pages: DataFrame, model: Field) -> DataFrame:
-    """Per row of ``pages`` (page_id, url, html): text and its length in characters; both empty for NULL."""
+    """Per row of ``pages`` (page_id, url, html): text and its length in characters; no text and 0 for NULL.
+
+    Repeated rows give a row each; an empty table gives none.
+    """
     sent = pages.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("string")

@@ -12,6 +12,7 @@ import time
 from collections.abc import Callable
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -118,11 +119,20 @@ MORE_RULES: tuple[Rule, ...] = (many_symbols, shouting, repeated_text, stutterin
 SAMPLE_FILES = 4
 
 
+def few_files(docs: DataFrame) -> DataFrame:
+    """Rows from at most ``SAMPLE_FILES`` files; all rows if ``docs`` is no plain table of files, such as a join."""
+    files = sorted(unquote(path.rsplit("/", 1)[-1]) for path in docs.inputFiles())
+    if len(files) <= SAMPLE_FILES:
+        return docs
+    try:
+        return docs.where(F.col("_metadata.file_name").isin(files[:: -(-len(files) // SAMPLE_FILES)]))
+    except AnalysisException:
+        return docs
+
+
 def sampled_texts(docs: DataFrame, sample_rows: int) -> DataFrame:
     """Texts of ``sample_rows`` documents, chosen by a hash of their ids from a few files of the table, in one partition."""
-    files = sorted(unquote(path.rsplit("/", 1)[-1]) for path in docs.inputFiles())
-    if len(files) > SAMPLE_FILES:
-        docs = docs.where(F.col("_metadata.file_name").isin(files[:: -(-len(files) // SAMPLE_FILES)]))
+    docs = few_files(docs)
     chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
     return cut(texts.select("text").coalesce(1))
@@ -160,7 +170,10 @@ def rejects(text: Column, rules: list[Rule]) -> Column:
 
 
 def quality_report(docs: DataFrame, rules: tuple[Rule, ...] = MORE_RULES) -> DataFrame:
-    """Counts and verdict of every document; NULL and empty texts have no words and fail."""
+    """Counts and verdict of every document; NULL and empty texts have no words and fail.
+
+    Repeated rows give a row each; an empty table gives none.
+    """
     found = docs.select("doc_id", "text", measures(F.col("text")).alias("m")).select("doc_id", "text", "m.*")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     order = rule_order(docs, rules)

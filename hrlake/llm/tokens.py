@@ -118,7 +118,7 @@ def encoded(docs: DataFrame, path: str, of: Callable[[Codec, str], tuple], colum
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): its token ids and whether they decode to the same text.
 
-    Empty and NULL texts have no ids.
+    Empty and NULL texts have no ids. Repeated rows give a row each; an empty table gives none.
     """
 
     def of(own: Codec, text: str) -> tuple:
