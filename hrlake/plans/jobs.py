@@ -19,6 +19,7 @@ from hrlake.operators import approx, checks, corrections, cube, drift, findings,
 from hrlake.operators import forecast as forecasts
 from hrlake.plans import incremental
 from hrlake.plans.refresh import bronze_load as load_bronze_tables
+from hrlake.plans.refresh import calendar_folder, current_run, run_folder
 from hrlake.plans.refresh import full_refresh as refresh_all_layers
 from hrlake.plans.report import Forecast
 from hrlake.plans.report import forecast_report as publish_forecast
@@ -311,7 +312,11 @@ COUNT_SOURCES = {
 
 
 def reconcile_counts(spark, raw_dir):
-    wh = warehouse(spark, raw_dir)
+    """Count the tables that the last refresh wrote; refresh first if the exports have been written since."""
+    root = tables_root(spark, raw_dir)
+    run = run_folder(root, current_run(spark, raw_dir, root) or refresh_all_layers(spark, raw_dir, root, triggered_by="reconcile_counts").first().run_id)
+    wh = Warehouse.from_layers(spark, raw_dir, run, calendar_path=calendar_folder(root))
+    wh.bronze_root = run
     tables = {("bronze", n): df for n, df in _bronze(wh).items()}
     tables.update({("silver", n): df for n, df in _silver(wh).items()})
     tables.update({("gold", n): wh.table(n) for n in DIMENSIONS + FACTS})

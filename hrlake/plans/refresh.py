@@ -53,6 +53,22 @@ def run_folder(out_root: str, run_id: str) -> str:
     return os.path.join(out_root, "runs", run_id)
 
 
+def calendar_folder(out_root: str) -> str:
+    """The folder of the calendar, which all runs share."""
+    return os.path.join(out_root, "calendar", "dim_date")
+
+
+def current_run(spark: SparkSession, raw_dir: str, out_root: str, fmt: str = "parquet") -> str | None:
+    """The id of the last successful refresh, if it began after the exports were last written; else None."""
+    log = os.path.join(out_root, "run_log")
+    if not path_exists(spark, log):
+        return None
+    last = spark.read.schema(RUN_LOG_SCHEMA).parquet(log).where("status = 'success'").orderBy(F.desc("started_at")).first()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([raw_path(raw_dir, name, fmt) for name in RAW_TABLES])
+    written = files.agg(F.max("modificationTime")).first()[0]
+    return last.run_id if last and written and last.started_at > written else None
+
+
 def bronze_load(
     spark: SparkSession, raw_dir: str, out_root: str, on_missing: str = "skip", fmt: str = "parquet"
 ) -> DataFrame:
@@ -120,7 +136,7 @@ def full_refresh(
     failure: BaseException | None = None
     try:
         bronze_load(spark, raw_dir, run_root, on_missing="fail", fmt=fmt)
-        written = build_layers(spark, raw_dir, run_root, os.path.join(out_root, "calendar", "dim_date"), params)
+        written = build_layers(spark, raw_dir, run_root, calendar_folder(out_root), params)
         rows_silver = sum(written[n] for n in SILVER_SOURCES)
         rows_gold = sum(written[n] for n in GOLD_COUNTED)
     except Exception as exc:

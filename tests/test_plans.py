@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from hrlake.operators import approx
 from hrlake.plans import jobs
 from hrlake.plans.refresh import full_refresh, run_folder
 from hrlake.plans.warehouse import Warehouse
+from hrlake.sources.raw import RAW_TABLES
 from hrlake.sources.sinks import complete_versions, read_table, tables_root
 
 PLAN_CHECKED = ["fact_applications", "fact_stage_events", "funnel_by_department", "stage_velocity",
@@ -56,6 +58,29 @@ def test_refresh_is_repeatable_and_counts_rows(spark, data_dir):
     assert spark.read.parquet(os.path.join(out, "run_log")).count() == 2
 
 
+def test_counts_are_those_of_the_stored_tables(spark, data_dir):
+    raw_dir = tempfile.mkdtemp(prefix="exports-")
+    exports = os.path.join(data_dir, "sf0.001")
+    for name in RAW_TABLES:
+        spark.read.parquet(os.path.join(exports, f"{name}.parquet")).write.parquet(os.path.join(raw_dir, f"{name}.parquet"))
+    root, time_apart = tables_root(spark, raw_dir), 1.1  # runs are logged by the second
+    runs = lambda: spark.read.parquet(os.path.join(root, "run_log")).count()
+    counts = lambda: {(r.layer, r.table_name): (r.row_count, r.counts_match) for r in jobs.reconcile_counts(spark, raw_dir).collect()}
+
+    time.sleep(time_apart)
+    first = counts()
+    events = spark.read.parquet(os.path.join(exports, "ats_stage_events.parquet"))
+    assert len(first) == 27 and all(match is not False for _, match in first.values())
+    assert first["bronze", "ats_stage_events"][0] == first["gold", "fact_stage_events"][0] == events.count()
+    assert counts() == first and runs() == 1
+
+    events.limit(5).write.mode("append").parquet(os.path.join(raw_dir, "ats_stage_events.parquet"))
+    time.sleep(time_apart)
+    changed = counts()
+    assert changed["bronze", "ats_stage_events"] == (events.count() + 5, None) and runs() == 2
+    assert changed["silver", "silver_stage_events"] == changed["gold", "fact_stage_events"] == (events.count() + 5, True)
+
+
 def test_failed_refresh_is_logged_then_raised(spark):
     out = tempfile.mkdtemp(prefix="refresh-fail-")
     with pytest.raises(FileNotFoundError):
