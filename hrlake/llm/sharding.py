@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hrlake.llm.common import free_name, let
+from hrlake.llm.common import cut, free_name, let
 
-#: Parts in which a shard's rows are numbered, so that no task numbers a whole shard.
-PARTS = 4096
+#: Parts of all shards together. Rows are numbered by part, so no task numbers a whole shard and the table of parts stays small.
+PARTS = 160 * 1024
 
 
 def shard_score(key: Column, shard: int, weight: float = 1.0) -> Column:
@@ -33,17 +33,20 @@ def assign_shards(docs: DataFrame, weights: Sequence[float], new_weight: float =
 
     ``size`` is the text's UTF-8 bytes plus 16 for the row, a NULL text has none; ``text_crc32`` covers the same bytes.
     Slots number each shard's rows without gaps from 0, ordered by part and id; repeated rows get a slot each.
+    Rows without an id share a shard, where they are spread over all parts.
     ``grown_shard`` is the shard once one more of ``new_weight`` exists.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     best = best_shard(F.col("doc_id"), weights)
     new = shard_score(F.col("doc_id"), len(weights), new_weight)
     grown = let(best, lambda b: F.struct(b["shard"].alias("shard"), F.when(new > b["score"], len(weights)).otherwise(b["shard"]).alias("grown")))
-    part = F.pmod(F.xxhash64("doc_id", F.lit("slot")), F.lit(PARTS)).cast("int")
-    placed = docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), grown.alias("to"), part.alias("part"))
-    placed = placed.select("doc_id", "size", "text_crc32", F.col("to.shard").alias("shard"), F.col("to.grown").alias("grown_shard"), "part")
-    # At most one row per shard and part, whatever the corpus size, so this side can be broadcast.
-    counts = docs.select(best["shard"].alias("s"), part.alias("p")).groupBy("s", "p").agg(F.count("*").alias("n"))
+    numbers = docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), grown.alias("to"))
+    # Any number of rows may lack an id; they are spread over their shard's parts by their place in the input.
+    place = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    part = F.pmod(F.xxhash64("doc_id", "text_crc32", "size", place), F.lit(max(1, PARTS // len(weights)))).cast("int")
+    placed = cut(numbers.select("doc_id", "size", "text_crc32", F.col("to.shard").alias("shard"), F.col("to.grown").alias("grown_shard"), part.alias("part")))
+    # One row per shard and part at most, whatever the corpus size, so this side can be broadcast.
+    counts = placed.groupBy(F.col("shard").alias("s"), F.col("part").alias("p")).agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("s").orderBy("p")) - F.col("n")
     starts = F.broadcast(counts.select("s", "p", before.alias("start")))
     within = F.row_number().over(Window.partitionBy("shard", "part").orderBy("doc_id", "text_crc32", "size")) - 1

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from hrlake.llm import licenses, pages, pii, quality, sharding, tokens
+from hrlake.llm.common import cut
 from hrlake.llm.queries import vocabulary_path
 
 SCHEMA = "doc_id long, text string"
@@ -132,6 +133,17 @@ def test_shards_fill_in_proportion_to_their_weights(spark):
     assert found == {0: pytest.approx(1, abs=0.05), 1: pytest.approx(2, abs=0.05), 2: pytest.approx(1, abs=0.05)}
 
 
+def test_rows_without_an_id_are_numbered_in_many_parts(spark, monkeypatch):
+    parts = []
+    monkeypatch.setattr(sharding, "cut", lambda df: parts.append(cut(df)) or parts[-1])
+    docs = spark.range(6000).selectExpr("if(id % 3 = 0, null, id) AS doc_id", "if(id % 2 = 0, null, 'same') AS text")
+    found = sharding.assign_shards(docs, [1.0] * 3).collect()
+    slots = {k: sorted(r["slot"] for r in found if r["shard"] == k) for k in range(3)}
+    assert sum(map(len, slots.values())) == 6000 and all(s == list(range(len(s))) for s in slots.values())
+    assert len({r["shard"] for r in found if r["doc_id"] is None}) == 1
+    assert parts[0].groupBy("shard", "part").count().agg({"count": "max"}).first()[0] < 10
+
+
 def test_repeated_very_long_and_no_pages(spark, field):
     article = "<p>" + "A long sentence about one thing. " * 20_000 + "</p>"
     page = f"<body><nav><a href='/'>Home</a></nav><article><h1>Title of it</h1>{article}</article><footer>&copy; us</footer></body>"
