@@ -317,7 +317,9 @@ def test_personal_data_in_whole_texts(docs, tagger, spark):
     far = "plain words here " * 400
     pair = spark.createDataFrame([(1, far + "4111111111111111 5500005555555559 " + far)], "doc_id long, text string")
     row = pii.personal_data_report(pair, tagger).first()
-    assert row["n_card"] == 2 and row["base_sha256"] == hashlib.sha256(b"").hexdigest()
+    # Counts and digest are the patterns' alone, the tagger's cards are among the spans.
+    assert row["n_card"] == 0 and row["base_sha256"] == hashlib.sha256(b"").hexdigest()
+    assert row["spans"] == f"card:{len(far)}:{len(far) + 16},card:{len(far) + 17}:{len(far) + 33}"
 
 
 def test_reconciled_spans_do_not_overlap():
