@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hrlake.operators.joins import by_shuffle
+
 
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b) except the roots; a root is its component's smallest node.
@@ -18,9 +20,9 @@ def components(links: DataFrame) -> DataFrame:
     while before != now:
         both = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
         least = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"))
-        larger = both.where("root > node").join(least, "node").select(F.col("root").alias("node"), F.col("least").alias("root")).distinct()
+        larger = both.where("root > node").join(by_shuffle(least), "node").select(F.col("root").alias("node"), F.col("least").alias("root")).distinct()
         least = larger.groupBy("node").agg(F.min("root").alias("least"))
-        smaller = larger.join(least, "node").where("root != least").select(F.col("root").alias("node"), F.col("least").alias("root"))
+        smaller = larger.join(by_shuffle(least), "node").where("root != least").select(F.col("root").alias("node"), F.col("least").alias("root"))
         links = smaller.unionByName(least.withColumnRenamed("least", "root")).distinct().checkpoint()
         before, now = now, links.agg(mark).first()[0]
     return links

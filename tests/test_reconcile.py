@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import random
+import tempfile
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -87,6 +88,26 @@ def test_duplicate_pairs_match_brute_force(spark):
     assert got
 
 
+def stored(df):
+    """The table read from a small file, whose size Spark knows."""
+    path = tempfile.mkdtemp(prefix="joins-test-") + "/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def joins_by_broadcast(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange")
+
+
+def test_candidates_are_joined_by_shuffle(spark):
+    # Cut names take many times the memory of the table they come from, so a small table must not be sent whole either.
+    people = spark.createDataFrame([("C1", "Mira", "Kovan", "m@x.example"), ("C2", "Miran", "Kovan", "m@x.example")], "candidate_id string, first_name string, last_name string, email string")
+    people = stored(people)
+    pairs, groups = reconcile.duplicate_candidate_pairs(people), reconcile.candidate_groups(people)
+    assert joins_by_broadcast(pairs) == joins_by_broadcast(groups) == 0
+    assert pairs.count() == 1 and [r.group_size for r in groups.collect()] == [2, 2]
+
+
 def test_reporting_lines(spark):
     emp = spark.createDataFrame(
         [("E1", None), ("E2", "E1"), ("E3", "E2"), ("E4", "E9"), ("E5", "E6"), ("E6", "E5"), ("E7", "E5")],
