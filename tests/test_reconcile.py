@@ -108,6 +108,16 @@ def test_candidates_are_joined_by_shuffle(spark):
     assert pairs.count() == 1 and [r.group_size for r in groups.collect()] == [2, 2]
 
 
+def test_employees_are_joined_by_shuffle(spark):
+    # Each employee is looked up on fifteen days, which no estimate of the table's size covers.
+    empty = lambda schema: spark.createDataFrame([], schema)
+    emp = spark.createDataFrame([("E1", "Mira", "Kovan", D(2024, 3, 8), None)], "employee_id string, first_name string, last_name string, hire_date date, ats_candidate_id string")
+    people = spark.createDataFrame([("C1", "Mira", "Kovan")], "candidate_id string, first_name string, last_name string")
+    emp, people = stored(emp), stored(people)
+    links = reconcile.link_employees(emp, people, empty("application_id string, candidate_id string"), empty("application_id string, offer_status string, accepted_date date"))
+    assert joins_by_broadcast(links) == 0 and links.first().match_status == "PROBABLE_MATCH"
+
+
 def test_reporting_lines(spark):
     emp = spark.createDataFrame(
         [("E1", None), ("E2", "E1"), ("E3", "E2"), ("E4", "E9"), ("E5", "E6"), ("E6", "E5"), ("E7", "E5")],
